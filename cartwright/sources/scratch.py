@@ -28,7 +28,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/cartwright/{label}-{uuid.uuid4().hex}"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """``(FileSystem, Path)`` of a path, through the session's Hadoop configuration."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -36,7 +37,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -44,7 +45,7 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run created with :func:`new_folder`."""
     if "/cartwright/" not in path:
         raise ValueError(f"refusing to delete a folder this library did not create: {path}")
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     fs.delete(hpath, True)
 
 

@@ -1,0 +1,99 @@
+"""Key-bucketed Parquet tables that a streaming micro-batch merges into.
+
+A table is partitioned by ``bucket = pmod(xxhash64(key), n)``.  Merging a
+micro-batch rewrites only the buckets holding one of its keys: the touched
+buckets are read, the batch's keys are replaced, and the merged rows are
+first written to the shared checkpoint folder (cutting lineage, so the
+overwrite never reads the files it replaces) and then swapped in with a
+dynamic partition overwrite.  A touched bucket left with no rows is replaced
+by an empty file.  Merging the same batch twice gives the same table, which
+makes a replayed micro-batch harmless.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cartwright.sources import sinks
+from cartwright.sources.scratch import Materialized, path_exists
+
+BUCKET = "bucket"
+
+
+def bucket_of(key: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, bucket_of(key, buckets))
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Replace the table at ``path`` with ``df`` split into key buckets."""
+    with_bucket(df, key, buckets).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        BUCKET
+    ).parquet(path)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: StructType, touched: list[int] | None = None) -> DataFrame:
+    """Rows of the table (only the ``touched`` buckets when given); empty if it does not exist yet."""
+    full = sinks.with_partition_schema(schema, (BUCKET,))
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
+    df = spark.read.schema(full).parquet(path)
+    if touched is not None:
+        df = df.where(F.col(BUCKET).isin(touched) if touched else F.lit(False))
+    return df
+
+
+def touched_buckets(*frames: DataFrame) -> list[int]:
+    """Distinct bucket numbers of the given frames (at most the bucket count)."""
+    parts = [f.select(BUCKET) for f in frames]
+    return sorted(r[BUCKET] for r in reduce(lambda a, b: a.union(b), parts).distinct().collect())
+
+
+def replace_buckets(spark: SparkSession, path: str, schema: StructType, rows: DataFrame, touched: list[int]) -> None:
+    """Make each ``touched`` bucket hold exactly the ``rows`` of that bucket.
+
+    ``rows`` may read the table itself: it is staged in the shared folder
+    before the swap.
+    """
+    if not touched:
+        return
+    picked = rows.select(*schema.fieldNames(), BUCKET).where(F.col(BUCKET).isin(touched))
+    with Materialized(picked, "bucket-merge") as staged:
+        present = {r[BUCKET] for r in staged.select(BUCKET).distinct().collect()}
+        if present:
+            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+        for b in touched:
+            if b not in present:
+                sinks.empty_partition(spark, path, schema, {BUCKET: b})
+
+
+def merge(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    key: str,
+    removed_keys: DataFrame,
+    added_rows: DataFrame,
+    touched: list[int] | None = None,
+) -> list[int]:
+    """Drop rows whose ``key`` is in ``removed_keys``, then add ``added_rows``.
+
+    ``added_rows`` carries the bucket column.  Touched buckets default to
+    those of ``added_rows``; pass them when removed keys live in other
+    buckets.  Returns the touched buckets.
+    """
+    if touched is None:
+        touched = touched_buckets(added_rows)
+    if not touched:
+        return []
+    current = read_bucketed(spark, path, schema, touched)
+    kept = current.join(removed_keys.select(key).dropDuplicates(), key, "left_anti")
+    replace_buckets(spark, path, schema, kept.unionByName(added_rows.select(*schema.fieldNames(), BUCKET)), touched)
+    return touched

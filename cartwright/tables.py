@@ -17,6 +17,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    BooleanType,
 )
 
 
@@ -114,3 +115,4 @@ FEED_HEADER = "order_id,customer_id,order_date,status,total_amount,discount_pct"
 
 # Columns of a clean order row, in output order.
 CLEAN_ORDER_COLUMNS = ORDERS.columns + ["is_negative_amount"]
+CLEAN_ORDER_SCHEMA = StructType(list(ORDERS.schema.fields) + [StructField("is_negative_amount", BooleanType(), True)])
