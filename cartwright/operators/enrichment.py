@@ -31,22 +31,29 @@ ORPHAN_COLUMNS = ["order_id", "item_id", "product_id", "quantity", "unit_price",
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The check counts at most ``max_rows + 1`` rows.  ``max_rows=None`` skips
-    the check and leaves the choice to the optimizer and adaptive execution.
+def broadcast_if_small(df: DataFrame, max_rows: int | None, row_bound: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when it provably has at most ``max_rows`` rows, else ``df``.
+
+    ``row_bound`` is a known upper bound on the rows of ``df`` (for example
+    the row count of the raw table it was cleaned from, which Parquet keeps
+    in its footers); without one, at most ``max_rows + 1`` rows are counted.
+    ``max_rows=None`` leaves the choice to the optimizer and adaptive
+    execution.
     """
     if max_rows is None:
         return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    rows = row_bound if row_bound is not None else df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
 
 
-def orders_with_customers(orders: DataFrame, customers: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def orders_with_customers(
+    orders: DataFrame,
+    customers: DataFrame,
+    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    customer_row_bound: int | None = None,
+) -> DataFrame:
     """Clean orders with their customer's attributes; unknown customers drop out."""
-    dim = broadcast_if_small(customers.select("customer_id", *CUSTOMER_ATTRIBUTES), broadcast_rows)
+    dim = broadcast_if_small(customers.select("customer_id", *CUSTOMER_ATTRIBUTES), broadcast_rows, customer_row_bound)
     return orders.join(dim, "customer_id", "inner").select(*ORDERS_WITH_CUSTOMERS_COLUMNS)
 
 
@@ -73,6 +80,52 @@ def orphaned_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     return items.join(orders.select("order_id"), "order_id", "left_anti").select(*ORPHAN_COLUMNS)
 
 
+LINE_KIND = "line_kind"
+ENRICHED, ORPHAN = "enriched", "orphan"
+
+
+def classified_lines(
+    orders: DataFrame,
+    customers: DataFrame,
+    items: DataFrame,
+    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    customer_row_bound: int | None = None,
+) -> DataFrame:
+    """Enriched rows and orphaned lines from one join, told apart by ``line_kind``.
+
+    Lines are left-joined to the clean orders, which carry their customer's
+    attributes when the customer is known.  A line with no clean order is an
+    orphan; a line of an order with a known customer gives one enriched row
+    per (order row, customer row); lines of orders with an unknown customer
+    are dropped.  This reads and shuffles the order lines once for both
+    outputs.  Enriched rows carry ``net_amount``.
+    """
+    dim = broadcast_if_small(
+        customers.select("customer_id", *CUSTOMER_ATTRIBUTES, F.lit(True).alias("_customer_found")),
+        broadcast_rows,
+        customer_row_bound,
+    )
+    with_flags = orders.join(dim, "customer_id", "left").withColumn("_order_found", F.lit(True))
+    joined = items.select("order_id", *ITEM_ATTRIBUTES).join(with_flags, "order_id", "left")
+    kind = (
+        F.when(F.col("_order_found").isNull(), F.lit(ORPHAN))
+        .when(F.col("_customer_found"), F.lit(ENRICHED))
+    )
+    return (
+        joined.withColumn(LINE_KIND, kind)
+        .where(F.col(LINE_KIND).isNotNull())
+        .withColumn("net_amount", F.when(F.col(LINE_KIND) == F.lit(ENRICHED), net_amount()))
+        .select(*ENRICHED_COLUMNS, LINE_KIND)
+    )
+
+
+def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(enriched, orphaned)`` from :func:`classified_lines` rows."""
+    enriched = lines.where(F.col(LINE_KIND) == F.lit(ENRICHED)).drop(LINE_KIND)
+    orphans = lines.where(F.col(LINE_KIND) == F.lit(ORPHAN)).select(*ORPHAN_COLUMNS)
+    return enriched, orphans
+
+
 def enrich(cleaned: dict[str, DataFrame], broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, DataFrame]:
     """``(enriched, orphaned)`` from the cleaned table set."""
     orders = cleaned["shop_orders"]

@@ -6,9 +6,9 @@ Outputs under ``output_dir``:
   NULL-dated rows in the default partition; each run replaces the dataset;
 * ``top10_refund_customers/`` — one headed CSV file; each run replaces it.
 
-The enriched table is computed once and written to the shared checkpoint
-folder; the quality gate, the writes and the summary counts all scan that
-table instead of recomputing the joins.  The gate runs to completion before
+Enriched rows and orphaned lines are computed in one join and written once
+to the shared checkpoint folder; the quality gate, the writes and the
+summary counts all scan that table instead of recomputing the joins.  The gate runs to completion before
 the first output is written: a failed ``fail`` rule raises and leaves earlier
 outputs untouched.  A rerun, or a restart after a stop, ends with the same
 outputs because every write replaces its target.
@@ -21,7 +21,7 @@ import logging
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.operators import quality, returns
+from cartwright.operators import enrichment, quality, returns
 from cartwright.plans.layer import CommerceLayer
 from cartwright.sources import sinks
 from cartwright.sources.loading import load_counts, log_rejects
@@ -53,7 +53,11 @@ def run_batch_job(spark: SparkSession, data_dir: str, output_dir: str, strict: b
     metrics = {f"rejected_{s.name}": metrics[f"rejected_{s.name}"] for s in SOURCE_TABLES}
 
     layer = CommerceLayer(spark, data_dir)
-    with Materialized(with_calendar_partitions(layer.enriched), "batch-enriched") as enriched:
+    lines = enrichment.classified_lines(
+        layer.clean_orders, layer.clean_customers, layer.clean_items, layer.broadcast_rows, layer.customer_row_bound
+    )
+    with Materialized(with_calendar_partitions(lines), "batch-lines") as staged:
+        enriched, orphans = enrichment.split_lines(staged)
         report = quality.evaluate(enriched, quality.job_rules(strict)).collect()
         quality.enforce(report)
         negative = next(r["violations"] for r in report if r["rule"] == "net_amount_not_negative")
@@ -66,7 +70,7 @@ def run_batch_job(spark: SparkSession, data_dir: str, output_dir: str, strict: b
 
         metrics.update(
             enriched_rows=enriched.count(),
-            orphaned_items=layer.orphans.count(),
+            orphaned_items=orphans.count(),
             return_stat_rows=stats.count(),
             negative_net_rows=int(negative),
             top_refund_rows=int(top_rows),

@@ -79,8 +79,15 @@ class CommerceLayer:
         }
 
     # enriched ---------------------------------------------------------
+    @cached_property
+    def customer_row_bound(self) -> int:
+        """Raw customer rows: an upper bound on clean customers, read from Parquet footers."""
+        return self.raw_customers.count()
+
     def with_customers_for(self, orders: DataFrame) -> DataFrame:
-        return enrichment.orders_with_customers(orders, self.clean_customers, self.broadcast_rows)
+        return enrichment.orders_with_customers(
+            orders, self.clean_customers, self.broadcast_rows, self.customer_row_bound
+        )
 
     @cached_property
     def orders_with_customers(self) -> DataFrame:

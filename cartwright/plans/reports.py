@@ -170,7 +170,10 @@ def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrichment step's main output; its orphan side output is ``orphaned_items``."""
     layer = CommerceLayer(spark, data_dir)
-    enriched, _orphans = enrichment.enrich(layer.cleaned(), layer.broadcast_rows)
+    lines = enrichment.classified_lines(
+        layer.clean_orders, layer.clean_customers, layer.clean_items, layer.broadcast_rows, layer.customer_row_bound
+    )
+    enriched, _orphans = enrichment.split_lines(lines)
     return enriched
 
 
