@@ -19,10 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of the
-# line is outside any quoted field.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_ENCLOSING_QUOTES = r'^"(.*)"$'
+# With a comma put in front of the line, every field is a comma followed by
+# either a double-quoted text or a run of non-comma characters.  One left to
+# right scan, linear in the line length.
+_FIELD_AFTER_COMMA = r',("[^"]*"|[^,]*)'
 NUMBER_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
@@ -31,14 +31,15 @@ def _col(c: Column | str) -> Column:
 
 
 def split_fields(line: Column | str) -> Column:
-    """ARRAY<STRING> of a line's fields, enclosing quotes removed."""
-    parts = F.split(_col(line), _SPLIT_OUTSIDE_QUOTES, -1)
-    return F.transform(parts, lambda f: F.regexp_replace(f, _ENCLOSING_QUOTES, "$1"))
+    """ARRAY<STRING> of a line's raw fields, quotes still on (see :func:`field`)."""
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_FIELD_AFTER_COMMA), 1)
 
 
 def field(fields: Column | str, position: int) -> Column:
-    """Text of the 1-based field ``position``; NULL when missing or empty."""
-    value = F.try_element_at(_col(fields), F.lit(position))
+    """Text of the 1-based field ``position``, enclosing quotes removed; NULL when missing or empty."""
+    raw = F.try_element_at(_col(fields), F.lit(position))
+    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= F.lit(2))
+    value = F.when(quoted, raw.substr(F.lit(2), F.length(raw) - F.lit(2))).otherwise(raw)
     return F.when(value != F.lit(""), value)
 
 

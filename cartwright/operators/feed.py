@@ -49,9 +49,8 @@ def _parse(lines: DataFrame) -> DataFrame:
     typed = {name: field(fields, i + 1) for i, name in enumerate(_TEXT_FIELDS)}
     raw_numbers = {name: field(fields, i + 1 + len(_TEXT_FIELDS)) for i, name in enumerate(_NUMBER_FIELDS)}
     typed.update({name: to_number(text) for name, text in raw_numbers.items()})
-    failed = F.filter(
-        F.array(*[F.when(is_bad_number(text), F.lit(name)) for name, text in raw_numbers.items()]),
-        lambda x: x.isNotNull(),
+    failed = F.array_compact(
+        F.array(*[F.when(is_bad_number(text), F.lit(name)) for name, text in raw_numbers.items()])
     )
     return (
         lines

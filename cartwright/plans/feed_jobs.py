@@ -11,8 +11,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +32,13 @@ def upsert_orders(target: DataFrame, feed_lines: DataFrame, path: str) -> None:
     sinks.write_table(feed.upsert(target, latest).select(*CLEAN_ORDER_COLUMNS), path)
 
 
-def _partition_match(keys: list[tuple]) -> F.Column:
-    """Predicate matching any of the given (year, month) pairs, NULL included."""
-    terms = [
-        F.col("year").eqNullSafe(F.lit(y).cast("int")) & F.col("month").eqNullSafe(F.lit(m).cast("int"))
-        for y, m in keys
-    ]
-    return reduce(lambda a, b: a | b, terms, F.lit(False))
+def _partition_key(year: F.Column, month: F.Column) -> F.Column:
+    """One integer per (year, month) partition; the NULL partition is -1."""
+    return F.coalesce(year * F.lit(100) + month, F.lit(-1))
+
+
+def _key_of(year, month) -> int:
+    return -1 if year is None else year * 100 + month
 
 
 def refresh_enriched(
@@ -54,27 +52,37 @@ def refresh_enriched(
     ``new_enriched`` is the enriched table recomputed from the upserted
     orders.  A partition is touched when it holds a changed order before the
     change (in the dataset) or after it (in ``new_enriched``).  Touched
-    partitions are replaced whole from ``new_enriched``; one that has no rows
-    left is replaced by an empty file.  Other partitions are not written.  The
-    set of touched partitions is bounded by the number of calendar months and
-    is the only thing gathered on the driver.  Returns the touched keys.
+    partitions are replaced whole from ``new_enriched``; one left with no
+    rows is replaced by an empty file; other partitions are not written.
+
+    Two passes over the new rows: one grouped pass finds the partitions
+    present and those holding a changed order, one writes.  The partition
+    keys are bounded by the number of calendar months and are the only thing
+    gathered on the driver.  Returns the touched keys.
     """
     new_rows = with_calendar_partitions(new_enriched)
     data_schema = new_enriched.select(*enrichment.ENRICHED_COLUMNS).schema
-    old_rows = sinks.read_partitioned(spark, dataset_path, data_schema)
-    ids = changed_order_ids.select("order_id").dropDuplicates()
-    before = old_rows.join(ids, "order_id", "left_semi").select("year", "month")
-    after = new_rows.join(ids, "order_id", "left_semi").select("year", "month")
-    touched = sorted(
-        {(r["year"], r["month"]) for r in before.union(after).dropDuplicates().collect()},
-        key=lambda k: (k[0] is None, k),
+    ids = changed_order_ids.select("order_id").dropDuplicates().withColumn("_changed", F.lit(True))
+    new_parts = (
+        new_rows.select("order_id", "year", "month")
+        .join(ids, "order_id", "left")
+        .groupBy("year", "month")
+        .agg(F.max(F.coalesce(F.col("_changed"), F.lit(False))).alias("_changed"))
+        .collect()
     )
-    if not touched:
-        return []
-    rewrite = new_rows.where(_partition_match(touched)).select(*enrichment.ENRICHED_COLUMNS, "year", "month")
-    present = {(r["year"], r["month"]) for r in rewrite.select("year", "month").dropDuplicates().collect()}
-    if present:
-        sinks.overwrite_partitions(rewrite, dataset_path)
+    present = {(r["year"], r["month"]) for r in new_parts}
+    after = {(r["year"], r["month"]) for r in new_parts if r["_changed"]}
+    old_rows = sinks.read_partitioned(spark, dataset_path, data_schema)
+    before = {
+        (r["year"], r["month"])
+        for r in old_rows.join(ids, "order_id", "left_semi").select("year", "month").dropDuplicates().collect()
+    }
+    touched = sorted(before | after, key=lambda k: (k[0] is None, k))
+    rewrite = [k for k in touched if k in present]
+    if rewrite:
+        keys = [_key_of(y, m) for y, m in rewrite]
+        picked = new_rows.where(_partition_key(F.col("year"), F.col("month")).isin(keys))
+        sinks.overwrite_partitions(picked.select(*enrichment.ENRICHED_COLUMNS, "year", "month"), dataset_path)
     for y, m in touched:
         if (y, m) not in present:
             sinks.empty_partition(spark, dataset_path, data_schema, {"year": y, "month": m})

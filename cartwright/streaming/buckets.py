@@ -19,9 +19,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwright.sources import sinks
-from cartwright.sources.scratch import Materialized, path_exists
+from cartwright.sources.scratch import Materialized, hadoop_fs, path_exists
 
 BUCKET = "bucket"
+_COUNT_FILE = "_bucket_count"
+
+
+def pin_bucket_count(spark: SparkSession, path: str, buckets: int) -> None:
+    """Record the table's bucket count, or check it against the recorded one.
+
+    Rows are placed by ``hash mod buckets``; merging with another count would
+    put one key in two buckets, so a mismatch is refused.
+    """
+    fs, _ = hadoop_fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_COUNT_FILE}")
+    if fs.exists(marker):
+        stream = fs.open(marker)
+        try:
+            recorded = int(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip())
+        finally:
+            stream.close()
+        if recorded != buckets:
+            raise ValueError(f"{path} is split into {recorded} buckets, not {buckets}")
+        return
+    out = fs.create(marker, True)
+    try:
+        out.write(str(buckets).encode("ascii"))
+    finally:
+        out.close()
 
 
 def bucket_of(key: str, buckets: int) -> F.Column:
@@ -37,6 +63,7 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
     with_bucket(df, key, buckets).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         BUCKET
     ).parquet(path)
+    pin_bucket_count(df.sparkSession, path, buckets)
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: StructType, touched: list[int] | None = None) -> DataFrame:

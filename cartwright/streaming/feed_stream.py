@@ -40,10 +40,14 @@ from cartwright.sources.scratch import hadoop_fs, path_exists
 from cartwright.streaming import buckets as bk
 from cartwright.tables import CLEAN_ORDER_COLUMNS, CLEAN_ORDER_SCHEMA, ORDER_FEED, ORDERS
 
-DEFAULT_BUCKETS = 64
 LOOKBACK_DAYS = 7
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """Key buckets of the merged tables: the session's shuffle partition count."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of landed lines from Parquet files appearing under ``landing_dir``."""
     reader = spark.readStream.schema(ORDER_FEED.schema)
@@ -99,8 +103,9 @@ def _latest_stream(lines: DataFrame) -> DataFrame:
 
 # upsert -----------------------------------------------------------------------
 
-def init_target(orders: DataFrame, target_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def init_target(orders: DataFrame, target_path: str, buckets: int | None = None) -> None:
     """Write the initial orders table (for example the clean orders) in order-id buckets."""
+    buckets = buckets or default_buckets(orders.sparkSession)
     bk.write_bucketed(orders.select(*CLEAN_ORDER_COLUMNS), target_path, "order_id", buckets)
 
 
@@ -108,7 +113,7 @@ def start_upsert(
     lines: DataFrame,
     target_path: str,
     checkpoint_path: str,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Merge each micro-batch's changed orders into the bucketed orders table.
@@ -117,6 +122,8 @@ def start_upsert(
     new order ids are inserted; other rows stay.
     """
     spark = lines.sparkSession
+    buckets = buckets or default_buckets(spark)
+    bk.pin_bucket_count(spark, target_path, buckets)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         changed = bk.with_bucket(batch.select(*CLEAN_ORDER_COLUMNS), "order_id", buckets)
@@ -190,7 +197,7 @@ def start_order_state(
     lines: DataFrame,
     state_path: str,
     checkpoint_path: str,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     lookback_days: int = LOOKBACK_DAYS,
     available_now: bool = False,
 ) -> StreamingQuery:
@@ -212,8 +219,11 @@ def start_order_state(
     replayed after a stop at any point gives the same tables.
     """
     spark = lines.sparkSession
+    buckets = buckets or default_buckets(spark)
     latest_path, monthly_path = f"{state_path}/latest", f"{state_path}/monthly"
     by_customer_path, rolling_path = f"{state_path}/by_customer", f"{state_path}/rolling"
+    for table in (latest_path, by_customer_path, rolling_path):
+        bk.pin_bucket_count(spark, table, buckets)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*CLEAN_ORDER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
