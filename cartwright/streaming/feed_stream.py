@@ -199,10 +199,15 @@ def start_order_state(
     checkpoint_path: str,
     buckets: int | None = None,
     lookback_days: int = LOOKBACK_DAYS,
+    monthly: bool = True,
+    rolling: bool = True,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Keep latest versions, monthly totals and rolling counts under ``state_path``.
 
+    ``monthly`` and ``rolling`` choose which derived tables are maintained;
+    the latest versions always are.
+
     Layout: ``latest/`` (latest version per order, order-id buckets),
     ``monthly/v=<batch>/`` (monthly totals after each batch),
     ``by_customer/`` and ``rolling/`` (customer-id buckets).  Each
@@ -222,22 +227,26 @@ def start_order_state(
     buckets = buckets or default_buckets(spark)
     latest_path, monthly_path = f"{state_path}/latest", f"{state_path}/monthly"
     by_customer_path, rolling_path = f"{state_path}/by_customer", f"{state_path}/rolling"
-    for table in (latest_path, by_customer_path, rolling_path):
+    for table in (latest_path, by_customer_path, rolling_path) if rolling else (latest_path,):
         bk.pin_bucket_count(spark, table, buckets)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*CLEAN_ORDER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        held = [batch]
         try:
             new = bk.with_bucket(batch, "order_id", buckets)
             touched = bk.touched_buckets(new)
             if not touched:
                 return
-            old = bk.read_bucketed(spark, latest_path, CLEAN_ORDER_SCHEMA, touched).join(
-                new.select("order_id"), "order_id", "left_semi"
+            old = (
+                bk.read_bucketed(spark, latest_path, CLEAN_ORDER_SCHEMA, touched)
+                .join(new.select("order_id"), "order_id", "left_semi")
+                .persist(StorageLevel.MEMORY_AND_DISK)
             )
+            held.append(old)
 
-            last = _newest_snapshot(spark, monthly_path)
-            if last is None or last < batch_id:
+            last = _newest_snapshot(spark, monthly_path) if monthly else None
+            if monthly and (last is None or last < batch_id):
                 totals = (
                     _snapshot(spark, monthly_path, last)
                     .unionByName(_month_deltas(old, -1))
@@ -252,19 +261,21 @@ def start_order_state(
                 )
                 totals.coalesce(1).write.mode("overwrite").parquet(f"{monthly_path}/v={batch_id}")
 
-            moved_out = bk.with_bucket(old.select(*CUSTOMER_ORDERS.fieldNames()), "customer_id", buckets)
-            moved_in = bk.with_bucket(new.select(*CUSTOMER_ORDERS.fieldNames()), "customer_id", buckets)
-            customer_buckets = bk.touched_buckets(moved_out, moved_in)
-            bk.merge(spark, by_customer_path, CUSTOMER_ORDERS, "order_id", moved_in, moved_in, customer_buckets)
-            orders = bk.read_bucketed(spark, by_customer_path, CUSTOMER_ORDERS, customer_buckets).drop(bk.BUCKET)
-            counted = rolling_order_counts(orders, lookback_days, keep=CUSTOMER_ORDERS.fieldNames())
-            bk.replace_buckets(
-                spark, rolling_path, ROLLING, bk.with_bucket(counted, "customer_id", buckets), customer_buckets
-            )
+            if rolling:
+                moved_out = bk.with_bucket(old.select(*CUSTOMER_ORDERS.fieldNames()), "customer_id", buckets)
+                moved_in = bk.with_bucket(new.select(*CUSTOMER_ORDERS.fieldNames()), "customer_id", buckets)
+                customer_buckets = bk.touched_buckets(moved_out, moved_in)
+                bk.merge(spark, by_customer_path, CUSTOMER_ORDERS, "order_id", moved_in, moved_in, customer_buckets)
+                orders = bk.read_bucketed(spark, by_customer_path, CUSTOMER_ORDERS, customer_buckets).drop(bk.BUCKET)
+                counted = rolling_order_counts(orders, lookback_days, keep=CUSTOMER_ORDERS.fieldNames())
+                bk.replace_buckets(
+                    spark, rolling_path, ROLLING, bk.with_bucket(counted, "customer_id", buckets), customer_buckets
+                )
 
             bk.merge(spark, latest_path, CLEAN_ORDER_SCHEMA, "order_id", new, new)
         finally:
-            batch.unpersist()
+            for df in held:
+                df.unpersist()
 
     writer = (
         _latest_stream(lines)
