@@ -29,16 +29,82 @@ def customer_lifetime_spend(rows: DataFrame) -> DataFrame:
     )
 
 
-def customer_lifetime_rank(rows: DataFrame) -> DataFrame:
+def split_dense_rank(df: DataFrame, group: str, value: str, out: str, splits: int = 64) -> DataFrame:
+    """Add ``out``: dense rank of ``value`` within ``group``, largest first, NULL last.
+
+    Exact, without sorting a whole group in one task.  Each group's values
+    are cut into up to ``splits`` value ranges at approximate quantiles;
+    distinct values are dense-ranked within (group, range), and each range's
+    offset is the number of distinct values in the ranges above it.  Equal
+    values always fall in the same range, so the quantile error only moves
+    range edges, never ranks.  A group with a third of all rows is spread
+    over ``splits`` tasks.
+    """
+    v = F.col(value)
+    probs = [i / splits for i in range(1, splits)]
+    bounds = (
+        df.where(v.isNotNull())
+        .groupBy(group)
+        .agg(F.percentile_approx(v.cast("double"), probs, 1000).alias("_bounds"))
+        .withColumnRenamed(group, "_g")
+    )
+    keyed = (
+        df.where(v.isNotNull())
+        .select(group, value)
+        .dropDuplicates()
+        .join(bounds, F.col(group).eqNullSafe(F.col("_g")), "inner")
+        .withColumn("_range", F.size(F.filter("_bounds", lambda b: b > v.cast("double"))))
+        .drop("_bounds", "_g")
+    )
+    local = keyed.withColumn(
+        "_local", F.dense_rank().over(Window.partitionBy(group, "_range").orderBy(v.desc()))
+    )
+    per_range = keyed.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(
+        F.col(group).alias("_g"),
+        F.col("_range").alias("_r"),
+        F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(group)).alias("_distinct"),
+    )
+    ranked = local.join(
+        offsets, F.col(group).eqNullSafe(F.col("_g")) & (F.col("_range") == F.col("_r")), "inner"
+    ).select(
+        F.col(group).alias("_g"), v.alias("_v"), (F.col("_offset") + F.col("_local")).alias("_rank")
+    )
+    after_all = offsets.select("_g", (F.col("_distinct") + F.lit(1)).alias("_null_rank")).dropDuplicates(["_g"])
+    joined = df.join(ranked, F.col(group).eqNullSafe(F.col("_g")) & (v == F.col("_v")), "left").drop("_g", "_v")
+    joined = joined.join(after_all, F.col(group).eqNullSafe(F.col("_g")), "left").drop("_g")
+    return joined.withColumn(
+        out, F.coalesce(F.col("_rank"), F.col("_null_rank"), F.lit(1)).cast("int")
+    ).drop("_rank", "_null_rank")
+
+
+# Largest group, in rows, that one task sorts for a ranking window.
+MAX_SORTED_GROUP_ROWS = 2_000_000
+
+
+def customer_lifetime_rank(
+    rows: DataFrame, group_row_bound: int | None = None, max_group_rows: int = MAX_SORTED_GROUP_ROWS
+) -> DataFrame:
     """Dense rank of lifetime spend within country, largest first, NULL last.
 
     ``rows`` is the line-grain enriched table or the order-grain table; the
-    ranking runs on exact sums, one row per customer.
+    ranking runs on exact sums, one row per customer.  ``group_row_bound``
+    is a proven upper bound on customers per country (the raw customer row
+    count bounds it).  When it is at most ``max_group_rows`` a plain window
+    sorts each country in one task; otherwise, or without a bound, the rank
+    is split by value range (:func:`split_dense_rank`), so a country holding
+    most customers is still ranked by many tasks.
     """
-    w = Window.partitionBy("country").orderBy(F.col(_SPEND).desc_nulls_last())
+    spend = _lifetime_spend_exact(rows)
+    if group_row_bound is not None and group_row_bound <= max_group_rows:
+        w = Window.partitionBy("country").orderBy(F.col(_SPEND).desc_nulls_last())
+        ranked = spend.withColumn("spend_rank", F.dense_rank().over(w))
+    else:
+        ranked = split_dense_rank(spend, "country", _SPEND, "spend_rank")
     return (
-        _lifetime_spend_exact(rows)
-        .withColumn("spend_rank", F.dense_rank().over(w))
+        ranked
         .select(
             "country",
             "customer_id",
@@ -51,10 +117,22 @@ def customer_lifetime_rank(rows: DataFrame) -> DataFrame:
 def top_spenders_by_country(rows: DataFrame, k: int = 10) -> DataFrame:
     """Rows of the ranking with ``spend_rank <= k`` (ties can exceed k rows).
 
-    The rank filter sits directly on the window, so each task keeps only its
-    top ranks per country before the final sort.
+    The rank filter sits directly on a plain window, which plans as a
+    per-task group limit before the shuffle: each task keeps only its top
+    ``k`` ranks per country, so a large country never reaches one task whole.
     """
-    return customer_lifetime_rank(rows).where(F.col("spend_rank") <= F.lit(k))
+    w = Window.partitionBy("country").orderBy(F.col(_SPEND).desc_nulls_last())
+    return (
+        _lifetime_spend_exact(rows)
+        .withColumn("spend_rank", F.dense_rank().over(w))
+        .where(F.col("spend_rank") <= F.lit(k))
+        .select(
+            "country",
+            "customer_id",
+            to_double(_SPEND).alias("lifetime_net_spend"),
+            F.col("spend_rank").cast("int").alias("spend_rank"),
+        )
+    )
 
 
 def rolling_order_counts(rows: DataFrame, lookback_days: int = 7, keep: list[str] | None = None) -> DataFrame:

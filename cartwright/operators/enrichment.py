@@ -126,9 +126,17 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return enriched, orphans
 
 
-def enrich(cleaned: dict[str, DataFrame], broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, DataFrame]:
-    """``(enriched, orphaned)`` from the cleaned table set."""
-    orders = cleaned["shop_orders"]
-    items = cleaned["order_items"]
-    owc = orders_with_customers(orders, cleaned["customers"], broadcast_rows)
-    return enriched_orders(owc, items), orphaned_items(items, orders)
+def enrich(
+    cleaned: dict[str, DataFrame],
+    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    customer_row_bound: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """``(enriched, orphaned)`` from the cleaned table set, through one join.
+
+    Both outputs read the same classified lines; when both are acted on,
+    write the lines once (as the batch job does) so the join runs once.
+    """
+    lines = classified_lines(
+        cleaned["shop_orders"], cleaned["customers"], cleaned["order_items"], broadcast_rows, customer_row_bound
+    )
+    return split_lines(lines)

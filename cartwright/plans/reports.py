@@ -170,10 +170,7 @@ def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrichment step's main output; its orphan side output is ``orphaned_items``."""
     layer = CommerceLayer(spark, data_dir)
-    lines = enrichment.classified_lines(
-        layer.clean_orders, layer.clean_customers, layer.clean_items, layer.broadcast_rows, layer.customer_row_bound
-    )
-    enriched, _orphans = enrichment.split_lines(lines)
+    enriched, _orphans = enrichment.enrich(layer.cleaned(), layer.broadcast_rows, layer.customer_row_bound)
     return enriched
 
 
@@ -188,7 +185,8 @@ def customer_lifetime_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_lifetime_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.customer_lifetime_rank(CommerceLayer(spark, data_dir).enriched)
+    layer = CommerceLayer(spark, data_dir)
+    return analytics.customer_lifetime_rank(layer.enriched, layer.customer_row_bound)
 
 
 def top_spenders_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +194,8 @@ def top_spenders_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_rank_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.customer_lifetime_rank(CommerceLayer(spark, data_dir).order_grain)
+    layer = CommerceLayer(spark, data_dir)
+    return analytics.customer_lifetime_rank(layer.order_grain, layer.customer_row_bound)
 
 
 def rolling_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,9 +93,6 @@ def start_ingest(
 
 # latest versions --------------------------------------------------------------
 
-LATEST_COLUMNS = CLEAN_ORDER_COLUMNS + feed.VERSION_ORDER
-
-
 def _latest_stream(lines: DataFrame) -> DataFrame:
     """Running latest version per order id (emit updated orders each batch)."""
     return feed.latest_versions(feed.versions(lines))

@@ -144,3 +144,23 @@ def test_rules_stay_on_the_jvm(spark):
     df = spark.createDataFrame([("2023-01-01",)], "d string").select(normalize_date("d"), F.lit(1))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_split_dense_rank_equals_plain_window(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(3000):
+        group = "hot" if i % 3 else rng.choice(["a", "b", None])
+        value = None if rng.random() < 0.05 else float(rng.randint(-50, 400))
+        rows.append((group, f"k{i}", value))
+    rows.append(("only_nulls", "z", None))
+    df = spark.createDataFrame(rows, "g string, k string, v double").withColumn("v", F.col("v").cast("decimal(38,10)"))
+    plain = df.withColumn("r", F.dense_rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())))
+    split = analytics.split_dense_rank(df, "g", "v", "r", splits=8)
+    assert sorted(map(tuple, split.select("g", "k", "r").collect()), key=str) == sorted(
+        map(tuple, plain.select("g", "k", "r").collect()), key=str
+    )

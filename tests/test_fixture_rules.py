@@ -99,3 +99,13 @@ def test_quality_gates(spark, tiny):
 def test_partitioned_sink_layout(spark, tiny):
     counts = {(r["year"], r["month"]): r["rows"] for r in reports.partition_row_counts(spark, tiny).collect()}
     assert counts == {(2023, 1): 4, (2023, 2): 1, (None, None): 1}
+
+
+def test_split_ranking_path_gives_the_same_ranks(spark, tiny):
+    from cartwright.operators import analytics
+    from cartwright.plans.layer import CommerceLayer
+
+    layer = CommerceLayer(spark, tiny)
+    plain = analytics.customer_lifetime_rank(layer.enriched, group_row_bound=3)
+    split = analytics.customer_lifetime_rank(layer.enriched, group_row_bound=None)
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
