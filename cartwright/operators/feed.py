@@ -127,3 +127,31 @@ def upsert(target: DataFrame, latest: DataFrame) -> DataFrame:
     """
     kept = target.join(latest.select("order_id"), "order_id", "left_anti").select(*CLEAN_ORDER_COLUMNS)
     return kept.unionByName(latest.select(*CLEAN_ORDER_COLUMNS))
+
+
+def _count_between(col: str, low: int, high: int) -> F.Column:
+    return F.count_if((F.col(col) >= F.lit(low)) & (F.col(col) <= F.lit(high)))
+
+
+def arrival_lag(version_rows: DataFrame) -> DataFrame:
+    """How late order versions land, per order month.
+
+    The lag is the UTC calendar day of ``arrived_at`` minus the order date,
+    in days.  Per ``yyyy-MM`` order month (NULL for undated versions):
+    version count, versions landing 0-4, 5-19 and 20 or more days after the
+    order, versions landing before their order date, and the largest lag.
+    Sizes how far back late lines reach, which the streaming jobs must keep.
+    """
+    arrival_day = F.floor(F.unix_seconds("arrived_at") / F.lit(86400)).cast("int")
+    order_day = F.unix_date(normalize_date("order_date").cast("date"))
+    lag = (arrival_day - order_day).alias("_lag")
+    month = F.substring(normalize_date("order_date"), 1, 7).alias("year_month")
+    lagged = version_rows.select(month, lag)
+    return lagged.groupBy("year_month").agg(
+        F.count(F.lit(1)).alias("versions"),
+        _count_between("_lag", 0, 4).alias("lag_0_4"),
+        _count_between("_lag", 5, 19).alias("lag_5_19"),
+        F.count_if(F.col("_lag") >= 20).alias("lag_20_plus"),
+        F.count_if(F.col("_lag") < 0).alias("before_order"),
+        F.max("_lag").alias("max_lag_days"),
+    )

@@ -239,12 +239,12 @@ UNION ALL SELECT 'return_stat_rows', count(*) FROM (SELECT DISTINCT category, cu
 )
 
 QUALITY_GATE_FAIL_SQL = _with(
-    "SELECT 'customer_id_not_null' AS rule, 'fail' AS severity, count_if(customer_id IS NULL) AS violations, "
-    "count_if(customer_id IS NULL) = 0 AS passed FROM enriched"
+    "SELECT 'customer_id_not_null' AS rule, 'fail' AS severity, count(*) FILTER (WHERE customer_id IS NULL) AS violations, "
+    "count(*) FILTER (WHERE customer_id IS NULL) = 0 AS passed FROM enriched"
 )
 QUALITY_GATE_WARN_SQL = _with(
-    "SELECT 'net_amount_not_negative' AS rule, 'warn' AS severity, count_if(net_amount < 0) AS violations, "
-    "count_if(net_amount < 0) = 0 AS passed FROM enriched"
+    "SELECT 'net_amount_not_negative' AS rule, 'warn' AS severity, count(*) FILTER (WHERE net_amount < 0) AS violations, "
+    "count(*) FILTER (WHERE net_amount < 0) = 0 AS passed FROM enriched"
 )
 QUALITY_GATE_STRICT_SQL = QUALITY_GATE_WARN_SQL.replace("'warn' AS severity", "'fail' AS severity")
 
@@ -334,8 +334,8 @@ FROM (SELECT file_name, max(arrived_at) AS arrived_at,
              bool_or(CASE WHEN line_number = 1
                  THEN line = 'order_id,customer_id,order_date,status,total_amount,discount_pct' END) AS header_ok
       FROM order_feed GROUP BY file_name) f
-LEFT JOIN (SELECT file_name, count(*) AS data_lines, count_if(quarantined) AS quarantined_lines,
-                  count_if(NOT quarantined) AS accepted_lines FROM verdict GROUP BY file_name) v
+LEFT JOIN (SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE quarantined) AS quarantined_lines,
+                  count(*) FILTER (WHERE NOT quarantined) AS accepted_lines FROM verdict GROUP BY file_name) v
 USING (file_name)"""
 )
 FEED_LATEST_ORDERS_SQL = _with_feed("SELECT * FROM feed_latest")
@@ -371,6 +371,18 @@ SELECT *, CAST(year(CAST(order_date AS DATE)) AS INTEGER) AS year,
     clean=True,
 ).replace("\nupserted AS (", ",\nupserted AS (", 1)
 
+FEED_ARRIVAL_LAG_SQL = _with_feed(
+    f"""SELECT year_month, count(*) AS versions,
+       count(*) FILTER (WHERE lag BETWEEN 0 AND 4) AS lag_0_4, count(*) FILTER (WHERE lag BETWEEN 5 AND 19) AS lag_5_19,
+       count(*) FILTER (WHERE lag >= 20) AS lag_20_plus, count(*) FILTER (WHERE lag < 0) AS before_order,
+       CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM (SELECT substr({_iso('order_date')}, 1, 7) AS year_month,
+             CAST(floor(epoch(arrived_at) / 86400) AS BIGINT)
+             - datediff('day', DATE '1970-01-01', CAST({_iso('order_date')} AS DATE)) AS lag
+      FROM feed_versions)
+GROUP BY year_month"""
+)
+
 STREAM_MONTHLY_ORDER_TOTALS_SQL = _with_feed(
     f"""SELECT substr(order_date, 1, 7) AS year_month, count(*) AS orders,
        {_exact_sum('total_amount * (1 - discount_pct / 100)')} AS net_total

@@ -360,6 +360,11 @@ def feed_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return CommerceLayer(spark, data_dir).feed_latest.select(*CLEAN_ORDER_COLUMNS, "arrived_at")
 
 
+def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month, how many days after the order its landed versions arrived."""
+    return feed.arrival_lag(feed.versions(CommerceLayer(spark, data_dir).raw_feed))
+
+
 def order_feed_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed into fresh orders and quarantine tables; return the orders read back."""
     lines = CommerceLayer(spark, data_dir).raw_feed

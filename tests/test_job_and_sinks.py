@@ -105,3 +105,25 @@ def test_emptied_partition_is_cleared(spark):
     sinks.empty_partition(spark, path, df.select("k").schema, {"year": 2023, "month": 1})
     rows = spark.read.parquet(path).collect()
     assert [(r["k"], r["month"]) for r in rows] == [("b", 2)]
+
+
+def test_csv_scan_binds_by_position_and_nulls_bad_numbers(spark):
+    from cartwright.sources.loading import read_csv_table, split_rejects
+    from cartwright.tables import ORDERS
+
+    folder = tempfile.mkdtemp(prefix="cartwright-csv-")
+    # Made-up order file: a non-number amount, a short row and an empty id.
+    Path(f"{folder}/orders.csv").write_text(
+        "order_id,customer_id,order_date,status,total_amount,discount_pct\n"
+        "O1,C1,2023-01-01,done,100.00,10\n"
+        "O8,C3,2023-02-02,done,oops,0\n"
+        "O9,C3,2023-02-03\n"
+        ",C1,2023-01-04,done,10.00,0\n"
+    )
+    df = read_csv_table(spark, f"{folder}/orders.csv", ORDERS)
+    rows = {r["order_id"]: r for r in df.collect()}
+    assert rows["O1"]["total_amount"] == 100.0 and rows["O1"]["discount_pct"] == 10.0
+    assert rows["O8"]["total_amount"] is None and rows["O8"]["status"] == "done"
+    assert rows["O9"]["status"] is None and rows["O9"]["total_amount"] is None
+    good, rejected = split_rejects(df, ORDERS)
+    assert good.count() == 3 and rejected.count() == 1

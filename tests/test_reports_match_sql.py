@@ -22,7 +22,7 @@ CHECKED = [
     "csv_typed_scan", "cast_quarantine", "feed_file_audit", "feed_latest_orders",
     "order_feed_batch_ingest", "order_feed_upsert", "parquet_partitioned_sink",
     "enriched_partition_read", "partition_row_counts", "csv_summary_sink", "orphan_sink",
-    "commerce_batch_job", "enriched_partition_refresh", "enrich_tables",
+    "commerce_batch_job", "enriched_partition_refresh", "enrich_tables", "feed_arrival_lag",
 ]
 
 # Reports whose reference statement has another name.
