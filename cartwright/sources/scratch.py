@@ -57,10 +57,13 @@ class Materialized:
     Use as a context manager to remove the table when done.
     """
 
-    def __init__(self, df: DataFrame, label: str):
+    def __init__(self, df: DataFrame, label: str, partition_by: str | None = None):
         self.spark = df.sparkSession
         self.path = new_folder(self.spark, label)
-        df.write.mode("errorifexists").parquet(self.path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self.path)
         self.df = self.spark.read.schema(df.schema).parquet(self.path)
 
     def close(self) -> None:

@@ -92,13 +92,31 @@ def replace_buckets(spark: SparkSession, path: str, schema: StructType, rows: Da
     if not touched:
         return
     picked = rows.select(*schema.fieldNames(), BUCKET).where(F.col(BUCKET).isin(touched))
-    with Materialized(picked, "bucket-merge") as staged:
-        present = {r[BUCKET] for r in staged.select(BUCKET).distinct().collect()}
+    staged = Materialized(picked, "bucket-merge", partition_by=BUCKET)
+    try:
+        present = _listed_buckets(spark, staged.path)
         if present:
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+            staged.df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                BUCKET
+            ).parquet(path)
         for b in touched:
             if b not in present:
                 sinks.empty_partition(spark, path, schema, {BUCKET: b})
+    finally:
+        staged.close()
+
+
+def _listed_buckets(spark: SparkSession, path: str) -> set[int]:
+    """Bucket numbers that have a directory under ``path`` (a listing, no job)."""
+    if not path_exists(spark, path):
+        return set()
+    fs, hpath = hadoop_fs(spark, path)
+    prefix = f"{BUCKET}="
+    return {
+        int(st.getPath().getName()[len(prefix):])
+        for st in fs.listStatus(hpath)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    }
 
 
 def merge(
