@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each named report returns.
+"""Expected results as SQL (DuckDB dialect) stating what each named report returns.
 
 The statements run over views named after the source tables
 (``shop_orders``, ``order_items``, ``customers``, ``order_returns``,

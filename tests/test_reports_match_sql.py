@@ -1,4 +1,4 @@
-"""Every report with a reference statement matches it on the small and odd table sets."""
+"""Every report with a expected statement matches it on the small and odd table sets."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CHECKED = [
     "commerce_batch_job", "enriched_partition_refresh", "enrich_tables", "feed_arrival_lag",
 ]
 
-# Reports whose reference statement has another name.
+# Reports whose expected statement has another name.
 SQL_NAME = {"enrich_tables": "ENRICHED_ORDERS_SQL"}
 
 
@@ -42,7 +42,7 @@ def con(data_dir):
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_report_matches_reference_sql(spark, data_dir, con, name):
+def test_report_matches_expected_sql(spark, data_dir, con, name):
     df = getattr(reports, name)(spark, data_dir)
     sql = getattr(expected_sql, SQL_NAME.get(name, f"{name.upper()}_SQL"))
     columns = df.columns
