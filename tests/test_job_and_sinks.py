@@ -127,3 +127,11 @@ def test_csv_scan_binds_by_position_and_nulls_bad_numbers(spark):
     assert rows["O9"]["status"] is None and rows["O9"]["total_amount"] is None
     good, rejected = split_rejects(df, ORDERS)
     assert good.count() == 3 and rejected.count() == 1
+
+
+def test_full_write_replaces_the_whole_dataset(spark):
+    path = f"{tempfile.mkdtemp(prefix='cartwright-replace-')}/t"
+    sinks.write_partitioned(spark.createDataFrame([("a", 2022, 5), ("b", 2023, 1)], "k string, year int, month int"), path)
+    sinks.write_partitioned(spark.createDataFrame([("c", 2023, 1)], "k string, year int, month int"), path)
+    assert [(r["k"], r["year"], r["month"]) for r in spark.read.parquet(path).collect()] == [("c", 2023, 1)]
+    assert not os.path.exists(f"{path}/year=2022")
