@@ -142,3 +142,23 @@ def merge(
     kept = current.join(removed_keys.select(key).dropDuplicates(), key, "left_anti")
     replace_buckets(spark, path, schema, kept.unionByName(added_rows.select(*schema.fieldNames(), BUCKET)), touched)
     return touched
+
+
+def upsert(spark: SparkSession, path: str, schema: StructType, key: str, rows: DataFrame) -> list[int]:
+    """Replace every row whose ``key`` is in ``rows`` by the rows of ``rows``.
+
+    ``rows`` carries the bucket column of ``key``.  Every removed key comes
+    back in the same bucket, so no touched bucket can end up empty, and the
+    merged buckets are written straight over the ones they were read from:
+    a dynamic partition overwrite reads the old files in its tasks and swaps
+    in the new ones only at job commit.  Returns the touched buckets.
+    """
+    touched = touched_buckets(rows)
+    if not touched:
+        return []
+    current = read_bucketed(spark, path, schema, touched)
+    merged = current.join(rows.select(key).dropDuplicates(), key, "left_anti").unionByName(
+        rows.select(*schema.fieldNames(), BUCKET)
+    )
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    return touched

@@ -124,7 +124,7 @@ def start_upsert(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         changed = bk.with_bucket(batch.select(*CLEAN_ORDER_COLUMNS), "order_id", buckets)
-        bk.merge(spark, target_path, CLEAN_ORDER_SCHEMA, "order_id", changed, changed)
+        bk.upsert(spark, target_path, CLEAN_ORDER_SCHEMA, "order_id", changed)
 
     writer = (
         _latest_stream(lines)
@@ -269,7 +269,7 @@ def start_order_state(
                     spark, rolling_path, ROLLING, bk.with_bucket(counted, "customer_id", buckets), customer_buckets
                 )
 
-            bk.merge(spark, latest_path, CLEAN_ORDER_SCHEMA, "order_id", new, new)
+            bk.upsert(spark, latest_path, CLEAN_ORDER_SCHEMA, "order_id", new)
         finally:
             for df in held:
                 df.unpersist()
