@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cartwright.operators import enrichment, quality, returns
 from cartwright.plans.layer import CommerceLayer
 from cartwright.sources import sinks
-from cartwright.sources.loading import load_counts, log_rejects
+from cartwright.sources.loading import load_counts, load_tables, log_rejects
 from cartwright.sources.scratch import Materialized
 from cartwright.tables import SOURCE_TABLES
 
@@ -48,7 +48,7 @@ def run_batch_job(spark: SparkSession, data_dir: str, output_dir: str, strict: b
     """
     out = output_dir.rstrip("/")
     counts = load_counts(spark, data_dir).collect()
-    log_rejects(counts)
+    log_rejects(counts, {name: rejected for name, (_, rejected) in load_tables(spark, data_dir).items()})
     metrics = {f"rejected_{r['table_name']}": int(r["rejected_rows"]) for r in counts}
     metrics = {f"rejected_{s.name}": metrics[f"rejected_{s.name}"] for s in SOURCE_TABLES}
 
@@ -57,7 +57,7 @@ def run_batch_job(spark: SparkSession, data_dir: str, output_dir: str, strict: b
         layer.clean_orders, layer.clean_customers, layer.clean_items, layer.broadcast_rows, layer.customer_row_bound
     )
     with Materialized(with_calendar_partitions(lines), "batch-lines") as staged:
-        enriched, orphans = enrichment.split_lines(staged)
+        enriched, _orphans = enrichment.split_lines(staged)
         report = quality.evaluate(enriched, quality.job_rules(strict)).collect()
         quality.enforce(report)
         negative = next(r["violations"] for r in report if r["rule"] == "net_amount_not_negative")
@@ -68,9 +68,10 @@ def run_batch_job(spark: SparkSession, data_dir: str, output_dir: str, strict: b
         sinks.write_single_csv(returns.top_refund_customers(flagged, top_k), f"{out}/{REFUND_DIR}")
         top_rows = spark.read.option("header", True).csv(f"{out}/{REFUND_DIR}").count()
 
+        kinds = {r[0]: r[1] for r in staged.groupBy(enrichment.LINE_KIND).count().collect()}
         metrics.update(
-            enriched_rows=enriched.count(),
-            orphaned_items=orphans.count(),
+            enriched_rows=int(kinds.get(enrichment.ENRICHED, 0)),
+            orphaned_items=int(kinds.get(enrichment.ORPHAN, 0)),
             return_stat_rows=stats.count(),
             negative_net_rows=int(negative),
             top_refund_rows=int(top_rows),

@@ -65,11 +65,20 @@ def load_counts(spark: SparkSession, data_dir: str, specs=SOURCE_TABLES) -> Data
     return out
 
 
-def log_rejects(counts_rows) -> None:
-    """Log the rejected-row count of each table (rows of :func:`load_counts`)."""
+def log_rejects(counts_rows, rejected: dict[str, DataFrame] | None = None, sample: int = 20) -> None:
+    """Log each table's rejected-row count and, when given, a bounded sample of the rows.
+
+    ``counts_rows`` are rows of :func:`load_counts`; ``rejected`` maps table
+    names to their rejected rows, of which at most ``sample`` are fetched.
+    """
     for row in counts_rows:
-        if row["rejected_rows"]:
-            log.warning("%s: %d rejected row(s) with a NULL first column", row["table_name"], row["rejected_rows"])
+        if not row["rejected_rows"]:
+            continue
+        name = row["table_name"]
+        log.warning("%s: %d rejected row(s) with a NULL first column", name, row["rejected_rows"])
+        if rejected and name in rejected:
+            for r in rejected[name].take(sample):
+                log.warning("%s rejected: %s", name, r.asDict())
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
