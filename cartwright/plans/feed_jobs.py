@@ -55,33 +55,39 @@ def refresh_enriched(
     partitions are replaced whole from ``new_enriched``; one left with no
     rows is replaced by an empty file; other partitions are not written.
 
-    Two passes over the new rows: one grouped pass finds the partitions
-    present and those holding a changed order, one writes.  The partition
-    keys are bounded by the number of calendar months and are the only thing
-    gathered on the driver.  Returns the touched keys.
+    Two passes over the new rows: one grouped pass (in the same job as the
+    scan of the old dataset) finds the partitions present and those holding
+    a changed order, one writes.  The partition keys are bounded by the
+    number of calendar months and are the only thing gathered on the
+    driver.  Returns the touched keys.
     """
     new_rows = with_calendar_partitions(new_enriched)
     data_schema = new_enriched.select(*enrichment.ENRICHED_COLUMNS).schema
     ids = changed_order_ids.select("order_id").dropDuplicates().withColumn("_changed", F.lit(True))
-    new_parts = (
+    new_side = (
         new_rows.select("order_id", "year", "month")
         .join(ids, "order_id", "left")
         .groupBy("year", "month")
         .agg(F.max(F.coalesce(F.col("_changed"), F.lit(False))).alias("_changed"))
-        .collect()
+        .withColumn("_side", F.lit("new"))
     )
-    present = {(r["year"], r["month"]) for r in new_parts}
-    after = {(r["year"], r["month"]) for r in new_parts if r["_changed"]}
     old_rows = sinks.read_partitioned(spark, dataset_path, data_schema)
-    before = {
-        (r["year"], r["month"])
-        for r in old_rows.join(ids, "order_id", "left_semi").select("year", "month").dropDuplicates().collect()
-    }
+    old_side = (
+        old_rows.join(ids, "order_id", "left_semi")
+        .select("year", "month")
+        .dropDuplicates()
+        .withColumn("_changed", F.lit(True))
+        .withColumn("_side", F.lit("old"))
+    )
+    keys = new_side.unionByName(old_side).collect()
+    present = {(r["year"], r["month"]) for r in keys if r["_side"] == "new"}
+    after = {(r["year"], r["month"]) for r in keys if r["_side"] == "new" and r["_changed"]}
+    before = {(r["year"], r["month"]) for r in keys if r["_side"] == "old"}
     touched = sorted(before | after, key=lambda k: (k[0] is None, k))
     rewrite = [k for k in touched if k in present]
     if rewrite:
-        keys = [_key_of(y, m) for y, m in rewrite]
-        picked = new_rows.where(_partition_key(F.col("year"), F.col("month")).isin(keys))
+        wanted = [_key_of(y, m) for y, m in rewrite]
+        picked = new_rows.where(_partition_key(F.col("year"), F.col("month")).isin(wanted))
         sinks.overwrite_partitions(picked.select(*enrichment.ENRICHED_COLUMNS, "year", "month"), dataset_path)
     for y, m in touched:
         if (y, m) not in present:
