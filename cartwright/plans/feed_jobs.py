@@ -2,8 +2,9 @@
 
 * :func:`ingest_feed` — parse landed lines, write quarantined lines to their
   own table and the cleaned accepted orders to an orders table.
-* :func:`upsert_orders` — merge the latest landed version of each order into
-  a clean orders table and write the result.
+* :func:`upsert_orders_into` — merge the latest landed version of each order
+  into a bucketed orders table in place, rewriting only touched buckets
+  (:func:`upsert_orders` writes the merged table to a new location instead).
 * :func:`refresh_enriched` — after an upsert, rewrite only the year/month
   partitions of the enriched dataset that hold a changed order, before or
   after the change.
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from cartwright.operators import enrichment, feed
 from cartwright.plans.batch_job import with_calendar_partitions
 from cartwright.sources import sinks
-from cartwright.tables import CLEAN_ORDER_COLUMNS
+from cartwright.sources import buckets as bk
+from cartwright.tables import CLEAN_ORDER_COLUMNS, CLEAN_ORDER_SCHEMA
 
 
 def ingest_feed(feed_lines: DataFrame, orders_path: str, quarantine_path: str) -> None:
@@ -32,6 +34,22 @@ def upsert_orders(target: DataFrame, feed_lines: DataFrame, path: str) -> None:
     sinks.write_table(feed.upsert(target, latest).select(*CLEAN_ORDER_COLUMNS), path)
 
 
+def upsert_orders_into(spark: SparkSession, target_path: str, feed_lines: DataFrame) -> list[int]:
+    """Merge the latest landed version of each order into the bucketed orders table in place.
+
+    The table at ``target_path`` is an order-id-bucketed orders table (see
+    :func:`cartwright.streaming.feed_stream.init_target`).  Every row of an
+    order id with a landed version is replaced by that version, new order ids
+    are inserted, and only the buckets holding them are rewritten.  Running
+    it again with the same feed changes nothing.  Returns the touched buckets.
+    """
+    buckets = bk.recorded_bucket_count(spark, target_path)
+    if buckets is None:
+        raise ValueError(f"{target_path} is not a bucketed orders table")
+    latest = feed.latest_versions(feed.versions(feed_lines)).select(*CLEAN_ORDER_COLUMNS)
+    return bk.upsert(spark, target_path, CLEAN_ORDER_SCHEMA, "order_id", bk.with_bucket(latest, "order_id", buckets))
+
+
 def _partition_key(year: F.Column, month: F.Column) -> F.Column:
     """One integer per (year, month) partition; the NULL partition is -1."""
     return F.coalesce(year * F.lit(100) + month, F.lit(-1))

@@ -20,6 +20,7 @@ from cartwright.plans.layer import CommerceLayer
 from cartwright.sources import sinks
 from cartwright.sources.loading import load_counts
 from cartwright.sources.scratch import new_folder
+from cartwright.streaming import feed_stream
 from cartwright.tables import CLEAN_ORDER_COLUMNS, CUSTOMERS, ORDERS, RETURNS, SOURCE_TABLES
 from cartwright.operators.enrichment import ORPHAN_COLUMNS
 
@@ -374,11 +375,12 @@ def order_feed_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed's latest versions into the clean orders; return the written table."""
+    """Write the clean orders as a bucketed table, merge the feed into it in place, read it back."""
     layer = CommerceLayer(spark, data_dir)
     path = f"{new_folder(spark, 'orders-upsert')}/orders"
-    feed_jobs.upsert_orders(layer.clean_orders, layer.raw_feed, path)
-    return spark.read.parquet(path).select(*CLEAN_ORDER_COLUMNS)
+    feed_stream.init_target(layer.clean_orders, path)
+    feed_jobs.upsert_orders_into(spark, path, layer.raw_feed)
+    return feed_stream.read_orders_table(spark, path)
 
 
 def enriched_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Key-bucketed Parquet tables that a streaming micro-batch merges into.
+"""Key-bucketed Parquet tables that batch jobs and streaming micro-batches merge into.
 
 A table is partitioned by ``bucket = pmod(xxhash64(key), n)``.  Merging a
 micro-batch rewrites only the buckets holding one of its keys: the touched
@@ -25,6 +25,20 @@ BUCKET = "bucket"
 _COUNT_FILE = "_bucket_count"
 
 
+def recorded_bucket_count(spark: SparkSession, path: str) -> int | None:
+    """The bucket count recorded for the table at ``path``, if any."""
+    fs, _ = hadoop_fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_COUNT_FILE}")
+    if not fs.exists(marker):
+        return None
+    stream = fs.open(marker)
+    try:
+        return int(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip())
+    finally:
+        stream.close()
+
+
 def pin_bucket_count(spark: SparkSession, path: str, buckets: int) -> None:
     """Record the table's bucket count, or check it against the recorded one.
 

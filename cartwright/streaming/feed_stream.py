@@ -37,7 +37,7 @@ from cartwright.operators import feed
 from cartwright.operators.analytics import rolling_order_counts
 from cartwright.operators.cleaning import flag_negative_amount, require_keys
 from cartwright.sources.scratch import hadoop_fs, path_exists
-from cartwright.streaming import buckets as bk
+from cartwright.sources import buckets as bk
 from cartwright.tables import CLEAN_ORDER_COLUMNS, CLEAN_ORDER_SCHEMA, ORDER_FEED, ORDERS
 
 LOOKBACK_DAYS = 7

@@ -135,3 +135,24 @@ def test_full_write_replaces_the_whole_dataset(spark):
     sinks.write_partitioned(spark.createDataFrame([("c", 2023, 1)], "k string, year int, month int"), path)
     assert [(r["k"], r["year"], r["month"]) for r in spark.read.parquet(path).collect()] == [("c", 2023, 1)]
     assert not os.path.exists(f"{path}/year=2022")
+
+
+def test_batch_upsert_in_place_and_rerun(spark, tiny):
+    from cartwright.operators import feed
+    from cartwright.streaming import feed_stream
+    from cartwright.tables import CLEAN_ORDER_COLUMNS
+
+    layer = CommerceLayer(spark, tiny)
+    path = f"{tempfile.mkdtemp(prefix='cartwright-upsert-')}/orders"
+    feed_stream.init_target(layer.clean_orders, path, buckets=4)
+    untouched_before = _files(path)
+    touched = feed_jobs.upsert_orders_into(spark, path, layer.raw_feed)
+    expected = sorted(map(tuple, feed.upsert(layer.clean_orders, layer.feed_latest).select(*CLEAN_ORDER_COLUMNS).collect()), key=str)
+    got = sorted(map(tuple, feed_stream.read_orders_table(spark, path).collect()), key=str)
+    assert got == expected
+    after = _files(path)
+    for name, mtime in untouched_before.items():
+        if not any(name.startswith(f"bucket={b}/") for b in touched):
+            assert after.get(name) == mtime
+    feed_jobs.upsert_orders_into(spark, path, layer.raw_feed)
+    assert sorted(map(tuple, feed_stream.read_orders_table(spark, path).collect()), key=str) == expected
