@@ -156,3 +156,17 @@ def test_batch_upsert_in_place_and_rerun(spark, tiny):
             assert after.get(name) == mtime
     feed_jobs.upsert_orders_into(spark, path, layer.raw_feed)
     assert sorted(map(tuple, feed_stream.read_orders_table(spark, path).collect()), key=str) == expected
+
+
+def test_batch_ingest_writes_quarantine_and_orders(spark, tiny):
+    from cartwright.operators import feed
+
+    layer = CommerceLayer(spark, tiny)
+    root = tempfile.mkdtemp(prefix="cartwright-ingest-")
+    for _ in range(2):
+        feed_jobs.ingest_feed(layer.raw_feed, f"{root}/orders", f"{root}/quarantine")
+        quarantined = spark.read.parquet(f"{root}/quarantine").collect()
+        assert [(r["line"], r["field_count"], r["failed_columns"]) for r in quarantined] == [("bad line", 2, [])]
+        orders = sorted(map(tuple, spark.read.parquet(f"{root}/orders").collect()), key=str)
+        assert orders == sorted(map(tuple, feed.ingest_clean(feed.accepted(layer.raw_feed)).collect()), key=str)
+        assert len(orders) == 3
