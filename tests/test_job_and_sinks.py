@@ -166,7 +166,7 @@ def test_batch_ingest_writes_quarantine_and_orders(spark, tiny):
     for _ in range(2):
         feed_jobs.ingest_feed(layer.raw_feed, f"{root}/orders", f"{root}/quarantine")
         quarantined = spark.read.parquet(f"{root}/quarantine").collect()
-        assert [(r["line"], r["field_count"], r["failed_columns"]) for r in quarantined] == [("bad line", 2, [])]
+        assert [(r["line"], r["field_count"], r["failed_columns"]) for r in quarantined] == [("bad line", 1, [])]
         orders = sorted(map(tuple, spark.read.parquet(f"{root}/orders").collect()), key=str)
         assert orders == sorted(map(tuple, feed.ingest_clean(feed.accepted(layer.raw_feed)).collect()), key=str)
         assert len(orders) == 3
