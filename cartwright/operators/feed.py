@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from cartwright.functions.csv_fields import field, is_bad_number, split_fields, to_number
 from cartwright.functions.dates import normalize_date
 from cartwright.operators.cleaning import flag_negative_amount, require_keys
-from cartwright.tables import CLEAN_ORDER_COLUMNS, FEED_HEADER, ORDERS
+from cartwright.tables import CLEAN_ORDER_COLUMNS, FEED_HEADER, ORDERS, VERSION_COLUMNS
 
 ORDER_FIELDS = ORDERS.columns
 _TEXT_FIELDS = ORDER_FIELDS[:4]
 _NUMBER_FIELDS = ORDER_FIELDS[4:]
-VERSION_ORDER = ["arrived_at", "line_number", "file_name"]
+VERSION_ORDER = VERSION_COLUMNS
 QUARANTINE_COLUMNS = ["file_name", "line_number", "line", "field_count", "failed_columns"]
 TYPED_COLUMNS = ["file_name", "line_number"] + ORDER_FIELDS
 

@@ -19,7 +19,7 @@ from cartwright.operators import enrichment, feed
 from cartwright.plans.batch_job import with_calendar_partitions
 from cartwright.sources import sinks
 from cartwright.sources import buckets as bk
-from cartwright.tables import CLEAN_ORDER_COLUMNS, CLEAN_ORDER_SCHEMA
+from cartwright.tables import CLEAN_ORDER_COLUMNS, VERSION_COLUMNS, VERSIONED_ORDER_SCHEMA
 
 
 def ingest_feed(feed_lines: DataFrame, orders_path: str, quarantine_path: str) -> None:
@@ -40,14 +40,17 @@ def upsert_orders_into(spark: SparkSession, target_path: str, feed_lines: DataFr
     The table at ``target_path`` is an order-id-bucketed orders table (see
     :func:`cartwright.streaming.feed_stream.init_target`).  Every row of an
     order id with a landed version is replaced by that version, new order ids
-    are inserted, and only the buckets holding them are rewritten.  Running
-    it again with the same feed changes nothing.  Returns the touched buckets.
+    are inserted, and only the buckets holding them are rewritten.  The table
+    keeps each row's landed version, so running it again with the same or an
+    older feed changes nothing.  Returns the touched buckets.
     """
     buckets = bk.recorded_bucket_count(spark, target_path)
     if buckets is None:
         raise ValueError(f"{target_path} is not a bucketed orders table")
-    latest = feed.latest_versions(feed.versions(feed_lines)).select(*CLEAN_ORDER_COLUMNS)
-    return bk.upsert(spark, target_path, CLEAN_ORDER_SCHEMA, "order_id", bk.with_bucket(latest, "order_id", buckets))
+    latest = feed.latest_versions(feed.versions(feed_lines)).select(*VERSIONED_ORDER_SCHEMA.fieldNames())
+    return bk.upsert_latest(
+        spark, target_path, VERSIONED_ORDER_SCHEMA, "order_id", VERSION_COLUMNS, bk.with_bucket(latest, "order_id", buckets)
+    )
 
 
 def _partition_key(year: F.Column, month: F.Column) -> F.Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -176,3 +176,37 @@ def upsert(spark: SparkSession, path: str, schema: StructType, key: str, rows: D
     )
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     return touched
+
+
+def upsert_latest(
+    spark: SparkSession, path: str, schema: StructType, key: str, version: list[str], rows: DataFrame
+) -> list[int]:
+    """Merge versioned ``rows`` so each key keeps its highest version.
+
+    ``version`` names the columns ordering versions (compared in order);
+    table rows with a NULL first version column are unversioned.  For each
+    key of ``rows`` the merged bucket holds the single highest-versioned row
+    among the table's and the new rows; keys whose rows are all unversioned
+    are not touched.  Applying the same or an older set of rows again
+    changes nothing.  ``rows`` carries the bucket column.  Returns the
+    touched buckets.
+    """
+    touched = touched_buckets(rows)
+    if not touched:
+        return []
+    current = read_bucketed(spark, path, schema, touched)
+    cols = [*schema.fieldNames(), BUCKET]
+    ids = rows.select(key).dropDuplicates()
+    affected = current.join(ids, key, "left_semi").select(*cols).unionByName(rows.select(*cols))
+    packed = F.when(F.col(version[0]).isNotNull(), F.struct(*[F.col(c) for c in version]))
+    by_key = Window.partitionBy(key)
+    best = (
+        affected.withColumn("_v", packed)
+        .withColumn("_top", F.max("_v").over(by_key))
+        .withColumn("_n", F.row_number().over(by_key.orderBy(F.col("_v").desc_nulls_last())))
+        .where(F.col("_top").isNull() | (F.col("_n") == F.lit(1)))
+        .select(*cols)
+    )
+    merged = current.join(ids, key, "left_anti").select(*cols).unionByName(best)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    return touched

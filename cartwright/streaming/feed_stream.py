@@ -38,7 +38,14 @@ from cartwright.operators.analytics import rolling_order_counts
 from cartwright.operators.cleaning import flag_negative_amount, require_keys
 from cartwright.sources.scratch import hadoop_fs, path_exists
 from cartwright.sources import buckets as bk
-from cartwright.tables import CLEAN_ORDER_COLUMNS, CLEAN_ORDER_SCHEMA, ORDER_FEED, ORDERS
+from cartwright.tables import (
+    CLEAN_ORDER_COLUMNS,
+    CLEAN_ORDER_SCHEMA,
+    ORDER_FEED,
+    ORDERS,
+    VERSION_COLUMNS,
+    VERSIONED_ORDER_SCHEMA,
+)
 
 LOOKBACK_DAYS = 7
 
@@ -101,9 +108,16 @@ def _latest_stream(lines: DataFrame) -> DataFrame:
 # upsert -----------------------------------------------------------------------
 
 def init_target(orders: DataFrame, target_path: str, buckets: int | None = None) -> None:
-    """Write the initial orders table (for example the clean orders) in order-id buckets."""
+    """Write the initial orders table (for example the clean orders) in order-id buckets.
+
+    Rows start without a landed version; any landed version replaces them.
+    """
     buckets = buckets or default_buckets(orders.sparkSession)
-    bk.write_bucketed(orders.select(*CLEAN_ORDER_COLUMNS), target_path, "order_id", buckets)
+    unversioned = orders.select(
+        *CLEAN_ORDER_COLUMNS,
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in VERSIONED_ORDER_SCHEMA.fields[len(CLEAN_ORDER_COLUMNS):]],
+    )
+    bk.write_bucketed(unversioned, target_path, "order_id", buckets)
 
 
 def start_upsert(
@@ -115,16 +129,17 @@ def start_upsert(
 ) -> StreamingQuery:
     """Merge each micro-batch's changed orders into the bucketed orders table.
 
-    Every target row of a changed order id is replaced by its latest version;
-    new order ids are inserted; other rows stay.
+    Every target row of a changed order id is replaced by its latest version
+    unless the table already holds a later one; new order ids are inserted;
+    other rows stay.
     """
     spark = lines.sparkSession
     buckets = buckets or default_buckets(spark)
     bk.pin_bucket_count(spark, target_path, buckets)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = bk.with_bucket(batch.select(*CLEAN_ORDER_COLUMNS), "order_id", buckets)
-        bk.upsert(spark, target_path, CLEAN_ORDER_SCHEMA, "order_id", changed)
+        changed = bk.with_bucket(batch.select(*VERSIONED_ORDER_SCHEMA.fieldNames()), "order_id", buckets)
+        bk.upsert_latest(spark, target_path, VERSIONED_ORDER_SCHEMA, "order_id", VERSION_COLUMNS, changed)
 
     writer = (
         _latest_stream(lines)
@@ -136,7 +151,7 @@ def start_upsert(
 
 
 def read_orders_table(spark: SparkSession, target_path: str) -> DataFrame:
-    return bk.read_bucketed(spark, target_path, CLEAN_ORDER_SCHEMA).select(*CLEAN_ORDER_COLUMNS)
+    return bk.read_bucketed(spark, target_path, VERSIONED_ORDER_SCHEMA).select(*CLEAN_ORDER_COLUMNS)
 
 
 # order state: monthly totals and rolling counts ----------------------------------

@@ -116,3 +116,15 @@ FEED_HEADER = "order_id,customer_id,order_date,status,total_amount,discount_pct"
 # Columns of a clean order row, in output order.
 CLEAN_ORDER_COLUMNS = ORDERS.columns + ["is_negative_amount"]
 CLEAN_ORDER_SCHEMA = StructType(list(ORDERS.schema.fields) + [StructField("is_negative_amount", BooleanType(), True)])
+
+# Landed-line version kept with each merged order row: later arrival, then
+# later line, then greater file name wins; NULL for rows that did not land.
+VERSION_COLUMNS = ["arrived_at", "line_number", "file_name"]
+VERSIONED_ORDER_SCHEMA = StructType(
+    list(CLEAN_ORDER_SCHEMA.fields)
+    + [
+        StructField("arrived_at", TimestampType(), True),
+        StructField("line_number", IntegerType(), True),
+        StructField("file_name", StringType(), True),
+    ]
+)

@@ -170,3 +170,24 @@ def test_batch_ingest_writes_quarantine_and_orders(spark, tiny):
         orders = sorted(map(tuple, spark.read.parquet(f"{root}/orders").collect()), key=str)
         assert orders == sorted(map(tuple, feed.ingest_clean(feed.accepted(layer.raw_feed)).collect()), key=str)
         assert len(orders) == 3
+
+
+def test_batch_upsert_never_applies_an_older_version(spark, tiny):
+    from cartwright.streaming import feed_stream
+    from cartwright.tables import ORDER_FEED
+
+    layer = CommerceLayer(spark, tiny)
+    path = f"{tempfile.mkdtemp(prefix='cartwright-upsert-old-')}/orders"
+    feed_stream.init_target(layer.clean_orders, path, buckets=4)
+    feed_jobs.upsert_orders_into(spark, path, layer.raw_feed)
+    newer = sorted(map(tuple, feed_stream.read_orders_table(spark, path).collect()), key=str)
+    # Made-up older landed file: versions of O2 and O7 that arrived before the ones applied.
+    older = spark.createDataFrame(
+        feed_rows(
+            {"z.csv": "2023-02-25T08:00:00"},
+            {"z.csv": ["O2,C1,2023-01-08,lost,1,0", "O7,C3,2023-02-01,lost,1,0"]},
+        ),
+        ORDER_FEED.schema,
+    )
+    feed_jobs.upsert_orders_into(spark, path, older)
+    assert sorted(map(tuple, feed_stream.read_orders_table(spark, path).collect()), key=str) == newer
