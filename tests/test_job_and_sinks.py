@@ -191,3 +191,8 @@ def test_batch_upsert_never_applies_an_older_version(spark, tiny):
     )
     feed_jobs.upsert_orders_into(spark, path, older)
     assert sorted(map(tuple, feed_stream.read_orders_table(spark, path).collect()), key=str) == newer
+
+
+def test_arrival_lag_buckets(spark, tiny):
+    rows = reports.feed_arrival_lag(spark, tiny).collect()
+    assert [tuple(r) for r in rows] == [("2023-02", 3, 0, 2, 1, 0, 29)]
