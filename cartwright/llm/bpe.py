@@ -22,7 +22,7 @@ import os
 import re
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -65,6 +65,33 @@ def word_pattern() -> str:
     )
 
 
+#: Sizes to try for a token whose first four bytes start no longer one.
+_SHORT = (3, 2, 1)
+
+
+def _token_sizes(tokens: Iterable[bytes]) -> dict[bytes, tuple[int, ...]]:
+    """For the first four bytes of tokens, the sizes a token that starts so can have, longest first."""
+    sizes: dict[bytes, set[int]] = {}
+    for text in tokens:
+        if len(text) >= 4:
+            sizes.setdefault(text[:4], set(_SHORT)).add(len(text))
+    return {start: tuple(sorted(found, reverse=True)) for start, found in sizes.items()}
+
+
+class _Arcs(dict):
+    """Cells of the automaton's table, filled when first asked for."""
+
+    def __init__(self, follows: Callable[[int, int], bool]):
+        super().__init__()
+        self.follows = follows
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        found = self[pair] = self.follows(*pair)
+        return found
+
+
 class _Chunks(dict):
     """Token ids of ``lead`` plus a piece of text, computed when first asked for.
 
@@ -107,13 +134,11 @@ class TokenAutomaton:
         for k, (u, v, w) in enumerate(self.merges):
             if not (self.labels[u] in self.ids and self.labels[v] in self.ids and self.follows(u, v, k)):
                 del self.ids[self.labels[w]]  # no text ever leads to this merge
-        self.reach: dict[bytes, int] = {}
-        for text in self.ids:
-            self.reach[text[:2]] = max(len(text), self.reach.get(text[:2], 1))
+        self.sizes = _token_sizes(self.ids)
         self.words = re.compile(self.pattern)
         marked = sorted(self.special, key=len, reverse=True)
         self.marks = re.compile("(" + "|".join(map(re.escape, marked)) + ")") if marked else None
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs = _Arcs(self.follows)
         self.first, self.later = _Chunks(self, ""), _Chunks(self, " ")
 
     def __getstate__(self) -> dict:
@@ -147,14 +172,6 @@ class TokenAutomaton:
                 a, now = self.merges[born_a][1], born_a
         return False
 
-    def _arc(self, a: int, b: int) -> bool:
-        found = self.arcs.get((a, b))
-        if found is None:
-            if len(self.arcs) >= _REMEMBERED:
-                self.arcs.clear()
-            found = self.arcs[a, b] = self.follows(a, b)
-        return found
-
     def encode_word(self, word: bytes) -> tuple[int, ...]:
         """Labels of the one path that spells ``word``.
 
@@ -164,23 +181,28 @@ class TokenAutomaton:
         whole = self.ids.get(word)
         if whole is not None:
             return (whole,)
-        n, ids, reach, labels = len(word), self.ids, self.reach, self.labels
+        n, ids, sizes, arcs = len(word), self.ids, self.sizes, self.arcs
         path: list[int] = []
+        untried = []
         dead: set[int] = set()
-        at, end = 0, min(n, reach.get(word[:2], 1))
+        at, before = 0, -1
+        choices = iter(sizes.get(word[:4], _SHORT))
         while at < n:
-            while end > at:
-                token = ids.get(word[at:end]) if end not in dead else None
-                if token is not None and (not path or self._arc(path[-1], token)):
-                    path.append(token)
-                    at = end
-                    end = min(n, at + reach.get(word[at : at + 2], 1))
-                    break
-                end -= 1
+            for size in choices:
+                end = at + size
+                if end <= n and end not in dead:
+                    token = ids.get(word[at:end])
+                    if token is not None and (before < 0 or arcs[before, token]):
+                        path.append(token)
+                        untried.append(choices)
+                        at, before = end, token
+                        choices = iter(sizes.get(word[at : at + 4], _SHORT))
+                        break
             else:
                 dead.add(at)
-                end = at - 1
-                at -= len(labels[path.pop()])
+                at -= len(self.labels[path.pop()])
+                before = path[-1] if path else -1
+                choices = untried.pop()
         return tuple(path)
 
     def encode(self, text: str) -> list[int]:
@@ -204,30 +226,28 @@ class TokenAutomaton:
         return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", errors="replace")
 
 
-def tokenizer(spark: SparkSession, path: str):
-    """``(encode, decode)``: column functions text -> array<int> and back, for one vocabulary file.
+def tokenizer(spark: SparkSession, path: str) -> Callable[[Column], Column]:
+    """A column function text -> ``token_ids`` and ``decoded_text``, read back from the ids, for one vocabulary file.
 
     The driver reads the file; executors get the compiled automaton. A null text
-    is read as the empty one, and null ids stay null.
+    is read as the empty one.
     """
     shared = spark.sparkContext.broadcast(TokenAutomaton.from_file(path))
 
-    @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = shared.value
         for texts in batches:
-            rows = [np.array(automaton.encode(t or ""), np.int32) for t in texts.to_pylist()]
+            rows, decoded = [], []
+            for text in texts:
+                ids = automaton.encode(text.as_py() or "")
+                rows.append(np.array(ids, np.int32))
+                decoded.append(automaton.decode(ids))
             ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             values = np.concatenate(rows) if rows else np.empty(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int32()))
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = shared.value
-        for rows in batches:
-            yield pa.array([None if ids is None else automaton.decode(ids) for ids in rows.to_pylist()], pa.string())
+            ids_column = pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int32()))
+            yield pa.StructArray.from_arrays([ids_column, pa.array(decoded, pa.string())], ["token_ids", "decoded_text"])
 
-    return encode, decode
+    return F.arrow_udf(encode, "token_ids array<int>, decoded_text string")
 
 
 def default_vocabulary() -> str:
@@ -237,8 +257,8 @@ def default_vocabulary() -> str:
 
 def with_tokens(docs: DataFrame, text: Column, vocabulary: str | None = None) -> DataFrame:
     """``docs`` with ``token_ids`` of ``text`` and ``decoded_text``, the text read back from them."""
-    encode, decode = tokenizer(docs.sparkSession, vocabulary or default_vocabulary())
-    return docs.withColumn("token_ids", encode(text)).withColumn("decoded_text", decode("token_ids"))
+    read = tokenizer(docs.sparkSession, vocabulary or default_vocabulary())
+    return docs.select(*docs.columns, read(text).alias("__read")).select(*docs.columns, "__read.*")
 
 
 def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
