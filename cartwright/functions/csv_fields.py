@@ -20,10 +20,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # With a comma put in front of the line, every field is a comma followed by
-# either a double-quoted text or a run of non-comma characters.  One left to
-# right scan, linear in the line length.
-_FIELD_AFTER_COMMA = r',("[^"]*"|[^,]*)'
-NUMBER_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
+# plain characters and double-quoted stretches, in any mix.  One left to right
+# scan, linear in the line length.
+_FIELD_AFTER_COMMA = r',((?:[^",]++|"[^"]*+"?)*+)'
+NUMBER_SHAPE = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -50,7 +50,7 @@ def is_number(text: Column | str) -> Column:
 def to_number(text: Column | str) -> Column:
     """DOUBLE of a numeric text under the number rule, else NULL."""
     t = _col(text)
-    return F.when(is_number(t), t.cast("double"))
+    return F.when(is_number(t), t.try_cast("double"))
 
 
 def is_bad_number(text: Column | str) -> Column:

@@ -27,8 +27,15 @@ def net_amount(total: Column | str = "total_amount", discount_pct: Column | str
 
 
 def exact(value: Column | str) -> Column:
-    """Exact decimal image of a double amount (NULL for NULL or non-finite)."""
-    return _col(value).try_cast(EXACT)
+    """Exact decimal image of a double amount (NULL for NULL or non-finite).
+
+    An amount of 1e28 or more has none.  It raises an error, because leaving
+    it out would make a total wrong without a sign.
+    """
+    v = _col(value)
+    finite = F.abs(v.cast("double")) < F.lit(float("inf"))
+    too_large = F.raise_error(F.concat(F.lit("amount too large for an exact sum: "), v.cast("string")))
+    return F.coalesce(v.try_cast(EXACT), F.when(finite, too_large.cast(EXACT)))
 
 
 def exact_sum(value: Column | str) -> Column:

@@ -97,3 +97,11 @@ def repeated_keys(df: DataFrame, key: str, distinct_of: str | None = None, disti
     if distinct_of:
         aggs.append(F.count_distinct(F.col(distinct_of)).alias(distinct_alias))
     return df.groupBy(key).agg(*aggs).where(F.col("clean_rows") >= 2)
+
+
+def customer_conflicts(customers: DataFrame) -> DataFrame:
+    """Customers whose clean rows disagree on tier, signup date or country, with all distinct values."""
+    lists = {"tiers": "customer_tier", "signup_dates": "signup_date", "countries": "country"}
+    values = [F.sort_array(F.collect_set(column)).alias(name) for name, column in lists.items()]
+    several = [F.size(name) > F.lit(1) for name in lists]
+    return customers.groupBy("customer_id").agg(*values).where(several[0] | several[1] | several[2])

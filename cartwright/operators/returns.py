@@ -95,6 +95,28 @@ def return_rate(enriched: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
+#: Days after its order within which a return is expected.
+RETURN_WINDOW_DAYS = 180
+
+
+def returns_after_window(returns: DataFrame, orders: DataFrame, window_days: int = RETURN_WINDOW_DAYS) -> DataFrame:
+    """Per reason, how many returns came later than the window or before their order.
+
+    The lag runs from the order's earliest readable date to the return's.  A
+    return without a lag is counted nowhere, but its reason keeps its row.
+    """
+    first = orders.where("order_date is not null").groupBy("order_id").agg(F.min("order_date").alias("_ordered"))
+    dated = returns.select("order_id", "reason", "return_date").join(first, "order_id", "left")
+    lag = F.date_diff(F.col("return_date").try_cast("date"), F.col("_ordered").try_cast("date"))
+    return dated.withColumn("_lag", lag).groupBy("reason").agg(
+        F.count("_lag").alias("dated_returns"),
+        F.count_if(F.col("_lag") > window_days).alias("late_returns"),
+        F.count_if(F.col("_lag") < 0).alias("early_returns"),
+        F.min("_lag").alias("shortest_lag"),
+        F.max("_lag").alias("longest_lag"),
+    )
+
+
 def unmatched_returns(returns: DataFrame, enriched: DataFrame) -> DataFrame:
     """Clean returns whose ``order_id`` is NULL or has no enriched row."""
     return returns.join(enriched.select("order_id"), "order_id", "left_anti").select(*RETURN_COLUMNS)

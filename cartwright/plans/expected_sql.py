@@ -287,7 +287,7 @@ parsed AS (
            fs[5] AS amount_text, fs[6] AS discount_text
     FROM (
         SELECT *, list_transform(
-                      regexp_extract_all(',' || line, ',("[^"]*"|[^,]*)', 1),
+                      regexp_extract_all(',' || line, ',((?:[^",]|"[^"]*"?)*)', 1),
                       lambda f: nullif({_FIELD}, '')) AS fs
         FROM order_feed WHERE line_number > 1)
 ),
@@ -397,3 +397,20 @@ GROUP BY a.order_id, a.customer_id, a.order_date"""
 )
 ORDER_FEED_STREAM_INGEST_SQL = ORDER_FEED_BATCH_INGEST_SQL
 STREAM_ORDER_UPSERT_SQL = ORDER_FEED_UPSERT_SQL
+
+CUSTOMER_TIER_CONFLICTS_SQL = _with(
+    """SELECT customer_id, coalesce(list_sort(list(DISTINCT customer_tier) FILTER (customer_tier IS NOT NULL)), []) AS tiers,
+       coalesce(list_sort(list(DISTINCT signup_date) FILTER (signup_date IS NOT NULL)), []) AS signup_dates,
+       coalesce(list_sort(list(DISTINCT country) FILTER (country IS NOT NULL)), []) AS countries
+FROM clean_customers GROUP BY customer_id
+HAVING greatest(count(DISTINCT customer_tier), count(DISTINCT signup_date), count(DISTINCT country)) > 1""",
+)
+
+RETURNS_AFTER_WINDOW_SQL = _with(
+    """SELECT reason, count(lag) AS dated_returns, count(*) FILTER (lag > 180) AS late_returns,
+       count(*) FILTER (lag < 0) AS early_returns, min(lag) AS shortest_lag, max(lag) AS longest_lag
+FROM (SELECT reason, CAST(return_date AS DATE) - CAST(
+          (SELECT min(order_date) FROM clean_orders o WHERE o.order_id = r.order_id) AS DATE) AS lag
+      FROM clean_returns r)
+GROUP BY reason""",
+)

@@ -68,43 +68,39 @@ def refresh_enriched(
     new_enriched: DataFrame,
     changed_order_ids: DataFrame,
 ) -> list[tuple]:
-    """Rewrite the partitions of ``dataset_path`` touched by ``changed_order_ids``.
-
-    ``new_enriched`` is the enriched table recomputed from the upserted
-    orders.  A partition is touched when it holds a changed order before the
-    change (in the dataset) or after it (in ``new_enriched``).  Touched
-    partitions are replaced whole from ``new_enriched``; one left with no
-    rows is replaced by an empty file; other partitions are not written.
-
-    Two passes over the new rows: one grouped pass (in the same job as the
-    scan of the old dataset) finds the partitions present and those holding
-    a changed order, one writes.  The partition keys are bounded by the
-    number of calendar months and are the only thing gathered on the
-    driver.  Returns the touched keys.
+    """Rewrite the partitions of ``dataset_path`` in which a changed order's rows differ.
+
+    ``new_enriched`` is the enriched table recomputed from the upserted orders,
+    and ``changed_order_ids`` names the orders that may have changed.  Their rows
+    in the dataset are compared with their new rows by count and sum of hashes,
+    so a rerun finds no difference and writes nothing.  A partition with a
+    difference is replaced whole; one left with no rows is replaced by an empty
+    file; other partitions are not written.  Only partition keys, at most one per
+    calendar month, are gathered on the driver.  Returns the touched keys.
     """
     new_rows = with_calendar_partitions(new_enriched)
     data_schema = new_enriched.select(*enrichment.ENRICHED_COLUMNS).schema
-    ids = changed_order_ids.select("order_id").dropDuplicates().withColumn("_changed", F.lit(True))
-    new_side = (
-        new_rows.select("order_id", "year", "month")
-        .join(ids, "order_id", "left")
-        .groupBy("year", "month")
-        .agg(F.max(F.coalesce(F.col("_changed"), F.lit(False))).alias("_changed"))
-        .withColumn("_side", F.lit("new"))
-    )
+    ids = changed_order_ids.select("order_id").dropDuplicates()
+    row_hash = F.xxhash64(*enrichment.ENRICHED_COLUMNS).cast("decimal(38,0)")
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        own = rows.join(ids, "order_id", "left_semi")
+        return own.select("order_id", "year", "month", F.lit(sign).alias("n"), (row_hash * F.lit(sign)).alias("h"))
+
     old_rows = sinks.read_partitioned(spark, dataset_path, data_schema)
-    old_side = (
-        old_rows.join(ids, "order_id", "left_semi")
-        .select("year", "month")
-        .dropDuplicates()
-        .withColumn("_changed", F.lit(True))
-        .withColumn("_side", F.lit("old"))
+    differing = (
+        signed(old_rows, -1)
+        .unionByName(signed(new_rows, 1))
+        .groupBy("year", "month", "order_id")
+        .agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
+        .where((F.col("n") != 0) | (F.col("h") != 0))
     )
-    keys = new_side.unionByName(old_side).collect()
-    present = {(r["year"], r["month"]) for r in keys if r["_side"] == "new"}
-    after = {(r["year"], r["month"]) for r in keys if r["_side"] == "new" and r["_changed"]}
-    before = {(r["year"], r["month"]) for r in keys if r["_side"] == "old"}
-    touched = sorted(before | after, key=lambda k: (k[0] is None, k))
+    touched = [(r["year"], r["month"]) for r in differing.select("year", "month").distinct().collect()]
+    touched.sort(key=lambda k: (k[0] is None, k))
+    if not touched:
+        return []
+    in_touched = _partition_key(F.col("year"), F.col("month")).isin([_key_of(y, m) for y, m in touched])
+    present = {(r["year"], r["month"]) for r in new_rows.where(in_touched).select("year", "month").distinct().collect()}
     rewrite = [k for k in touched if k in present]
     if rewrite:
         wanted = [_key_of(y, m) for y, m in rewrite]

@@ -8,37 +8,41 @@ is broadcast.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwright.operators import cleaning, enrichment, feed, returns
-from cartwright.sources.loading import read_feed, read_table, split_rejects
+from cartwright.sources.loading import read_feed, read_source, split_rejects
 from cartwright.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, RETURNS
 
 
 class CommerceLayer:
-    def __init__(self, spark: SparkSession, data_dir: str, broadcast_rows: int | None = enrichment.DEFAULT_BROADCAST_ROWS):
+    def __init__(self, spark: SparkSession, data_dir: str, broadcast_rows: int | None = enrichment.DEFAULT_BROADCAST_ROWS,
+                 source_format: str = "parquet"):
         self.spark = spark
         self.data_dir = data_dir
         self.broadcast_rows = broadcast_rows
+        self.source_format = source_format
 
     # raw tables -------------------------------------------------------
     @cached_property
     def raw_orders(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, ORDERS)
+        return read_source(self.spark, self.data_dir, ORDERS, self.source_format)
 
     @cached_property
     def raw_items(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, ORDER_ITEMS)
+        return read_source(self.spark, self.data_dir, ORDER_ITEMS, self.source_format)
 
     @cached_property
     def raw_customers(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, CUSTOMERS)
+        return read_source(self.spark, self.data_dir, CUSTOMERS, self.source_format)
 
     @cached_property
     def raw_returns(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, RETURNS)
+        return read_source(self.spark, self.data_dir, RETURNS, self.source_format)
 
     @cached_property
     def raw_feed(self) -> DataFrame:
@@ -78,6 +82,24 @@ class CommerceLayer:
             RETURNS.name: self.clean_returns,
         }
 
+    # key columns: removing duplicates and normalising values never changes which keys exist
+    @cached_property
+    def item_order_ids(self) -> DataFrame:
+        """Order ids that have a clean order line."""
+        return self.raw_items.where(F.col(ORDER_ITEMS.key).isNotNull()).select("order_id")
+
+    @cached_property
+    def order_keys(self) -> DataFrame:
+        """``order_id`` and ``customer_id`` of clean orders."""
+        present = [F.col(c).isNotNull() for c in ORDERS.required_columns]
+        return self.raw_orders.where(reduce(and_, present)).select("order_id", "customer_id")
+
+    @cached_property
+    def enriched_order_ids(self) -> DataFrame:
+        """Order ids that have an enriched row."""
+        known = self.order_keys.join(self.raw_customers.select("customer_id"), "customer_id", "left_semi")
+        return known.select("order_id").join(self.item_order_ids, "order_id", "left_semi")
+
     # enriched ---------------------------------------------------------
     @cached_property
     def customer_row_bound(self) -> int:
@@ -99,11 +121,11 @@ class CommerceLayer:
 
     @cached_property
     def order_grain(self) -> DataFrame:
-        return enrichment.order_grain_enriched(self.orders_with_customers, self.clean_items)
+        return enrichment.order_grain_enriched(self.orders_with_customers, self.item_order_ids)
 
     @cached_property
     def orphans(self) -> DataFrame:
-        return enrichment.orphaned_items(self.clean_items, self.clean_orders)
+        return enrichment.orphaned_items(self.clean_items, self.order_keys)
 
     # returns ----------------------------------------------------------
     @cached_property

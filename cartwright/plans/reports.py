@@ -267,7 +267,16 @@ def return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     layer = CommerceLayer(spark, data_dir)
-    return returns.unmatched_returns(layer.clean_returns, layer.enriched)
+    return returns.unmatched_returns(layer.clean_returns, layer.enriched_order_ids)
+
+
+def returns_after_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    layer = CommerceLayer(spark, data_dir)
+    return returns.returns_after_window(layer.clean_returns, layer.clean_orders)
+
+
+def customer_tier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.customer_conflicts(CommerceLayer(spark, data_dir).clean_customers)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

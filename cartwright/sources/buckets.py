@@ -1,28 +1,31 @@
 """Key-bucketed Parquet tables that batch jobs and streaming micro-batches merge into.
 
-A table is partitioned by ``bucket = pmod(xxhash64(key), n)``.  Merging a
-micro-batch rewrites only the buckets holding one of its keys: the touched
-buckets are read, the batch's keys are replaced, and the merged rows are
-first written to the shared checkpoint folder (cutting lineage, so the
-overwrite never reads the files it replaces) and then swapped in with a
-dynamic partition overwrite.  A touched bucket left with no rows is replaced
-by an empty file.  Merging the same batch twice gives the same table, which
-makes a replayed micro-batch harmless.
+Rows are placed by ``bucket = pmod(xxhash64(key), n)``.  A merge reads the
+buckets that hold one of its keys and writes them whole as a new version
+folder.  Then it publishes a small manifest that names the version of every
+bucket.  Files are never overwritten or deleted, so a merge that stops half way
+leaves the table as it was, a reader always sees one consistent state, and
+merging the same batch twice gives the same table.  Version folders that no
+manifest in use names any more can be removed by the table's owner.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cartwright.sources import sinks
-from cartwright.sources.scratch import Materialized, hadoop_fs, path_exists
+from cartwright.sources.scratch import hadoop_fs, path_exists
 
 BUCKET = "bucket"
 _COUNT_FILE = "_bucket_count"
+_MANIFESTS = "_manifests"
+_VERSION = "version"
 
 
 def recorded_bucket_count(spark: SparkSession, path: str) -> int | None:
@@ -72,23 +75,74 @@ def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, bucket_of(key, buckets))
 
 
+def _manifests(spark: SparkSession, path: str) -> list[int]:
+    folder = f"{path.rstrip('/')}/{_MANIFESTS}"
+    if not path_exists(spark, folder):
+        return []
+    fs, hpath = hadoop_fs(spark, folder)
+    return sorted(int(st.getPath().getName()) for st in fs.listStatus(hpath) if st.getPath().getName().isdigit())
+
+
+def bucket_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """Which version folder holds each bucket that has rows, by the newest manifest."""
+    numbers = _manifests(spark, path)
+    if not numbers:
+        return {}
+    fs, hpath = hadoop_fs(spark, f"{path.rstrip('/')}/{_MANIFESTS}/{numbers[-1]}")
+    stream = fs.open(hpath)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return {int(b): v for b, v in json.loads(text).items()}
+
+
+def _publish(spark: SparkSession, path: str, versions: dict[int, str]) -> None:
+    """Add the next manifest: written aside, then renamed, so readers see all of it or nothing."""
+    number = (_manifests(spark, path) or [0])[-1] + 1
+    folder = f"{path.rstrip('/')}/{_MANIFESTS}"
+    fs, draft = hadoop_fs(spark, f"{folder}/draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, True)
+    try:
+        out.write(bytearray(json.dumps(versions).encode("ascii")))
+    finally:
+        out.close()
+    _, target = hadoop_fs(spark, f"{folder}/{number}")
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise RuntimeError(f"{path} was changed by another writer")
+
+
+def _write_version(spark: SparkSession, path: str, rows: DataFrame, replaced: list[int] | None) -> None:
+    """Write ``rows`` as a new version and make it hold the ``replaced`` buckets (all of them when None).
+
+    Rows are rebalanced by bucket first, so files grow with buckets, not with
+    tasks times buckets.
+    """
+    version = uuid.uuid4().hex
+    folder = f"{path.rstrip('/')}/{_VERSION}={version}"
+    rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+    kept = {} if replaced is None else {b: v for b, v in bucket_versions(spark, path).items() if b not in set(replaced)}
+    _publish(spark, path, kept | {b: version for b in _listed_buckets(spark, folder)})
+
+
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Replace the table at ``path`` with ``df`` split into key buckets."""
-    with_bucket(df, key, buckets).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        BUCKET
-    ).parquet(path)
-    pin_bucket_count(df.sparkSession, path, buckets)
+    """Make the table at ``path`` hold ``df``, split into key buckets."""
+    spark = df.sparkSession
+    pin_bucket_count(spark, path, buckets)
+    _write_version(spark, path, with_bucket(df, key, buckets), None)
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: StructType, touched: list[int] | None = None) -> DataFrame:
     """Rows of the table (only the ``touched`` buckets when given); empty if it does not exist yet."""
     full = sinks.with_partition_schema(schema, (BUCKET,))
-    if not path_exists(spark, path):
+    wanted = None if touched is None else set(touched)
+    held = {b: v for b, v in bucket_versions(spark, path).items() if wanted is None or b in wanted}
+    if not held:
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(path)
-    if touched is not None:
-        df = df.where(F.col(BUCKET).isin(touched) if touched else F.lit(False))
-    return df
+    root = path.rstrip("/")
+    folders = [f"{root}/{_VERSION}={v}/{BUCKET}={b}" for b, v in sorted(held.items())]
+    typed = StructType([*full.fields, StructField(_VERSION, StringType())])
+    return spark.read.schema(typed).option("basePath", root).parquet(*folders).select(*full.fieldNames())
 
 
 def touched_buckets(*frames: DataFrame) -> list[int]:
@@ -100,24 +154,11 @@ def touched_buckets(*frames: DataFrame) -> list[int]:
 def replace_buckets(spark: SparkSession, path: str, schema: StructType, rows: DataFrame, touched: list[int]) -> None:
     """Make each ``touched`` bucket hold exactly the ``rows`` of that bucket.
 
-    ``rows`` may read the table itself: it is staged in the shared folder
-    before the swap.
+    ``rows`` may read the table itself, since nothing it reads is overwritten.
     """
-    if not touched:
-        return
-    picked = rows.select(*schema.fieldNames(), BUCKET).where(F.col(BUCKET).isin(touched))
-    staged = Materialized(picked, "bucket-merge", partition_by=BUCKET)
-    try:
-        present = _listed_buckets(spark, staged.path)
-        if present:
-            staged.df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                BUCKET
-            ).parquet(path)
-        for b in touched:
-            if b not in present:
-                sinks.empty_partition(spark, path, schema, {BUCKET: b})
-    finally:
-        staged.close()
+    if touched:
+        picked = rows.select(*schema.fieldNames(), BUCKET).where(F.col(BUCKET).isin(touched))
+        _write_version(spark, path, picked, touched)
 
 
 def _listed_buckets(spark: SparkSession, path: str) -> set[int]:
@@ -161,11 +202,7 @@ def merge(
 def upsert(spark: SparkSession, path: str, schema: StructType, key: str, rows: DataFrame) -> list[int]:
     """Replace every row whose ``key`` is in ``rows`` by the rows of ``rows``.
 
-    ``rows`` carries the bucket column of ``key``.  Every removed key comes
-    back in the same bucket, so no touched bucket can end up empty, and the
-    merged buckets are written straight over the ones they were read from:
-    a dynamic partition overwrite reads the old files in its tasks and swaps
-    in the new ones only at job commit.  Returns the touched buckets.
+    ``rows`` carries the bucket column of ``key``.  Returns the touched buckets.
     """
     touched = touched_buckets(rows)
     if not touched:
@@ -174,7 +211,7 @@ def upsert(spark: SparkSession, path: str, schema: StructType, key: str, rows: D
     merged = current.join(rows.select(key).dropDuplicates(), key, "left_anti").unionByName(
         rows.select(*schema.fieldNames(), BUCKET)
     )
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    _write_version(spark, path, merged, touched)
     return touched
 
 
@@ -208,5 +245,5 @@ def upsert_latest(
         .select(*cols)
     )
     merged = current.join(ids, key, "left_anti").select(*cols).unionByName(best)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    _write_version(spark, path, merged, touched)
     return touched

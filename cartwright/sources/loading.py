@@ -9,10 +9,12 @@ counts the rejects.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.sources.sinks import CSV_AS_WRITTEN, write_table
 from cartwright.tables import ORDER_FEED, SOURCE_TABLES, TableSpec
 
 log = logging.getLogger(__name__)
@@ -27,9 +29,22 @@ def read_csv_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame
     """Permissive CSV scan under the declared schema.
 
     Fields bind by position after the header line; an uncastable field
-    becomes NULL and the row stays.
+    becomes NULL and the row stays.  Values keep their spaces, quotes and line
+    breaks, and an empty field is NULL.  Because a value may hold a line break,
+    one file is read by one task: deliver a large table as many files.
     """
-    return spark.read.csv(path, schema=spec.schema, header=True, mode="PERMISSIVE", enforceSchema=True)
+    return spark.read.options(multiLine=True, **CSV_AS_WRITTEN).csv(
+        path, schema=spec.schema, header=True, mode="PERMISSIVE", enforceSchema=True
+    )
+
+
+def read_source(spark: SparkSession, data_dir: str, spec: TableSpec, source_format: str = "parquet") -> DataFrame:
+    """The source table ``<data_dir>/<name>.<source_format>``, Parquet or CSV."""
+    if source_format == "csv":
+        return read_csv_table(spark, f"{data_dir.rstrip('/')}/{spec.name}.csv", spec)
+    if source_format != "parquet":
+        raise ValueError(f"source format {source_format!r} is neither 'parquet' nor 'csv'")
+    return read_table(spark, data_dir, spec)
 
 
 def split_rejects(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
@@ -43,7 +58,7 @@ def load_tables(spark: SparkSession, data_dir: str, specs=SOURCE_TABLES) -> dict
     return {spec.name: split_rejects(read_table(spark, data_dir, spec), spec) for spec in specs}
 
 
-def load_counts(spark: SparkSession, data_dir: str, specs=SOURCE_TABLES) -> DataFrame:
+def count_rejects(spark: SparkSession, data_dir: str, specs=SOURCE_TABLES, source_format: str = "parquet") -> DataFrame:
     """One row per table: ``table_name, rows_read, good_rows, rejected_rows``.
 
     One aggregate per table, each a single scan of the key column.
@@ -52,33 +67,32 @@ def load_counts(spark: SparkSession, data_dir: str, specs=SOURCE_TABLES) -> Data
     for spec in specs:
         key = F.col(spec.key)
         parts.append(
-            read_table(spark, data_dir, spec).agg(
+            read_source(spark, data_dir, spec, source_format).agg(
                 F.lit(spec.name).alias("table_name"),
                 F.count(F.lit(1)).alias("rows_read"),
                 F.count_if(key.isNotNull()).alias("good_rows"),
                 F.count_if(key.isNull()).alias("rejected_rows"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
-def log_rejects(counts_rows, rejected: dict[str, DataFrame] | None = None, sample: int = 20) -> None:
-    """Log each table's rejected-row count and, when given, a bounded sample of the rows.
+def load_counts(spark: SparkSession, data_dir: str, specs=SOURCE_TABLES, source_format: str = "parquet") -> DataFrame:
+    """The rows of :func:`count_rejects`, counted at once, with each table's rejects logged."""
+    counts = count_rejects(spark, data_dir, specs, source_format)
+    rows = counts.collect()
+    for row in rows:
+        level = logging.WARNING if row["rejected_rows"] else logging.INFO
+        log.log(level, "%s: %d of %d rows rejected", row["table_name"], row["rejected_rows"], row["rows_read"])
+    return spark.createDataFrame(rows, counts.schema)
 
-    ``counts_rows`` are rows of :func:`load_counts`; ``rejected`` maps table
-    names to their rejected rows, of which at most ``sample`` are fetched.
-    """
-    for row in counts_rows:
-        if not row["rejected_rows"]:
-            continue
-        name = row["table_name"]
-        log.warning("%s: %d rejected row(s) with a NULL first column", name, row["rejected_rows"])
-        if rejected and name in rejected:
-            for r in rejected[name].take(sample):
-                log.warning("%s rejected: %s", name, r.asDict())
+
+def store_rejects(spark: SparkSession, data_dir: str, output_dir: str, specs=SOURCE_TABLES, source_format: str = "parquet"):
+    """Write every rejected row of each table to ``<output_dir>/<name>``, replacing what is there."""
+    for spec in specs:
+        _, rejected = split_rejects(read_source(spark, data_dir, spec, source_format), spec)
+        write_table(rejected, f"{output_dir}/{spec.name}")
+        log.info("rejected rows of %s are in %s/%s", spec.name, output_dir, spec.name)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

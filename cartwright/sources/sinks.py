@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+#: Keep spaces at the ends of values, and double the quotes inside them instead of using backslashes.
+CSV_AS_WRITTEN = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quote": '"', "escape": '"'}
+
 PARTITION_COLUMNS = ("year", "month")
 
 
@@ -81,11 +84,11 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     Meant for small, already reduced results (a top-k report): the rows are
     gathered into one task to produce one file.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.mode("overwrite").options(header=True, **CSV_AS_WRITTEN).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.csv(path, schema=schema, header=True, mode="PERMISSIVE")
+    return spark.read.options(multiLine=True, **CSV_AS_WRITTEN).csv(path, schema=schema, header=True, mode="PERMISSIVE")
 
 
 def write_table(df: DataFrame, path: str) -> None:

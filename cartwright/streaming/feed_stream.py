@@ -138,8 +138,12 @@ def start_upsert(
     bk.pin_bucket_count(spark, target_path, buckets)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = bk.with_bucket(batch.select(*VERSIONED_ORDER_SCHEMA.fieldNames()), "order_id", buckets)
-        bk.upsert_latest(spark, target_path, VERSIONED_ORDER_SCHEMA, "order_id", VERSION_COLUMNS, changed)
+        batch = batch.select(*VERSIONED_ORDER_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            changed = bk.with_bucket(batch, "order_id", buckets)
+            bk.upsert_latest(spark, target_path, VERSIONED_ORDER_SCHEMA, "order_id", VERSION_COLUMNS, changed)
+        finally:
+            batch.unpersist()
 
     writer = (
         _latest_stream(lines)
@@ -234,8 +238,13 @@ def start_order_state(
 
     Steps 1 and 2 read ``latest/`` before step 3 changes it, so a batch
     replayed after a stop at any point gives the same tables.
+
+    The state belongs to its checkpoint, whose batch numbers it records: a new
+    checkpoint over kept state is refused, since its batches would be skipped.
     """
     spark = lines.sparkSession
+    if not path_exists(spark, f"{checkpoint_path}/metadata") and bk.bucket_versions(spark, f"{state_path}/latest"):
+        raise ValueError(f"{state_path} holds the state of another checkpoint than {checkpoint_path}")
     buckets = buckets or default_buckets(spark)
     latest_path, monthly_path = f"{state_path}/latest", f"{state_path}/monthly"
     by_customer_path, rolling_path = f"{state_path}/by_customer", f"{state_path}/rolling"

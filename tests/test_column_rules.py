@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from cartwright.functions import csv_fields, money
 from cartwright.functions.dates import normalize_date
 from cartwright.operators import analytics, cleaning, feed
 from cartwright.tables import ORDER_FEED, ORDERS
@@ -164,3 +166,24 @@ def test_split_dense_rank_equals_plain_window(spark):
     assert sorted(map(tuple, split.select("g", "k", "r").collect()), key=str) == sorted(
         map(tuple, plain.select("g", "k", "r").collect()), key=str
     )
+
+
+def test_csv_quotes_and_numbers_as_written(spark):
+    # Made-up lines: doubled quotes, a quote inside a field, an open quote.
+    lines = ['1,"shipped ""x"", partial",3', 'ab"c,d"e,2,3', '"a"b,2', '"open,2']
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    fields = csv_fields.split_fields("line")
+    got = df.select(F.array(*[csv_fields.field(fields, k) for k in (1, 2, 3)]), F.size(fields)).orderBy("i").collect()
+    assert [tuple(r) for r in got] == [
+        (["1", 'shipped ""x"", partial', "3"], 3), (['ab"c,d"e', "2", "3"], 3), (['"a"b', "2", None], 2), (['"open,2', None, None], 1)
+    ]
+    texts = spark.createDataFrame([("10",), ("10\r",), ("10\u2028",), ("10\n",), ("-1.5",)], "t string")
+    assert [r[0] for r in texts.select(csv_fields.to_number("t")).collect()] == [10.0, None, None, None, -1.5]
+
+
+def test_amounts_beyond_exact_sums_are_never_skipped(spark):
+    df = spark.createDataFrame([(1e29,), (1.0,)], "v double")
+    with pytest.raises(Exception, match="too large for an exact sum"):
+        df.select(money.exact_sum("v")).collect()
+    odd = spark.createDataFrame([(float("inf"),), (float("nan"),), (None,), (2.5,)], "v double")
+    assert float(odd.select(money.exact_sum("v")).first()[0]) == 2.5

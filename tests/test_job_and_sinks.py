@@ -92,7 +92,7 @@ def test_refresh_rewrites_only_touched_months(spark, tiny):
     moved = got.where(F.col("order_id") == "O2").select("month").distinct().collect()
     assert [r["month"] for r in moved] == [2]
     again = feed_jobs.refresh_enriched(spark, path, new_enriched, layer.feed_latest)
-    assert again == [(2023, 2)]
+    assert again == []
     assert sorted(map(tuple, sinks.read_partitioned(spark, path, schema).collect()), key=str) == sorted(
         map(tuple, expected.collect()), key=str
     )
@@ -152,8 +152,9 @@ def test_batch_upsert_in_place_and_rerun(spark, tiny):
     assert got == expected
     after = _files(path)
     for name, mtime in untouched_before.items():
-        if not any(name.startswith(f"bucket={b}/") for b in touched):
-            assert after.get(name) == mtime
+        assert after.get(name) == mtime
+    written = {int(name.split("bucket=")[1].split("/")[0]) for name in after if name not in untouched_before}
+    assert written == set(touched)
     feed_jobs.upsert_orders_into(spark, path, layer.raw_feed)
     assert sorted(map(tuple, feed_stream.read_orders_table(spark, path).collect()), key=str) == expected
 
@@ -196,3 +197,54 @@ def test_batch_upsert_never_applies_an_older_version(spark, tiny):
 def test_arrival_lag_buckets(spark, tiny):
     rows = reports.feed_arrival_lag(spark, tiny).collect()
     assert [tuple(r) for r in rows] == [("2023-02", 3, 0, 2, 1, 0, 29)]
+
+
+def test_interrupted_merge_loses_nothing(spark, tiny, monkeypatch):
+    from cartwright.sources import buckets
+    from cartwright.streaming import feed_stream
+
+    layer = CommerceLayer(spark, tiny)
+    path = f"{tempfile.mkdtemp(prefix='cartwright-stop-')}/orders"
+    feed_stream.init_target(layer.clean_orders, path, buckets=4)
+    before = sorted(map(str, feed_stream.read_orders_table(spark, path).collect()))
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(buckets, "_publish", stop)
+        feed_jobs.upsert_orders_into(spark, path, layer.raw_feed)
+    assert sorted(map(str, feed_stream.read_orders_table(spark, path).collect())) == before
+    feed_jobs.upsert_orders_into(spark, path, layer.raw_feed)
+    assert sorted(map(str, feed_stream.read_orders_table(spark, path).collect())) == sorted(
+        map(str, layer.upserted_orders.select(*feed_stream.CLEAN_ORDER_COLUMNS).collect())
+    )
+
+
+def test_job_from_csv_files_stores_rejects_and_orphans(spark, tiny):
+    from cartwright.sources.sinks import CSV_AS_WRITTEN
+    from cartwright.tables import SOURCE_TABLES
+
+    folder, out = (tempfile.mkdtemp(prefix=f"cartwright-{x}-") for x in ("csv-in", "csv-out"))
+    for spec in SOURCE_TABLES:
+        rows = spark.read.parquet(f"{tiny}/{spec.name}.parquet")
+        rows.write.options(header=True, emptyValue="", **CSV_AS_WRITTEN).csv(f"{folder}/{spec.name}.csv")
+    metrics = batch_job.run_batch_job(spark, folder, out, source_format="csv")
+    assert metrics == batch_job.run_batch_job(spark, tiny, tempfile.mkdtemp(prefix="cartwright-out-"))
+    assert spark.read.parquet(f"{out}/rejected/shop_orders").count() == metrics["rejected_shop_orders"] == 1
+    assert spark.read.parquet(f"{out}/orphaned_items").count() == metrics["orphaned_items"]
+    assert spark.read.parquet(f"{out}/enriched_orders").count() == metrics["enriched_rows"]
+
+
+def test_csv_file_keeps_spaces_and_quotes(spark):
+    path = f"{tempfile.mkdtemp(prefix='cartwright-spaces-')}/t"
+    rows = [(" C1 ", 1.5), ('a "b", \\c', 2.0), ("two\nlines", None)]
+    df = spark.createDataFrame(rows, "customer_id string, total double")
+    sinks.write_single_csv(df, path)
+    assert sorted(map(tuple, sinks.read_csv(spark, path, df.schema).collect())) == sorted(rows)
+
+
+def test_loading_logs_rejects(spark, tiny, caplog):
+    with caplog.at_level("INFO", logger="cartwright.sources.loading"):
+        reports.reject_report(spark, tiny).collect()
+    assert any("shop_orders: 1 of" in m for m in caplog.messages) and len(caplog.messages) == 4

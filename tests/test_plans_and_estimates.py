@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from cartwright.sources import loading
 from cartwright.plans import reports
 from cartwright.plans.layer import CommerceLayer
 
@@ -37,7 +38,7 @@ def test_rank_filter_limits_each_country_early(spark, small_dir):
 
 def test_scans_read_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<customer_tier:string>" in _plan(reports.normalize_tier(spark, small_dir))
-    assert "ReadSchema: struct<order_id:string>" in _plan(reports.reject_report(spark, small_dir))
+    assert "ReadSchema: struct<order_id:string>" in _plan(loading.count_rejects(spark, small_dir))
     assert "PushedFilters: [IsNull(order_id)]" in _plan(reports.rejected_rows(spark, small_dir))
 
 

@@ -23,6 +23,7 @@ CHECKED = [
     "order_feed_batch_ingest", "order_feed_upsert", "parquet_partitioned_sink",
     "enriched_partition_read", "partition_row_counts", "csv_summary_sink", "orphan_sink",
     "commerce_batch_job", "enriched_partition_refresh", "enrich_tables", "feed_arrival_lag",
+    "customer_tier_conflicts", "returns_after_window",
 ]
 
 # Reports whose expected statement has another name.
