@@ -229,3 +229,28 @@ def approx_net_amount_percentiles(rows: DataFrame, accuracy: int = 10_000) -> Da
             F.col("_q")[2].alias("p99"),
         )
     )
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Per first-order month, how many of its customers ordered again each number of months later.
+
+    ``orders`` are the clean orders; undated ones are left out.  Orders shrink to
+    one row per customer and month before the window looks for a customer's
+    first month, so its partitions hold at most one row per calendar month.
+    """
+    day = F.col("order_date")
+    month_number = F.substring(day, 1, 4).cast("int") * F.lit(12) + F.substring(day, 6, 2).cast("int")
+    active = (
+        orders.where(day.isNotNull())
+        .select("customer_id", year_month("order_date").alias("_month"), month_number.alias("_number"))
+        .dropDuplicates()
+    )
+    own, cohort = Window.partitionBy("customer_id"), Window.partitionBy("cohort_month")
+    since = (F.col("_number") - F.min("_number").over(own)).alias("months_since")
+    return (
+        active.select(F.min("_month").over(own).alias("cohort_month"), since)
+        .groupBy("cohort_month", "months_since")
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .withColumn("cohort_size", F.max("customers").over(cohort))
+        .withColumn("retention", F.col("customers") / F.col("cohort_size"))
+    )

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.functions.money import net_amount
+from cartwright.functions.money import exact_sum, net_amount, to_double
 
 CUSTOMER_ATTRIBUTES = ["signup_date", "country", "customer_tier", "email"]
 ITEM_ATTRIBUTES = ["item_id", "product_id", "quantity", "unit_price", "category"]
@@ -140,3 +140,36 @@ def enrich(
         cleaned["shop_orders"], cleaned["customers"], cleaned["order_items"], broadcast_rows, customer_row_bound
     )
     return split_lines(lines)
+
+
+def order_line_balance(items: DataFrame, order_keys: DataFrame, customer_ids: DataFrame) -> DataFrame:
+    """Number and merchandise value of raw order lines by what becomes of them.
+
+    ``items`` are the raw lines, ``order_keys`` the order and customer ids of
+    clean orders.  A line without an item id is ``rejected``, a further copy of
+    a line is a ``duplicate``, one without a clean order is ``orphaned``, one
+    whose order has no known customer is of an ``unknown_customer``, and the
+    rest is ``enriched``.  All five rows are returned, also for an empty table.
+    """
+    known = customer_ids.select("customer_id").dropDuplicates().withColumn("_known", F.lit(True))
+    orders = order_keys.dropDuplicates().join(known, "customer_id", "left")
+    orders = orders.groupBy("order_id").agg(F.coalesce(F.max("_known"), F.lit(False)).alias("_known"))
+    lines = items.groupBy(*items.columns).agg(F.count(F.lit(1)).alias("_copies")).join(orders, "order_id", "left")
+    fate = (
+        F.when(F.col("item_id").isNull(), F.lit("rejected"))
+        .when(F.col("_known").isNull(), F.lit("orphaned"))
+        .when(F.col("_known"), F.lit("enriched"))
+        .otherwise(F.lit("unknown_customer"))
+    )
+    value = F.col("quantity") * F.col("unit_price")
+    first = F.when(F.col("item_id").isNull(), F.col("_copies")).otherwise(F.lit(1))
+    lines = lines.select(fate.alias("_fate"), value.alias("_value"), first.alias("_first"), (F.col("_copies") - first).alias("_more"))
+
+    def balance(name: str, rows: F.Column, count: str) -> F.Column:
+        counted = F.when(rows & (F.col(count) > 0), F.col(count))
+        total = F.coalesce(F.sum(counted), F.lit(0)).alias("lines")
+        return F.struct(F.lit(name).alias("fate"), total, to_double(exact_sum(F.col("_value") * counted)).alias("line_value"))
+
+    fates = ["rejected", "orphaned", "unknown_customer", "enriched"]
+    balances = [balance(name, F.col("_fate") == name, "_first") for name in fates]
+    return lines.agg(F.array(balance("duplicate", F.lit(True), "_more"), *balances).alias("_rows")).select(F.inline("_rows"))

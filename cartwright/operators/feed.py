@@ -14,7 +14,7 @@ which combines map-side, so a hot order id never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.csv_fields import field, is_bad_number, split_fields, to_number
@@ -155,3 +155,25 @@ def arrival_lag(version_rows: DataFrame) -> DataFrame:
         F.count_if(F.col("_lag") < 0).alias("before_order"),
         F.max("_lag").alias("max_lag_days"),
     )
+
+
+def version_history(version_rows: DataFrame) -> DataFrame:
+    """Every state an order was in, with the time span in which it held.
+
+    Of versions that arrived together the last line counts, and a version that
+    changes nothing adds no row.  The window sees one row per order and arrival
+    time, so its partitions grow with landings, not with lines.
+    """
+    state = ORDER_FIELDS[1:]
+    packed = F.struct("line_number", "file_name", *state)
+    landed = version_rows.groupBy("order_id", "arrived_at").agg(F.max(packed).alias("_v")).select("order_id", "arrived_at", "_v.*")
+    in_time = Window.partitionBy("order_id").orderBy("arrived_at")
+    next_start = F.lead("arrived_at").over(in_time)
+    return (
+        landed.withColumn("order_date", normalize_date("order_date"))
+        .withColumn("_state", F.struct(*state))
+        .withColumn("_before", F.lag("_state").over(in_time))
+        .where(~F.col("_state").eqNullSafe(F.col("_before")))
+        .select("order_id", *state, F.col("arrived_at").alias("valid_from"), next_start.alias("valid_to"))
+        .withColumn("is_current", F.col("valid_to").isNull())
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.functions.money import exact_sum, to_double
+from cartwright.functions.money import EXACT, exact, exact_sum, net_amount, to_double
 
 RETURN_COLUMNS = ["return_id", "order_id", "return_date", "reason", "refund_amount"]
 JOINED_COLUMNS = [
@@ -120,3 +120,33 @@ def returns_after_window(returns: DataFrame, orders: DataFrame, window_days: int
 def unmatched_returns(returns: DataFrame, enriched: DataFrame) -> DataFrame:
     """Clean returns whose ``order_id`` is NULL or has no enriched row."""
     return returns.join(enriched.select("order_id"), "order_id", "left_anti").select(*RETURN_COLUMNS)
+
+
+def over_refunded_orders(clean_returns: DataFrame, clean_orders: DataFrame) -> DataFrame:
+    """Orders whose returns together refund more than the order's net amount.
+
+    A return listed again with the same refund counts once.  Net amounts are
+    rounded half away from zero to cents; of an order's differing rows the
+    largest counts.  The arithmetic is in decimals, so equal amounts are never
+    an excess.  Totals of 1e12 or more have no room for that and take the
+    rounded double.
+    """
+    total, discount = F.col("total_amount"), F.col("discount_pct")
+    kept = F.lit(100).cast("decimal(16,8)") - discount.try_cast("decimal(16,8)")
+    in_decimals = F.round(total.try_cast("decimal(20,8)") * kept / F.lit(100), 2)
+    net = F.coalesce(in_decimals.cast(EXACT), exact(F.round(net_amount(), 2)))
+    nets = clean_orders.groupBy("order_id").agg(F.max(net).alias("_net"))
+    refunds = (
+        clean_returns.where(F.col("refund_amount").isNotNull() & F.col("order_id").isNotNull())
+        .select("order_id", "return_id", "refund_amount")
+        .dropDuplicates()
+        .groupBy("order_id", "return_id")
+        .agg(exact_sum("refund_amount").alias("_refund"))
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("returns"), F.sum("_refund").alias("_refund"))
+    )
+    return (
+        refunds.join(nets, "order_id")
+        .where(F.col("_refund") > F.col("_net"))
+        .select("order_id", "returns", to_double("_refund").alias("refund_total"), to_double("_net").alias("net_amount"))
+    )

@@ -414,3 +414,90 @@ FROM (SELECT reason, CAST(return_date AS DATE) - CAST(
       FROM clean_returns r)
 GROUP BY reason""",
 )
+
+CUSTOMER_RETENTION_SQL = _with(
+    """, active AS (
+    SELECT DISTINCT customer_id, date_trunc('month', CAST(order_date AS DATE)) AS m FROM clean_orders WHERE order_date IS NOT NULL
+),
+cohorts AS (SELECT customer_id, min(m) AS first_month FROM active GROUP BY customer_id),
+sizes AS (SELECT first_month, count(*) AS cohort_size FROM cohorts GROUP BY first_month)
+SELECT strftime(first_month, '%Y-%m') AS cohort_month, datediff('month', first_month, m) AS months_since,
+       count(*) AS customers, cohort_size, count(*) / cohort_size AS retention
+FROM active JOIN cohorts USING (customer_id) JOIN sizes USING (first_month)
+GROUP BY first_month, m, cohort_size""",
+)
+
+PRODUCT_NET_REVENUE_SQL = _with(
+    """, lines AS (
+    SELECT order_id, product_id, CASE WHEN quantity * unit_price > 0 THEN quantity * unit_price ELSE 0 END AS v FROM clean_items
+),
+parts AS (
+    SELECT order_id, product_id, CASE WHEN sum(v) OVER o > 0 THEN v / sum(v) OVER o ELSE 1 / count(*) OVER o END AS part
+    FROM lines WINDOW o AS (PARTITION BY order_id)
+)
+SELECT product_id, count(DISTINCT order_id) AS orders, sum(net_amount * part) AS net_revenue
+FROM parts JOIN (SELECT order_id, net_amount FROM order_grain) USING (order_id) GROUP BY product_id""",
+)
+
+FREQUENT_PRODUCT_PAIRS_SQL = _with(
+    """, baskets AS (
+    SELECT DISTINCT order_id, product_id FROM clean_items
+    WHERE product_id IS NOT NULL AND order_id IN (SELECT order_id FROM clean_orders)
+),
+sold AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together, x.n AS orders_a, y.n AS orders_b,
+       count(*) * (SELECT count(DISTINCT order_id) FROM baskets) / (x.n * y.n) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN sold x ON x.product_id = a.product_id JOIN sold y ON y.product_id = b.product_id
+GROUP BY a.product_id, b.product_id, x.n, y.n HAVING count(*) >= 5""",
+)
+
+ORDER_LINE_BALANCE_SQL = _with(
+    """, fates AS (
+    SELECT quantity * unit_price AS v,
+           CASE WHEN item_id IS NULL THEN 'rejected'
+                WHEN row_number() OVER (PARTITION BY order_id, item_id, product_id, quantity, unit_price, category) > 1
+                    THEN 'duplicate'
+                WHEN order_id IS NULL OR order_id NOT IN (SELECT order_id FROM clean_orders) THEN 'orphaned'
+                WHEN order_id NOT IN (SELECT order_id FROM owc) THEN 'unknown_customer'
+                ELSE 'enriched' END AS fate
+    FROM order_items
+)
+SELECT fate, count(f.fate) AS lines, CAST(sum(CAST(v AS DECIMAL(38, 10))) AS DOUBLE) AS line_value
+FROM (VALUES ('rejected'), ('duplicate'), ('orphaned'), ('unknown_customer'), ('enriched')) n(fate)
+LEFT JOIN fates f USING (fate) GROUP BY fate""",
+)
+
+OVER_REFUNDED_ORDERS_SQL = _with(
+    """, nets AS (
+    SELECT order_id, max(round(CAST(total_amount AS DECIMAL(20, 6)) * (100 - CAST(discount_pct AS DECIMAL(12, 6)))
+                               * CAST(0.01 AS DECIMAL(2, 2)), 2)) AS net
+    FROM clean_orders GROUP BY order_id
+),
+refunds AS (
+    SELECT order_id, count(DISTINCT return_id) AS returns, sum(CAST(refund_amount AS DECIMAL(18, 6))) AS refund
+    FROM (SELECT DISTINCT order_id, return_id, refund_amount FROM clean_returns WHERE refund_amount IS NOT NULL)
+    GROUP BY order_id
+)
+SELECT order_id, returns, CAST(refund AS DOUBLE) AS refund_total, CAST(net AS DOUBLE) AS net_amount
+FROM refunds JOIN nets USING (order_id) WHERE refund > net""",
+)
+
+ORDER_VERSION_HISTORY_SQL = _with_feed(
+    f""", landed AS (
+    SELECT order_id, customer_id, {_iso('order_date')} AS order_date, status, total_amount, discount_pct, arrived_at
+    FROM feed_versions
+    QUALIFY row_number() OVER (PARTITION BY order_id, arrived_at ORDER BY line_number DESC, file_name DESC) = 1
+),
+states AS (
+    SELECT * FROM landed
+    WINDOW o AS (PARTITION BY order_id ORDER BY arrived_at)
+    QUALIFY row_number() OVER o = 1
+         OR customer_id IS DISTINCT FROM lag(customer_id) OVER o OR order_date IS DISTINCT FROM lag(order_date) OVER o
+         OR status IS DISTINCT FROM lag(status) OVER o OR total_amount IS DISTINCT FROM lag(total_amount) OVER o
+         OR discount_pct IS DISTINCT FROM lag(discount_pct) OVER o
+)
+SELECT order_id, customer_id, order_date, status, total_amount, discount_pct, arrived_at AS valid_from,
+       lead(arrived_at) OVER o AS valid_to, lead(arrived_at) OVER o IS NULL AS is_current
+FROM states WINDOW o AS (PARTITION BY order_id ORDER BY arrived_at)""",
+)

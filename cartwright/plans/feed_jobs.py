@@ -2,6 +2,8 @@
 
 * :func:`ingest_feed` — parse landed lines, write quarantined lines to their
   own table and the cleaned accepted orders to an orders table.
+* :func:`write_order_history` — write every state of the landed orders with its
+  time span to a history table.
 * :func:`upsert_orders_into` — merge the latest landed version of each order
   into a bucketed orders table in place, rewriting only touched buckets
   (:func:`upsert_orders` writes the merged table to a new location instead).
@@ -28,6 +30,11 @@ def ingest_feed(feed_lines: DataFrame, orders_path: str, quarantine_path: str) -
     sinks.write_table(feed.ingest_clean(feed.accepted(feed_lines)), orders_path)
 
 
+def write_order_history(feed_lines: DataFrame, path: str) -> None:
+    """Replace the history table at ``path`` by every state that the landed orders went through."""
+    sinks.write_table(feed.version_history(feed.versions(feed_lines)), path)
+
+
 def upsert_orders(target: DataFrame, feed_lines: DataFrame, path: str) -> None:
     """Write ``target`` with every order that has a landed version replaced by its latest."""
     latest = feed.latest_versions(feed.versions(feed_lines))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.dates import normalize_date, year_month
 from cartwright.functions.money import net_amount as net_amount_of
-from cartwright.operators import analytics, cleaning, enrichment, feed, quality, returns
+from cartwright.operators import analytics, cleaning, enrichment, feed, products, quality, returns
 from cartwright.plans import batch_job, feed_jobs
 from cartwright.plans.layer import CommerceLayer
 from cartwright.sources import sinks
@@ -179,6 +179,11 @@ def order_grain_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return CommerceLayer(spark, data_dir).order_grain
 
 
+def order_line_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    layer = CommerceLayer(spark, data_dir)
+    return enrichment.order_line_balance(layer.raw_items, layer.order_keys, layer.raw_customers)
+
+
 # analytics ------------------------------------------------------------------
 
 def customer_lifetime_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,6 +230,20 @@ def approx_net_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFra
     return analytics.approx_net_amount_percentiles(CommerceLayer(spark, data_dir).enriched)
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_retention(CommerceLayer(spark, data_dir).clean_orders)
+
+
+def product_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    layer = CommerceLayer(spark, data_dir)
+    return products.product_net_revenue(layer.order_grain, layer.clean_items)
+
+
+def frequent_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    layer = CommerceLayer(spark, data_dir)
+    return products.frequent_product_pairs(layer.clean_items, layer.order_keys)
+
+
 # returns --------------------------------------------------------------------
 
 def returns_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,6 +294,11 @@ def returns_after_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.returns_after_window(layer.clean_returns, layer.clean_orders)
 
 
+def over_refunded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    layer = CommerceLayer(spark, data_dir)
+    return returns.over_refunded_orders(layer.clean_returns, layer.clean_orders)
+
+
 def customer_tier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.customer_conflicts(CommerceLayer(spark, data_dir).clean_customers)
 
@@ -383,6 +407,13 @@ def order_feed_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/orders").select(*CLEAN_ORDER_COLUMNS)
 
 
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history of all landed orders as a table of its own; return it read back."""
+    path = f"{new_folder(spark, 'order-history')}/order_history"
+    feed_jobs.write_order_history(CommerceLayer(spark, data_dir).raw_feed, path)
+    return spark.read.parquet(path)
+
+
 def order_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean orders as a bucketed table, merge the feed into it in place, read it back."""
     layer = CommerceLayer(spark, data_dir)

@@ -6,8 +6,11 @@ import tempfile
 
 import pytest
 
+from cartwright.operators import enrichment, feed, products, returns
 from cartwright.plans import reports
-from tests.fixtures import write_tables
+from cartwright.plans.layer import CommerceLayer
+from cartwright.tables import ORDER_FEED, ORDER_ITEMS, RETURNS
+from tests.fixtures import feed_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +112,63 @@ def test_split_ranking_path_gives_the_same_ranks(spark, tiny):
     plain = analytics.customer_lifetime_rank(layer.enriched, group_row_bound=3)
     split = analytics.customer_lifetime_rank(layer.enriched, group_row_bound=None)
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
+
+
+def test_line_balance_names_every_fate(spark, tiny):
+    got = by(reports.order_line_balance(spark, tiny), "fate", "lines", "line_value")
+    assert got == {
+        "rejected": (0, None), "duplicate": (0, None), "orphaned": (2, 70.0), "unknown_customer": (1, 40.0), "enriched": (6, 700.0),
+    }
+
+
+def test_line_balance_counts_copies_and_missing_ids(spark):
+    # Made-up lines: two copies of one line, and two equal ones without an item id.
+    line, nameless = ("I1", "O1", "P1", 2, 0.1, "toys"), (None, "O1", "P1", 1, 5.0, "toys")
+    items = spark.createDataFrame([line, line, line, nameless, nameless], ORDER_ITEMS.schema)
+    orders = spark.createDataFrame([("O1", "C1")], "order_id string, customer_id string")
+    got = by(enrichment.order_line_balance(items, orders, orders.select("customer_id")), "fate", "lines", "line_value")
+    assert (got["enriched"], got["duplicate"], got["rejected"]) == ((1, 0.2), (2, 0.4), (2, 10.0))
+    none = enrichment.order_line_balance(items.limit(0), orders, orders.select("customer_id"))
+    assert sorted(r["lines"] for r in none.collect()) == [0] * 5
+
+
+def test_retention_counts_customers_of_each_first_month(spark, tiny):
+    got = by(reports.customer_retention(spark, tiny), "cohort_month", "months_since", "customers", "cohort_size", "retention")
+    assert got == {"2023-01": (0, 2, 2, 1.0), "2023-02": (0, 1, 1, 1.0)}
+
+
+def test_net_amounts_are_shared_out_over_products(spark, tiny):
+    got = by(reports.product_net_revenue(spark, tiny), "product_id", "orders", "net_revenue")
+    assert got == {"P1": (3, pytest.approx(236.0)), "P2": (3, pytest.approx(334.0))}
+
+
+def test_refunds_of_an_order_add_up(spark, tiny):
+    assert [tuple(r) for r in reports.over_refunded_orders(spark, tiny).collect()] == [("O1", 1, 95.0, 90.0)]
+    layer = CommerceLayer(spark, tiny)
+    # Made-up returns: O7 (330.00) in three parts, one listed again; O2 (200.00) refunded exactly.
+    rows = [
+        ("R1", "O7", None, "a", 110.1), ("R1", "O7", "2023-02-09", "b", 110.1), ("R2", "O7", None, None, 110.0),
+        ("R3", "O7", None, None, 110.0), ("R4", "O2", None, None, 199.9), ("R5", "O2", None, None, 0.1), ("R6", "O2", None, None, None),
+    ]
+    got = returns.over_refunded_orders(spark.createDataFrame(rows, RETURNS.schema), layer.clean_orders)
+    assert [tuple(r) for r in got.collect()] == [("O7", 3, 330.1, 330.0)]
+
+
+def test_pairs_need_enough_common_orders(spark):
+    # Made-up baskets: A and B five times together, A with C four times.
+    lines = [(f"O{i}", p) for i in range(5) for p in "AB"] + [(f"O{i}", "C") for i in range(4)] + [("O9", "A"), ("O9", None)]
+    items = spark.createDataFrame(lines * 2, "order_id string, product_id string")
+    got = products.frequent_product_pairs(items, items.select("order_id"))
+    assert [tuple(r) for r in got.collect()] == [("A", "B", 5, 6, 5, 1.0)]
+
+
+def test_history_keeps_changes_and_returning_states(spark):
+    days = {f"{d}.csv": f"2023-03-0{d}T08:00:00" for d in range(1, 6)}
+    states = ["new", "new", "sent", "new"]
+    files = {f"{d}.csv": [f"O1,C1,2023-03-01,{state},10,0"] for d, state in enumerate(states, start=1)}
+    files["3.csv"].insert(0, "O1,C1,2023-03-01,lost,10,0")  # made-up state that the same file overrides
+    feed_lines = spark.createDataFrame(feed_rows(days, files), ORDER_FEED.schema)
+    rows = sorted(feed.version_history(feed.versions(feed_lines)).collect(), key=lambda r: r["valid_from"])
+    assert [(r["status"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day, r["is_current"]) for r in rows] == [
+        ("new", 1, 3, False), ("sent", 3, 4, False), ("new", 4, None, True),
+    ]

@@ -23,7 +23,8 @@ CHECKED = [
     "order_feed_batch_ingest", "order_feed_upsert", "parquet_partitioned_sink",
     "enriched_partition_read", "partition_row_counts", "csv_summary_sink", "orphan_sink",
     "commerce_batch_job", "enriched_partition_refresh", "enrich_tables", "feed_arrival_lag",
-    "customer_tier_conflicts", "returns_after_window",
+    "customer_tier_conflicts", "returns_after_window", "customer_retention", "product_net_revenue",
+    "frequent_product_pairs", "order_line_balance", "over_refunded_orders", "order_version_history",
 ]
 
 # Reports whose expected statement has another name.
