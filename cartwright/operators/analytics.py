@@ -135,7 +135,21 @@ def top_spenders_by_country(rows: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def rolling_order_counts(rows: DataFrame, lookback_days: int = 7, keep: list[str] | None = None) -> DataFrame:
+def enriched_rows_per_day(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """Number of enriched rows per ``customer_id`` and ``order_date``, without building them.
+
+    Lines are counted per order and customer rows per customer before they meet
+    the orders, so only keys and counts are joined.
+    """
+    lines = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"))
+    copies = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_copies"))
+    counted = orders.select("order_id", "customer_id", "order_date").join(lines, "order_id").join(copies, "customer_id")
+    return counted.groupBy("customer_id", "order_date").agg(F.sum(F.col("_lines") * F.col("_copies")).alias("rows"))
+
+
+def rolling_order_counts(
+    rows: DataFrame, lookback_days: int = 7, keep: list[str] | None = None, per_day: DataFrame | None = None
+) -> DataFrame:
     """Add ``rolling_7d_order_count``: the customer's rows dated within the lookback.
 
     The frame runs from ``lookback_days`` before the row's date through the
@@ -145,13 +159,16 @@ def rolling_order_counts(rows: DataFrame, lookback_days: int = 7, keep: list[str
 
     Rows are first counted per (customer, day); the range window runs over
     those daily counts, and the result joins back on (customer, day), with
-    NULL days matched null-safely.  ``keep`` selects output columns (default:
-    all input columns).
+    NULL days matched null-safely.  ``per_day`` gives those counts (``rows`` per
+    ``customer_id`` and ``order_date``) where they are cheaper to get than from
+    ``rows`` itself.  ``keep`` selects output columns (default: all input columns).
     """
     keep = keep or rows.columns
     day = iso_to_date(F.col("order_date"))
     with_day = rows.withColumn("_day", F.unix_date(day))
-    daily = with_day.groupBy("customer_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    if per_day is None:
+        per_day = rows.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("rows"))
+    daily = per_day.groupBy("customer_id", F.unix_date(day).alias("_day")).agg(F.sum("rows").alias("_n"))
     w = Window.partitionBy("customer_id").orderBy("_day").rangeBetween(-lookback_days, 0)
     rolled = daily.select(
         F.col("customer_id").alias("_c"),

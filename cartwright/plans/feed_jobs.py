@@ -21,6 +21,7 @@ from cartwright.operators import enrichment, feed
 from cartwright.plans.batch_job import with_calendar_partitions
 from cartwright.sources import sinks
 from cartwright.sources import buckets as bk
+from cartwright.sources.scratch import Materialized
 from cartwright.tables import CLEAN_ORDER_COLUMNS, VERSION_COLUMNS, VERSIONED_ORDER_SCHEMA
 
 
@@ -77,43 +78,38 @@ def refresh_enriched(
 ) -> list[tuple]:
     """Rewrite the partitions of ``dataset_path`` in which a changed order's rows differ.
 
-    ``new_enriched`` is the enriched table recomputed from the upserted orders,
-    and ``changed_order_ids`` names the orders that may have changed.  Their rows
-    in the dataset are compared with their new rows by count and sum of hashes,
-    so a rerun finds no difference and writes nothing.  A partition with a
-    difference is replaced whole; one left with no rows is replaced by an empty
-    file; other partitions are not written.  Only partition keys, at most one per
+    ``changed_order_ids`` names the orders that may have changed, and
+    ``new_enriched`` holds their enriched rows after the change; rows of other
+    orders are not needed.  Both are compared by count and sum of hashes with
+    what the dataset holds, so a rerun finds no difference and writes nothing.
+    A partition with a difference gets the new rows and keeps those of all other
+    orders; one left with no rows holds an empty file.  A refresh that an earlier
+    run left half way is finished first.  Only partition keys, at most one per
     calendar month, are gathered on the driver.  Returns the touched keys.
     """
-    new_rows = with_calendar_partitions(new_enriched)
     data_schema = new_enriched.select(*enrichment.ENRICHED_COLUMNS).schema
-    ids = changed_order_ids.select("order_id").dropDuplicates()
     row_hash = F.xxhash64(*enrichment.ENRICHED_COLUMNS).cast("decimal(38,0)")
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        own = rows.join(ids, "order_id", "left_semi")
-        return own.select("order_id", "year", "month", F.lit(sign).alias("n"), (row_hash * F.lit(sign)).alias("h"))
+        return rows.select("order_id", "year", "month", F.lit(sign).alias("n"), (row_hash * F.lit(sign)).alias("h"))
 
+    sinks.finish_replacements(spark, dataset_path, data_schema)
     old_rows = sinks.read_partitioned(spark, dataset_path, data_schema)
-    differing = (
-        signed(old_rows, -1)
-        .unionByName(signed(new_rows, 1))
-        .groupBy("year", "month", "order_id")
-        .agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
-        .where((F.col("n") != 0) | (F.col("h") != 0))
-    )
-    touched = [(r["year"], r["month"]) for r in differing.select("year", "month").distinct().collect()]
-    touched.sort(key=lambda k: (k[0] is None, k))
-    if not touched:
-        return []
-    in_touched = _partition_key(F.col("year"), F.col("month")).isin([_key_of(y, m) for y, m in touched])
-    present = {(r["year"], r["month"]) for r in new_rows.where(in_touched).select("year", "month").distinct().collect()}
-    rewrite = [k for k in touched if k in present]
-    if rewrite:
-        wanted = [_key_of(y, m) for y, m in rewrite]
-        picked = new_rows.where(_partition_key(F.col("year"), F.col("month")).isin(wanted))
-        sinks.overwrite_partitions(picked.select(*enrichment.ENRICHED_COLUMNS, "year", "month"), dataset_path)
-    for y, m in touched:
-        if (y, m) not in present:
-            sinks.empty_partition(spark, dataset_path, data_schema, {"year": y, "month": m})
+    with Materialized(changed_order_ids.select("order_id").dropDuplicates(), "changed-orders") as ids:
+        own = new_enriched.join(ids, "order_id", "left_semi").select(*enrichment.ENRICHED_COLUMNS)
+        with Materialized(with_calendar_partitions(own), "changed-rows") as new_rows:
+            differing = (
+                signed(old_rows.join(ids, "order_id", "left_semi"), -1)
+                .unionByName(signed(new_rows, 1))
+                .groupBy("year", "month", "order_id")
+                .agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
+                .where((F.col("n") != 0) | (F.col("h") != 0))
+            )
+            touched = [(r["year"], r["month"]) for r in differing.select("year", "month").distinct().collect()]
+            touched.sort(key=lambda k: (k[0] is None, k))
+            if touched:
+                in_touched = _partition_key(F.col("year"), F.col("month")).isin([_key_of(y, m) for y, m in touched])
+                others = old_rows.where(in_touched).join(ids, "order_id", "left_anti")
+                rows = others.unionByName(new_rows.where(in_touched))
+                sinks.replace_partitions(rows, dataset_path, data_schema, touched)
     return touched

@@ -119,6 +119,11 @@ class CommerceLayer:
     def enriched(self) -> DataFrame:
         return enrichment.enriched_orders(self.orders_with_customers, self.clean_items)
 
+    def enriched_for(self, orders: DataFrame) -> DataFrame:
+        """Enriched rows of the given clean orders alone; lines of other orders drop out before cleaning."""
+        lines = self.raw_items.join(orders.select("order_id"), "order_id", "left_semi")
+        return enrichment.enriched_orders(self.with_customers_for(orders), cleaning.clean_order_items(lines))
+
     @cached_property
     def order_grain(self) -> DataFrame:
         return enrichment.order_grain_enriched(self.orders_with_customers, self.item_order_ids)

@@ -205,7 +205,9 @@ def customer_rank_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rolling_order_counts(CommerceLayer(spark, data_dir).enriched)
+    layer = CommerceLayer(spark, data_dir)
+    per_day = analytics.enriched_rows_per_day(layer.clean_orders, layer.clean_customers, layer.clean_items)
+    return analytics.rolling_order_counts(layer.enriched, per_day=per_day)
 
 
 def rolling_counts_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,8 +429,6 @@ def enriched_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched dataset, upsert the feed, refresh touched months; read it back."""
     layer = CommerceLayer(spark, data_dir)
     path, enriched = _written_enriched(spark, data_dir)
-    upserted = layer.upserted_orders
-    new_enriched = enrichment.enriched_orders(layer.with_customers_for(upserted), layer.clean_items)
-    feed_jobs.refresh_enriched(spark, path, new_enriched, layer.feed_latest)
+    feed_jobs.refresh_enriched(spark, path, layer.enriched_for(layer.feed_latest), layer.feed_latest)
     return sinks.read_partitioned(spark, path, enriched.schema)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cartwright.sources import sinks
-from cartwright.sources.scratch import hadoop_fs, path_exists
+from cartwright.sources.scratch import hadoop_fs, path_exists, read_text, write_text
 
 BUCKET = "bucket"
 _COUNT_FILE = "_bucket_count"
@@ -30,16 +30,8 @@ _VERSION = "version"
 
 def recorded_bucket_count(spark: SparkSession, path: str) -> int | None:
     """The bucket count recorded for the table at ``path``, if any."""
-    fs, _ = hadoop_fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_COUNT_FILE}")
-    if not fs.exists(marker):
-        return None
-    stream = fs.open(marker)
-    try:
-        return int(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip())
-    finally:
-        stream.close()
+    text = read_text(spark, f"{path.rstrip('/')}/{_COUNT_FILE}")
+    return None if text is None else int(text)
 
 
 def pin_bucket_count(spark: SparkSession, path: str, buckets: int) -> None:
@@ -48,23 +40,11 @@ def pin_bucket_count(spark: SparkSession, path: str, buckets: int) -> None:
     Rows are placed by ``hash mod buckets``; merging with another count would
     put one key in two buckets, so a mismatch is refused.
     """
-    fs, _ = hadoop_fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_COUNT_FILE}")
-    if fs.exists(marker):
-        stream = fs.open(marker)
-        try:
-            recorded = int(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip())
-        finally:
-            stream.close()
-        if recorded != buckets:
-            raise ValueError(f"{path} is split into {recorded} buckets, not {buckets}")
-        return
-    out = fs.create(marker, True)
-    try:
-        out.write(str(buckets).encode("ascii"))
-    finally:
-        out.close()
+    recorded = recorded_bucket_count(spark, path)
+    if recorded is None:
+        write_text(spark, f"{path.rstrip('/')}/{_COUNT_FILE}", str(buckets))
+    elif recorded != buckets:
+        raise ValueError(f"{path} is split into {recorded} buckets, not {buckets}")
 
 
 def bucket_of(key: str, buckets: int) -> F.Column:
@@ -88,12 +68,7 @@ def bucket_versions(spark: SparkSession, path: str) -> dict[int, str]:
     numbers = _manifests(spark, path)
     if not numbers:
         return {}
-    fs, hpath = hadoop_fs(spark, f"{path.rstrip('/')}/{_MANIFESTS}/{numbers[-1]}")
-    stream = fs.open(hpath)
-    try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+    text = read_text(spark, f"{path.rstrip('/')}/{_MANIFESTS}/{numbers[-1]}")
     return {int(b): v for b, v in json.loads(text).items()}
 
 
@@ -101,12 +76,9 @@ def _publish(spark: SparkSession, path: str, versions: dict[int, str]) -> None:
     """Add the next manifest: written aside, then renamed, so readers see all of it or nothing."""
     number = (_manifests(spark, path) or [0])[-1] + 1
     folder = f"{path.rstrip('/')}/{_MANIFESTS}"
-    fs, draft = hadoop_fs(spark, f"{folder}/draft-{uuid.uuid4().hex}")
-    out = fs.create(draft, True)
-    try:
-        out.write(bytearray(json.dumps(versions).encode("ascii")))
-    finally:
-        out.close()
+    draft_path = f"{folder}/draft-{uuid.uuid4().hex}"
+    write_text(spark, draft_path, json.dumps(versions))
+    fs, draft = hadoop_fs(spark, draft_path)
     _, target = hadoop_fs(spark, f"{folder}/{number}")
     if fs.exists(target) or not fs.rename(draft, target):
         raise RuntimeError(f"{path} was changed by another writer")

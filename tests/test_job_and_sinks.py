@@ -248,3 +248,24 @@ def test_loading_logs_rejects(spark, tiny, caplog):
     with caplog.at_level("INFO", logger="cartwright.sources.loading"):
         reports.reject_report(spark, tiny).collect()
     assert any("shop_orders: 1 of" in m for m in caplog.messages) and len(caplog.messages) == 4
+
+
+def test_interrupted_refresh_is_finished_by_the_next(spark, tiny, monkeypatch):
+    layer = CommerceLayer(spark, tiny)
+    path = f"{tempfile.mkdtemp(prefix='cartwright-half-')}/enriched"
+    sinks.write_partitioned(batch_job.with_calendar_partitions(layer.enriched), path)
+    changed = layer.enriched_for(layer.feed_latest)
+
+    def lose_months(df, target, *args):
+        """Stop after the old files of the touched months are gone, as a crash inside a commit can."""
+        for r in df.select("year", "month").distinct().collect():
+            sinks.empty_partition(spark, target, layer.enriched.schema, r.asDict())
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(sinks, "overwrite_partitions", lose_months)
+        feed_jobs.refresh_enriched(spark, path, changed, layer.feed_latest)
+    assert feed_jobs.refresh_enriched(spark, path, changed, layer.feed_latest) == []
+    expected = reports.enriched_partition_refresh(spark, tiny)
+    got = sinks.read_partitioned(spark, path, layer.enriched.schema)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
