@@ -5,7 +5,7 @@
 * :func:`write_order_history` — write every state of the landed orders with its
   time span to a history table.
 * :func:`upsert_orders_into` — merge the latest landed version of each order
-  into a bucketed orders table in place, rewriting only touched buckets
+  into a bucketed orders table in place, writing only those versions
   (:func:`upsert_orders` writes the merged table to a new location instead).
 * :func:`refresh_enriched` — after an upsert, rewrite only the year/month
   partitions of the enriched dataset that hold a changed order, before or
@@ -48,7 +48,7 @@ def upsert_orders_into(spark: SparkSession, target_path: str, feed_lines: DataFr
     The table at ``target_path`` is an order-id-bucketed orders table (see
     :func:`cartwright.streaming.feed_stream.init_target`).  Every row of an
     order id with a landed version is replaced by that version, new order ids
-    are inserted, and only the buckets holding them are rewritten.  The table
+    are inserted, and only the landed versions are written.  The table
     keeps each row's landed version, so running it again with the same or an
     older feed changes nothing.  Returns the touched buckets.
     """

@@ -1,12 +1,15 @@
 """Key-bucketed Parquet tables that batch jobs and streaming micro-batches merge into.
 
-Rows are placed by ``bucket = pmod(xxhash64(key), n)``.  A merge reads the
-buckets that hold one of its keys and writes them whole as a new version
-folder.  Then it publishes a small manifest that names the version of every
-bucket.  Files are never overwritten or deleted, so a merge that stops half way
-leaves the table as it was, a reader always sees one consistent state, and
-merging the same batch twice gives the same table.  Version folders that no
-manifest in use names any more can be removed by the table's owner.
+Rows are placed by ``bucket = pmod(xxhash64(key), n)``.  Every change writes a
+new version folder and then publishes a small manifest that names the versions
+holding each bucket.  Files are never overwritten or deleted, so a change that
+stops half way leaves the table as it was, a reader always sees one consistent
+state, and merging the same batch twice gives the same table.  Version folders
+that no manifest in use names any more can be removed by the table's owner.
+
+Tables of versioned rows grow by appending: a merge writes only its own rows,
+and readers pick each key's latest.  A bucket in many parts is rewritten as one
+now and then.  Other tables replace the buckets that a merge touches.
 """
 
 from __future__ import annotations
@@ -27,6 +30,9 @@ _COUNT_FILE = "_bucket_count"
 _MANIFESTS = "_manifests"
 _VERSION = "version"
 
+#: A bucket in this many parts, or up to twice as many, is rewritten as one by the next merge into it.
+MOST_PARTS = 8
+
 
 def recorded_bucket_count(spark: SparkSession, path: str) -> int | None:
     """The bucket count recorded for the table at ``path``, if any."""
@@ -63,8 +69,8 @@ def _manifests(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(st.getPath().getName()) for st in fs.listStatus(hpath) if st.getPath().getName().isdigit())
 
 
-def bucket_versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """Which version folder holds each bucket that has rows, by the newest manifest."""
+def bucket_versions(spark: SparkSession, path: str) -> dict[int, list[str]]:
+    """Which version folders hold each bucket that has rows, oldest first, by the newest manifest."""
     numbers = _manifests(spark, path)
     if not numbers:
         return {}
@@ -72,7 +78,7 @@ def bucket_versions(spark: SparkSession, path: str) -> dict[int, str]:
     return {int(b): v for b, v in json.loads(text).items()}
 
 
-def _publish(spark: SparkSession, path: str, versions: dict[int, str]) -> None:
+def _publish(spark: SparkSession, path: str, versions: dict[int, list[str]]) -> None:
     """Add the next manifest: written aside, then renamed, so readers see all of it or nothing."""
     number = (_manifests(spark, path) or [0])[-1] + 1
     folder = f"{path.rstrip('/')}/{_MANIFESTS}"
@@ -85,7 +91,7 @@ def _publish(spark: SparkSession, path: str, versions: dict[int, str]) -> None:
 
 
 def _write_version(spark: SparkSession, path: str, rows: DataFrame, replaced: list[int] | None) -> None:
-    """Write ``rows`` as a new version and make it hold the ``replaced`` buckets (all of them when None).
+    """Write ``rows`` as a new version; the ``replaced`` buckets (None: all) hold nothing else from then on.
 
     Rows are rebalanced by bucket first, so files grow with buckets, not with
     tasks times buckets.
@@ -93,8 +99,9 @@ def _write_version(spark: SparkSession, path: str, rows: DataFrame, replaced: li
     version = uuid.uuid4().hex
     folder = f"{path.rstrip('/')}/{_VERSION}={version}"
     rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
-    kept = {} if replaced is None else {b: v for b, v in bucket_versions(spark, path).items() if b not in set(replaced)}
-    _publish(spark, path, kept | {b: version for b in _listed_buckets(spark, folder)})
+    gone = set(replaced or ())
+    kept = {} if replaced is None else {b: v for b, v in bucket_versions(spark, path).items() if b not in gone}
+    _publish(spark, path, kept | {b: [*kept.get(b, []), version] for b in _listed_buckets(spark, folder)})
 
 
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
@@ -105,14 +112,17 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: StructType, touched: list[int] | None = None) -> DataFrame:
-    """Rows of the table (only the ``touched`` buckets when given); empty if it does not exist yet."""
+    """Rows of the table (only the ``touched`` buckets when given); empty if it does not exist yet.
+
+    Tables merged by :func:`upsert_latest` are read with :func:`read_latest`.
+    """
     full = sinks.with_partition_schema(schema, (BUCKET,))
     wanted = None if touched is None else set(touched)
     held = {b: v for b, v in bucket_versions(spark, path).items() if wanted is None or b in wanted}
     if not held:
         return spark.createDataFrame([], full)
     root = path.rstrip("/")
-    folders = [f"{root}/{_VERSION}={v}/{BUCKET}={b}" for b, v in sorted(held.items())]
+    folders = [f"{root}/{_VERSION}={v}/{BUCKET}={b}" for b, parts in sorted(held.items()) for v in parts]
     typed = StructType([*full.fields, StructField(_VERSION, StringType())])
     return spark.read.schema(typed).option("basePath", root).parquet(*folders).select(*full.fieldNames())
 
@@ -171,51 +181,52 @@ def merge(
     return touched
 
 
-def upsert(spark: SparkSession, path: str, schema: StructType, key: str, rows: DataFrame) -> list[int]:
-    """Replace every row whose ``key`` is in ``rows`` by the rows of ``rows``.
-
-    ``rows`` carries the bucket column of ``key``.  Returns the touched buckets.
-    """
-    touched = touched_buckets(rows)
-    if not touched:
-        return []
-    current = read_bucketed(spark, path, schema, touched)
-    merged = current.join(rows.select(key).dropDuplicates(), key, "left_anti").unionByName(
-        rows.select(*schema.fieldNames(), BUCKET)
+def _latest_rows(rows: DataFrame, key: str, version: list[str]) -> DataFrame:
+    """Each key's highest version; keys with unversioned rows only keep them all."""
+    packed = F.when(F.col(version[0]).isNotNull(), F.struct(*[F.col(c) for c in version]))
+    by_key = Window.partitionBy(key)
+    return (
+        rows.withColumn("_v", packed)
+        .withColumn("_top", F.max("_v").over(by_key))
+        .withColumn("_n", F.row_number().over(by_key.orderBy(F.col("_v").desc_nulls_last())))
+        .where(F.col("_top").isNull() | (F.col("_n") == F.lit(1)))
+        .select(*rows.columns)
     )
-    _write_version(spark, path, merged, touched)
-    return touched
+
+
+def read_latest(
+    spark: SparkSession, path: str, schema: StructType, key: str, version: list[str], touched: list[int] | None = None
+) -> DataFrame:
+    """Latest rows of a table that :func:`upsert_latest` merges into (only the ``touched`` buckets when given)."""
+    held = {b: len(v) for b, v in bucket_versions(spark, path).items() if touched is None or b in set(touched)}
+    whole, split = [b for b, n in held.items() if n == 1], [b for b, n in held.items() if n > 1]
+    if not split:
+        return read_bucketed(spark, path, schema, whole)
+    latest = _latest_rows(read_bucketed(spark, path, schema, split), key, version)
+    return read_bucketed(spark, path, schema, whole).unionByName(latest) if whole else latest
 
 
 def upsert_latest(
     spark: SparkSession, path: str, schema: StructType, key: str, version: list[str], rows: DataFrame
 ) -> list[int]:
-    """Merge versioned ``rows`` so each key keeps its highest version.
-
-    ``version`` names the columns ordering versions (compared in order);
-    table rows with a NULL first version column are unversioned.  For each
-    key of ``rows`` the merged bucket holds the single highest-versioned row
-    among the table's and the new rows; keys whose rows are all unversioned
-    are not touched.  Applying the same or an older set of rows again
-    changes nothing.  ``rows`` carries the bucket column.  Returns the
-    touched buckets.
+    """Merge versioned ``rows``, one per key, so each key keeps its highest version.
+
+    ``version`` names the columns ordering versions (compared in order); table
+    rows with a NULL first version column are unversioned, and any version
+    replaces them.  Only ``rows`` are written, and with them the buckets that
+    have gathered too many parts; those limits differ by bucket, so that not all
+    are due at once.  Applying the same or an older set of rows again changes
+    nothing.  ``rows`` carries the bucket column.  Returns the touched buckets.
     """
     touched = touched_buckets(rows)
     if not touched:
         return []
-    current = read_bucketed(spark, path, schema, touched)
-    cols = [*schema.fieldNames(), BUCKET]
-    ids = rows.select(key).dropDuplicates()
-    affected = current.join(ids, key, "left_semi").select(*cols).unionByName(rows.select(*cols))
-    packed = F.when(F.col(version[0]).isNotNull(), F.struct(*[F.col(c) for c in version]))
-    by_key = Window.partitionBy(key)
-    best = (
-        affected.withColumn("_v", packed)
-        .withColumn("_top", F.max("_v").over(by_key))
-        .withColumn("_n", F.row_number().over(by_key.orderBy(F.col("_v").desc_nulls_last())))
-        .where(F.col("_top").isNull() | (F.col("_n") == F.lit(1)))
-        .select(*cols)
-    )
-    merged = current.join(ids, key, "left_anti").select(*cols).unionByName(best)
-    _write_version(spark, path, merged, touched)
+    rows = rows.select(*schema.fieldNames(), BUCKET)
+    held = bucket_versions(spark, path)
+    due = [b for b in touched if len(held.get(b, [])) >= MOST_PARTS + b % MOST_PARTS]
+    if due:
+        is_due = F.col(BUCKET).isin(due)
+        merged = _latest_rows(read_bucketed(spark, path, schema, due).unionByName(rows.where(is_due)), key, version)
+        rows = rows.where(~is_due).unionByName(merged)
+    _write_version(spark, path, rows, due)
     return touched

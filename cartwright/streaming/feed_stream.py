@@ -40,7 +40,6 @@ from cartwright.sources.scratch import hadoop_fs, path_exists
 from cartwright.sources import buckets as bk
 from cartwright.tables import (
     CLEAN_ORDER_COLUMNS,
-    CLEAN_ORDER_SCHEMA,
     ORDER_FEED,
     ORDERS,
     VERSION_COLUMNS,
@@ -155,7 +154,11 @@ def start_upsert(
 
 
 def read_orders_table(spark: SparkSession, target_path: str) -> DataFrame:
-    return bk.read_bucketed(spark, target_path, VERSIONED_ORDER_SCHEMA).select(*CLEAN_ORDER_COLUMNS)
+    return _latest_orders(spark, target_path).select(*CLEAN_ORDER_COLUMNS)
+
+
+def _latest_orders(spark: SparkSession, path: str, touched: list[int] | None = None) -> DataFrame:
+    return bk.read_latest(spark, path, VERSIONED_ORDER_SCHEMA, "order_id", VERSION_COLUMNS, touched)
 
 
 # order state: monthly totals and rolling counts ----------------------------------
@@ -252,7 +255,7 @@ def start_order_state(
         bk.pin_bucket_count(spark, table, buckets)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*CLEAN_ORDER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch.select(*VERSIONED_ORDER_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
         held = [batch]
         try:
             new = bk.with_bucket(batch, "order_id", buckets)
@@ -260,7 +263,7 @@ def start_order_state(
             if not touched:
                 return
             old = (
-                bk.read_bucketed(spark, latest_path, CLEAN_ORDER_SCHEMA, touched)
+                _latest_orders(spark, latest_path, touched)
                 .join(new.select("order_id"), "order_id", "left_semi")
                 .persist(StorageLevel.MEMORY_AND_DISK)
             )
@@ -293,7 +296,7 @@ def start_order_state(
                     spark, rolling_path, ROLLING, bk.with_bucket(counted, "customer_id", buckets), customer_buckets
                 )
 
-            bk.upsert(spark, latest_path, CLEAN_ORDER_SCHEMA, "order_id", new)
+            bk.upsert_latest(spark, latest_path, VERSIONED_ORDER_SCHEMA, "order_id", VERSION_COLUMNS, new)
         finally:
             for df in held:
                 df.unpersist()
@@ -322,4 +325,4 @@ def read_rolling_counts(spark: SparkSession, state_path: str) -> DataFrame:
 
 
 def read_latest(spark: SparkSession, state_path: str) -> DataFrame:
-    return bk.read_bucketed(spark, f"{state_path}/latest", CLEAN_ORDER_SCHEMA).select(*CLEAN_ORDER_COLUMNS)
+    return _latest_orders(spark, f"{state_path}/latest").select(*CLEAN_ORDER_COLUMNS)

@@ -269,3 +269,25 @@ def test_interrupted_refresh_is_finished_by_the_next(spark, tiny, monkeypatch):
     expected = reports.enriched_partition_refresh(spark, tiny)
     got = sinks.read_partitioned(spark, path, layer.enriched.schema)
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_merges_write_their_own_rows_and_compact_later(spark, monkeypatch):
+    from cartwright.sources import buckets
+
+    monkeypatch.setattr(buckets, "MOST_PARTS", 2)
+    path = f"{tempfile.mkdtemp(prefix='cartwright-parts-')}/t"
+    schema = spark.createDataFrame([], "id long, value string, landed int").schema
+    start = spark.createDataFrame([(i, "start", None) for i in range(100)], schema)
+    buckets.write_bucketed(start.unionByName(start.where("id = 7")), path, "id", 2)
+    expected, written = {i: "start" for i in range(100)}, []
+    for version in range(1, 8):
+        before = set(Path(path).rglob("*.parquet"))
+        rows = spark.createDataFrame([(i, f"v{version}", version) for i in (version, 50)], schema)
+        buckets.upsert_latest(spark, path, schema, "id", ["landed"], buckets.with_bucket(rows, "id", 2))
+        expected |= {version: f"v{version}", 50: f"v{version}"}
+        written.append(spark.read.parquet(*map(str, set(Path(path).rglob("*.parquet")) - before)).count())
+        got = buckets.read_latest(spark, path, schema, "id", ["landed"]).collect()
+        assert {r["id"]: r["value"] for r in got} == expected
+        assert len(got) == (101 if version < 7 else 100)  # copies of an unversioned row stay until a version comes
+    assert written[0] == 2 and max(written) > 2
+    assert max(len(v) for v in buckets.bucket_versions(spark, path).values()) <= 3
