@@ -213,6 +213,34 @@ def test_fingerprints_follow_the_text(spark):
     assert got[2]["fingerprint"] == fingerprint.as_text(a)
 
 
+def exact_alike(rows: list[tuple], at_least: float) -> dict[int, int]:
+    signatures = fingerprint.SpotSignatures()
+    sets = {r[0]: set(signatures.of(r[1]).tolist()) for r in rows if r[0] is not None}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            common = len(sets[a] & sets[b])
+            if common and common >= at_least * len(sets[a] | sets[b]) and group[a] != group[b]:
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {i: new if g == old else g for i, g in group.items()}
+    return group
+
+
+@pytest.mark.parametrize("block", [500, 6])
+def test_alike_groups_match_all_pairs(spark, rows, docs, monkeypatch, block):
+    monkeypatch.setattr(fingerprint, "BLOCK_SETS", block)
+    got = {r["doc_id"]: r["group_id"] for r in fingerprint.alike_groups(docs).collect()}
+    assert got.pop(None) is None
+    assert got == exact_alike(rows, 0.8)
+
+    # Copies of one text with more and more of it replaced, so that many pairs lie near the bound.
+    base = " the ".join(words(k, 4) for k in range(60)).split(" the ")
+    edited = [(i, " the ".join([*(f"w{i}x{k} a b c" for k in range(i % 9)), *base[i % 9 :]])) for i in range(80)]
+    found = fingerprint.alike_groups(spark.createDataFrame(edited, "doc_id long, text string"))
+    assert {r["doc_id"]: r["group_id"] for r in found.collect()} == exact_alike(edited, 0.8)
+    assert fingerprint.alike_groups(docs.limit(0)).count() == 0
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, docs, empty, labels, tmp_path):
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     for name, stage in corpus_pipeline.STAGES:
