@@ -44,8 +44,10 @@ TREES = 10
 FIRST_TOKENS, MORE_TOKENS = 3, 2
 #: Most sets that a node compares exhaustively.
 NODE_SETS = 2_000
-#: Levels below the first after which a node counts as one block of almost equal sets.
-LEVELS = 6
+#: A node that takes more than this share of its parent's sets holds almost equal ones, which all link.
+DENSE = 0.8
+#: Most that the sets of a typical large node may multiply by at each level.
+GROWTH = 1.1
 
 SKETCH = 128
 _rng = np.random.default_rng(20_011)
@@ -110,37 +112,43 @@ def _first_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Move the sets of large nodes one level down.
 
-    A node's hash picks the token columns. Some nodes send their sets down a
-    second way too, so often that a pair at the threshold is expected to stay
-    together in one child at least.
+    A node's hash picks the token columns. Most nodes send their sets down a
+    second way too, so that a pair at the threshold is expected to stay together
+    in more than one child, however deep the tree gets. Nodes of more similar
+    sets, which part slowly but have links to spare, do so less often.
     """
-    lost = (PERCENT / 100) ** -MORE_TOKENS - 1
     for batch in batches:
         if not batch.num_rows:
             continue
         tokens, node = _tokens(batch.column("sketch")), batch.column("node").to_numpy().view(np.uint64)
-        twice = (mix64(node ^ np.uint64(99)) >> np.uint64(11)).astype(float) / (1 << 53) < lost
+        again = GROWTH / np.maximum(batch.column("share").to_numpy(), 0.5) - 1
+        twice = (mix64(node ^ np.uint64(99)) >> np.uint64(11)).astype(float) / (1 << 53) < again
         for way, rows in enumerate((np.ones(len(node), bool), twice)):
             picks = [mix64(node + np.uint64(7 * way + k + 1)) % np.uint64(SKETCH) for k in range(MORE_TOKENS)]
             children = _child(node + np.uint64(way), tokens, np.stack(picks, 1).astype(np.int64))
-            moved = [batch.column("id"), pa.array(children.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(moved, ["id", "node"]).filter(pa.array(rows))
+            moved = [batch.column("id"), pa.array(children.view(np.int64)), batch.column("parent")]
+            yield pa.RecordBatch.from_arrays(moved, ["id", "node", "parent"]).filter(pa.array(rows))
 
 
 def tree_nodes(sets: DataFrame) -> DataFrame:
-    """``node`` and ``id`` of all sets that share a node of at most :data:`NODE_SETS` with another."""
-    at = cut(sets.mapInArrow(_first_nodes, "id long, node long"))
-    small: list[DataFrame] = []
-    for level in range(LEVELS + 1):
+    """``node`` and ``id`` of all sets that share a node of at most :data:`NODE_SETS` with another.
+
+    Large nodes branch until they are small or dense. Every level takes at least
+    ``1 - DENSE`` off a node, so the number of levels grows with the logarithm of its size.
+    """
+    at = cut(sets.mapInArrow(_first_nodes, "id long, node long").withColumn("parent", F.lit(None).cast("long")))
+    found: list[DataFrame] = []
+    while True:
         sizes = at.groupBy("node").count().where("count > 1")
-        sized = cut(at.join(sizes, "node"))
-        small.append(sized.where(F.col("count") <= NODE_SETS).select("node", "id"))
+        share = F.coalesce(F.col("count") / F.col("parent"), F.lit(0.0))
+        sized = cut(at.join(sizes, "node").withColumn("share", share))
+        found.append(sized.where(F.col("count") <= NODE_SETS).select("node", "id"))
         large = sized.where(F.col("count") > NODE_SETS)
         if large.isEmpty():
-            return _union(small)
-        if level < LEVELS:
-            at = cut(large.select("id", "node").join(sets, "id").mapInArrow(_branch, "id long, node long").distinct())
-    return _union([*small, _blocks(large)])
+            return _union(found)
+        found.append(_blocks(large.where(F.col("share") > DENSE)))
+        parted = large.where(F.col("share") <= DENSE).select("id", "node", "share", F.col("count").alias("parent"))
+        at = cut(parted.join(sets, "id").mapInArrow(_branch, "id long, node long, parent long"))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -116,6 +116,23 @@ def test_large_nodes_branch_and_lose_no_group(spark, monkeypatch):
     assert {r["component_id"] for r in groups.collect()} == {0}
 
 
+def test_pairs_meet_among_many_texts_that_share_most_words(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_SETS", 8)
+    base, rng, texts = words(6, 200).split(), random.Random(9), []
+    for i in range(1_000):
+        own = list(base)
+        for k in range(7):
+            own[rng.randrange(28 * k, 28 * k + 20)] = f"own{i}x{k}"
+        texts.append((i, " ".join(own)))
+        if i < 200:
+            at = rng.randrange(20, 160)
+            texts.append((1_000 + i, " ".join([*own[:at], *(f"twin{i}x{k}" for k in range(9)), *own[at + 9 :]])))
+    groups = near_dedup.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    got = {r["doc_id"]: r["component_id"] for r in groups.collect()}
+    assert {i for i in range(1_000) if got[i] != i} == set()
+    assert sum(got[1_000 + i] == i for i in range(200)) >= 198
+
+
 def test_one_of_each_group_stays(docs, rows):
     kept = near_dedup.without_near_duplicates(docs)
     assert kept.columns == docs.columns
