@@ -8,6 +8,9 @@ is small enough is compared exhaustively; larger ones branch again. Every tree
 gives a similar pair another chance to meet, which sets the recall: with the
 defaults a pair at the threshold meets with a chance of over 0.999.
 
+Texts built on one template hardly part in the trees, whether or not they link.
+Sets of such dense nodes are joined by the shingles that few of them hold instead.
+
 Within a node, sketches of 128 minwise tokens rule out most pairs, and what is
 left is confirmed on the full sets. Only as many links as are needed to connect
 a group leave a task, never all pairs.
@@ -16,11 +19,11 @@ a group leave a task, never all pairs.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.llm.common import (
@@ -44,7 +47,7 @@ TREES = 10
 FIRST_TOKENS, MORE_TOKENS = 3, 2
 #: Most sets that a node compares exhaustively.
 NODE_SETS = 2_000
-#: A node that takes more than this share of its parent's sets holds almost equal ones, which all link.
+#: A node that takes more than this share of its parent's sets is dense: its sets share most shingles.
 DENSE = 0.8
 #: Most that the sets of a typical large node may multiply by at each level.
 GROWTH = 1.1
@@ -130,23 +133,24 @@ def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(moved, ["id", "node", "parent"]).filter(pa.array(rows))
 
 
-def tree_nodes(sets: DataFrame) -> DataFrame:
-    """``node`` and ``id`` of all sets that share a node of at most :data:`NODE_SETS` with another.
+def tree_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node`` and ``id`` of all sets that share a node of at most :data:`NODE_SETS`, and ``id`` of those in dense ones.
 
     Large nodes branch until they are small or dense. Every level takes at least
     ``1 - DENSE`` off a node, so the number of levels grows with the logarithm of its size.
     """
     at = cut(sets.mapInArrow(_first_nodes, "id long, node long").withColumn("parent", F.lit(None).cast("long")))
-    found: list[DataFrame] = []
+    small: list[DataFrame] = []
+    dense: list[DataFrame] = []
     while True:
         sizes = at.groupBy("node").count().where("count > 1")
         share = F.coalesce(F.col("count") / F.col("parent"), F.lit(0.0))
         sized = cut(at.join(sizes, "node").withColumn("share", share))
-        found.append(sized.where(F.col("count") <= NODE_SETS).select("node", "id"))
+        small.append(sized.where(F.col("count") <= NODE_SETS).select("node", "id"))
         large = sized.where(F.col("count") > NODE_SETS)
+        dense.append(large.where(F.col("share") > DENSE).select("id"))
         if large.isEmpty():
-            return _union(found)
-        found.append(_blocks(large.where(F.col("share") > DENSE)))
+            return _union(small), _union(dense).distinct()
         parted = large.where(F.col("share") <= DENSE).select("id", "node", "share", F.col("count").alias("parent"))
         at = cut(parted.join(sets, "id").mapInArrow(_branch, "id long, node long, parent long"))
 
@@ -158,14 +162,97 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _blocks(large: DataFrame) -> DataFrame:
-    """Cut nodes of almost equal sets into blocks that each hold the node's smallest set too."""
-    count = F.ceil(F.col("count") / (NODE_SETS // 2)).cast("int")
-    pivot = large.groupBy("node", "count").agg(F.min("id").alias("id"))
-    pivot = pivot.withColumn("block", F.explode(F.sequence(F.lit(0), count - 1)))
-    rest = large.withColumn("block", F.pmod(F.xxhash64("id", "node"), count).cast("int"))
-    both = rest.select("node", "block", "id").unionByName(pivot.select("node", "block", "id")).distinct()
-    return both.select(F.xxhash64("node", "block").alias("node"), "id")
+_LISTED = "id long, size long, open long, shingles array<long>"
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set's shingles, and how many of them, in any common order, hold one of every set it links with."""
+    hashes = WordHashes()
+    for batch in batches:
+        rows = []
+        texts = binary_texts(batch.column("text"))
+        for own, expected, text in zip(batch.column("id").to_pylist(), batch.column("set_key").to_pylist(), texts):
+            shingles = shingle_set(text, hashes, SHINGLE_WORDS)
+            if len(shingles) and set_key(shingles) == expected:
+                least = -(-PERCENT * len(shingles) // 100)
+                rows.append((own, len(shingles), len(shingles) - least + 1, shingles.view(np.int64)))
+        columns = list(zip(*rows)) or [[]] * 4
+        kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "size", "open", "shingles"])
+
+
+def _without_rare(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Split off the shingles that are not in ``frequent``; ``kind`` tells sets with different rests apart."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare, rests, kinds, still = [], [], [], []
+            for shingles, left in zip(batch.column("shingles"), batch.column("open").to_pylist()):
+                values = shingles.values.to_numpy()
+                known = np.isin(values, frequent)
+                rare.append(values[~known][:left])
+                still.append(left - int((~known).sum()))
+                rests.append(values[known] if still[-1] > 0 else values[:0])
+                kinds.append(set_key(rests[-1]))
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (rests, rare)]
+            columns = [batch.column("id"), batch.column("size"), pa.array(still, pa.int64()), lists[0]]
+            columns += [batch.column("target"), lists[1], pa.array(kinds, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "open", "shingles", "target", "rare", "kind"])
+
+    return split
+
+
+def dense_nodes(sets: DataFrame) -> DataFrame:
+    """``node`` and ``id`` such that comparing each node's sets connects all sets that link, however alike the rest are.
+
+    Sets that share a rare shingle meet in its node. Others can only link by their
+    frequent shingles. Of all sets with the same frequent ones, the smallest then
+    links with whatever any of them links with, and with the linked one itself. So
+    it is enough to compare all sets with these smallest ones, the next targets.
+    There a shingle may be rare that was frequent before. The bound doubles each
+    time, so this ends after a number of rounds that grows with the logarithm of
+    the number of sets.
+    """
+    sets, found, most = cut(sets.withColumn("target", F.lit(True))), [], NODE_SETS // 2
+    while True:
+        targets = sets.where("target")
+        n_targets = targets.count()
+        if n_targets <= most:
+            counts = F.lit(sets.count()).alias("n"), F.lit(n_targets).alias("targets")
+            found.append(_blocks(sets.select(F.lit(most).cast("long").alias("node"), "id", "target", *counts)))
+            return _union(found).distinct()
+        counts = targets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+        frequent = np.array([r[0] for r in counts.where(F.col("count") > most).select("shingle").collect()], np.int64)
+        parted = cut(sets.mapInArrow(_without_rare(frequent), f"{_LISTED}, target boolean, rare array<long>, kind binary"))
+        held = parted.select(F.explode("rare").alias("node"), "id", "target")
+        sizes = held.groupBy("node").agg(
+            F.count("*").alias("n"), F.count_if("target").alias("targets"), F.bit_xor(F.xxhash64("id")).alias("members")
+        )
+        sizes = sizes.where("n > 1 and targets > 0").groupBy("n", "targets", "members").agg(F.min("node").alias("node"))
+        found.append(cut(_blocks(held.join(sizes.drop("members"), "node"))))
+        rest = parted.where("open > 0").drop("rare")
+        least = rest.where("target").groupBy("kind").agg(F.min(F.struct("size", "id")).alias("least"))
+        least = least.select(F.col("least.id").alias("id"), F.lit(True).alias("target"))
+        again = rest.drop("target", "kind").join(least, "id", "left")
+        sets, most = cut(again.withColumn("target", F.coalesce("target", F.lit(False)))), 2 * most
+
+
+def _blocks(held: DataFrame) -> DataFrame:
+    """Cut nodes of more than :data:`NODE_SETS` into blocks in which each set meets every target of its node."""
+    half = NODE_SETS // 2
+
+    def parts(count: str) -> Column:
+        return F.when(F.col("n") <= NODE_SETS, 1).otherwise(F.ceil(F.col(count) / half)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(1), F.greatest(parts(count), F.lit(1))))
+
+    def one(count: str) -> Column:
+        return F.pmod(F.xxhash64("id", "node"), F.greatest(parts(count), F.lit(1))).cast("int") + 1
+
+    sets = held.select("node", "id", one("n").alias("row"), every("targets").alias("column"))
+    targets = held.where("target").select("node", "id", every("n").alias("row"), one("targets").alias("column"))
+    return sets.unionByName(targets).distinct().select(F.xxhash64("node", "row", "column").alias("node"), "id")
 
 
 def _join_roots(links: np.ndarray) -> np.ndarray:
@@ -252,7 +339,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = cut(known.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.min("sketch").alias("sketch")))
 
     sketches = sets.select("id", "sketch").groupBy("id").agg(F.min("sketch").alias("sketch"))
-    met = tree_nodes(sketches).join(sketches, "id").repartition("node").sortWithinPartitions("node")
+    nodes, dense = tree_nodes(sketches)
+    dense = cut(dense)
+    if not dense.isEmpty():
+        wanted = broadcast_if_small(cut(dense.join(sets.select("id", "set_key"), "id")), row_bytes=64)
+        alike = texts.join(wanted, texts["doc_id"] == wanted["id"]).select("id", "set_key", "text")
+        nodes = nodes.unionByName(dense_nodes(alike.mapInArrow(_listed, _LISTED).dropDuplicates(["id"])))
+    met = nodes.join(sketches, "id").repartition("node").sortWithinPartitions("node")
     groups = cut(met.mapInArrow(_likely_groups, "group long, id long").distinct())
     wanted = broadcast_if_small(cut(groups.join(sets.select("id", "set_key"), "id")), row_bytes=64)
     full = texts.join(wanted, texts["doc_id"] == wanted["id"]).select("group", "id", "set_key", "text")

@@ -133,6 +133,20 @@ def test_pairs_meet_among_many_texts_that_share_most_words(spark, monkeypatch):
     assert sum(got[1_000 + i] == i for i in range(200)) >= 198
 
 
+def test_pairs_meet_among_texts_of_one_template_that_do_not_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_SETS", 40)
+    base, texts = words(7, 400).split(), []
+    for i in range(600):
+        # Eight own words of five shingles each: any two texts are alike by 0.82, twins by 0.86 or more.
+        own = list(base)
+        for k in range(8):
+            own[50 * k + 20] = f"own{i // 2 if k < 3 and i < 200 else i}x{k}"
+        texts.append((i, " ".join(own)))
+    groups = near_dedup.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    got = {r["doc_id"]: r["component_id"] for r in groups.collect()}
+    assert got == {i: i - i % 2 if i < 200 else i for i in range(600)}
+
+
 def test_one_of_each_group_stays(docs, rows):
     kept = near_dedup.without_near_duplicates(docs)
     assert kept.columns == docs.columns
