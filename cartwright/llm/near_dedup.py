@@ -19,7 +19,9 @@ a group leave a task, never all pairs.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +40,12 @@ from cartwright.llm.common import (
 )
 from cartwright.llm.components import connected_components
 
-#: Documents are linked when 100 * intersection >= PERCENT * union of their shingle sets.
+#: By default documents are linked when 100 * intersection >= PERCENT * union of their shingle sets.
 PERCENT = 85
 SHINGLE_WORDS = 5
 
-TREES = 10
+#: Most pairs at the threshold that may meet in no tree.
+MISSED = 0.001
 #: Tokens selected on the way to a tree's first nodes, and at each further level.
 FIRST_TOKENS, MORE_TOKENS = 3, 2
 #: Most sets that a node compares exhaustively.
@@ -102,11 +105,26 @@ def _child(node: np.ndarray, tokens: np.ndarray, columns: np.ndarray) -> np.ndar
     return node
 
 
-def _first_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def tree_count(percent: int) -> int:
+    """Trees in which all but :data:`MISSED` of the pairs at the threshold meet, however deep the trees get.
+
+    A pair shares a first node by all its tokens. From there each node has two
+    children, and the pair's line dies out with the chance of a branching process.
+    """
+    alike = percent / 100
+    together = alike**MORE_TOKENS
+    meet = alike**FIRST_TOKENS * (1 - ((1 - together) / together) ** 2) if together > 0.5 else 0.0
+    trees = math.ceil(math.log(MISSED) / math.log1p(-meet)) if 0 < meet < 1 else int(meet)
+    if not 0 < trees * FIRST_TOKENS <= SKETCH:
+        raise ValueError(f"no set of trees finds pairs at {percent} percent")
+    return trees
+
+
+def _first_nodes(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
     """Every set's first node in each tree."""
     for batch in batches:
         tokens = _tokens(batch.column("sketch"))
-        for tree in range(TREES if len(tokens) else 0):
+        for tree in range(trees if len(tokens) else 0):
             columns = np.tile(np.arange(FIRST_TOKENS) + tree * FIRST_TOKENS, (len(tokens), 1))
             nodes = _child(np.full(len(tokens), tree + 1, np.uint64), tokens, columns)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(nodes.view(np.int64))], ["id", "node"])
@@ -133,13 +151,14 @@ def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(moved, ["id", "node", "parent"]).filter(pa.array(rows))
 
 
-def tree_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def tree_nodes(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """``node`` and ``id`` of all sets that share a node of at most :data:`NODE_SETS`, and ``id`` of those in dense ones.
 
     Large nodes branch until they are small or dense. Every level takes at least
     ``1 - DENSE`` off a node, so the number of levels grows with the logarithm of its size.
     """
-    at = cut(sets.mapInArrow(_first_nodes, "id long, node long").withColumn("parent", F.lit(None).cast("long")))
+    first = sets.mapInArrow(partial(_first_nodes, trees=tree_count(percent)), "id long, node long")
+    at = cut(first.withColumn("parent", F.lit(None).cast("long")))
     small: list[DataFrame] = []
     dense: list[DataFrame] = []
     while True:
@@ -165,7 +184,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 _LISTED = "id long, size long, open long, shingles array<long>"
 
 
-def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _listed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Each set's shingles, and how many of them, in any common order, hold one of every set it links with."""
     hashes = WordHashes()
     for batch in batches:
@@ -174,7 +193,7 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own, expected, text in zip(batch.column("id").to_pylist(), batch.column("set_key").to_pylist(), texts):
             shingles = shingle_set(text, hashes, SHINGLE_WORDS)
             if len(shingles) and set_key(shingles) == expected:
-                least = -(-PERCENT * len(shingles) // 100)
+                least = -(-percent * len(shingles) // 100)
                 rows.append((own, len(shingles), len(shingles) - least + 1, shingles.view(np.int64)))
         columns = list(zip(*rows)) or [[]] * 4
         kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())]
@@ -268,9 +287,9 @@ def _join_roots(links: np.ndarray) -> np.ndarray:
     return root
 
 
-def _likely_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _likely_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Within each node, the groups of sets that the sketches cannot rule out."""
-    chance = PERCENT / 100
+    chance = percent / 100
     least = int(SKETCH * chance - 3.5 * np.sqrt(SKETCH * chance * (1 - chance)))
     for table, bounds in whole_groups(batches, "node"):
         ids, tokens = table.column("id").to_numpy(), _tokens(table.column("sketch"))
@@ -289,7 +308,7 @@ def _likely_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays(columns, ["group", "id"])
 
 
-def confirmed_roots(sets: list[np.ndarray]) -> np.ndarray:
+def confirmed_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one connected with it by links on the full sets."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -304,11 +323,11 @@ def confirmed_roots(sets: list[np.ndarray]) -> np.ndarray:
         ends = np.cumsum(counts)
         places = np.arange(ends[-1]) + np.repeat(first[own] - ends + counts, counts)
         common = np.bincount(holders[places], minlength=len(sets))
-        links[i] = 100 * common >= PERCENT * (sizes[i] + sizes - common)
+        links[i] = 100 * common >= percent * (sizes[i] + sizes - common)
     return _join_roots(links)
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """A link from each set to the first one of its confirmed group."""
     hashes = WordHashes()
     for table, bounds in whole_groups(batches, "group"):
@@ -319,17 +338,17 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = [shingle_set(t, hashes, SHINGLE_WORDS) for t in texts[start:end]]
             kept = [i for i, s in enumerate(sets) if len(s) and set_key(s) == expected[start + i]]
             if len(kept) > 1:
-                own, roots = ids[start:end][kept], confirmed_roots([sets[i] for i in kept])
+                own, roots = ids[start:end][kept], confirmed_roots([sets[i] for i in kept], percent)
                 found.append(np.stack([own, own[roots]])[:, roots != np.arange(len(kept))])
         links = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own
-    included. Texts without words, and rows without ``doc_id``, are linked with
+    included; texts link when their shingle sets are alike by ``percent``. Texts without words, and rows without ``doc_id``, are linked with
     nothing. Repeated rows get equal results; rows that share a ``doc_id`` but
     not the text are grouped by their own texts.
     """
@@ -339,17 +358,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = cut(known.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.min("sketch").alias("sketch")))
 
     sketches = sets.select("id", "sketch").groupBy("id").agg(F.min("sketch").alias("sketch"))
-    nodes, dense = tree_nodes(sketches)
+    nodes, dense = tree_nodes(sketches, percent)
     dense = cut(dense)
     if not dense.isEmpty():
         wanted = broadcast_if_small(cut(dense.join(sets.select("id", "set_key"), "id")), row_bytes=64)
         alike = texts.join(wanted, texts["doc_id"] == wanted["id"]).select("id", "set_key", "text")
-        nodes = nodes.unionByName(dense_nodes(alike.mapInArrow(_listed, _LISTED).dropDuplicates(["id"])))
+        listed = alike.mapInArrow(partial(_listed, percent=percent), _LISTED)
+        nodes = nodes.unionByName(dense_nodes(listed.dropDuplicates(["id"])))
     met = nodes.join(sketches, "id").repartition("node").sortWithinPartitions("node")
-    groups = cut(met.mapInArrow(_likely_groups, "group long, id long").distinct())
+    groups = cut(met.mapInArrow(partial(_likely_groups, percent=percent), "group long, id long").distinct())
     wanted = broadcast_if_small(cut(groups.join(sets.select("id", "set_key"), "id")), row_bytes=64)
     full = texts.join(wanted, texts["doc_id"] == wanted["id"]).select("group", "id", "set_key", "text")
-    links = full.repartition("group").sortWithinPartitions("group", "id").mapInArrow(_confirmed, "a long, b long")
+    full = full.repartition("group").sortWithinPartitions("group", "id")
+    links = full.mapInArrow(partial(_confirmed, percent=percent), "a long, b long")
     roots = connected_components(links).withColumnRenamed("node", "id")
 
     named = sets.join(roots, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
@@ -357,13 +378,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     return rows.join(named, "set_key", "left").select("doc_id", "n_shingles", own.alias("component_id"))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
 
     All columns stay as they are. Of rows that share a ``doc_id`` one stays; rows
     without ``doc_id`` all stay.
     """
-    groups = near_duplicate_groups(docs).where("component_id < doc_id").select(F.col("doc_id").alias("gone")).distinct()
+    groups = near_duplicate_groups(docs, percent).where("component_id < doc_id")
+    groups = groups.select(F.col("doc_id").alias("gone")).distinct()
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     kept = rows.join(groups, rows["row.doc_id"] == groups["gone"], "left_anti")
     same = Window.partitionBy("row.doc_id", F.when(F.col("row.doc_id").isNull(), F.xxhash64("row.text")))

@@ -16,6 +16,9 @@ from cartwright.llm.near_dedup import without_near_duplicates
 from cartwright.llm.toxicity import without_toxic
 from cartwright.sources.scratch import new_folder
 
+#: Of documents whose shingle sets are alike by so many percent, one stays.
+NEAR_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
@@ -29,7 +32,7 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
-    return without_near_duplicates(docs)
+    return without_near_duplicates(docs, NEAR_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

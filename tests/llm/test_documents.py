@@ -156,6 +156,17 @@ def test_one_of_each_group_stays(docs, rows):
     assert ids.count(None) == 2
 
 
+def test_corpus_keeps_one_of_texts_alike_by_four_fifths(spark):
+    base = words(8, 200).split()
+    # 16 of 196 shingles differ: alike by 0.849.
+    other = [f"new{i}" if i in (40, 80, 120) else w for i, w in enumerate(base)]
+    other[-1] = "end"
+    texts = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(other))], "doc_id long, text string")
+    assert near_dedup.without_near_duplicates(texts).count() == 2
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, texts, "").collect()] == [1]
+    assert near_dedup.tree_count(80) > near_dedup.tree_count(85)
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i % 40), f"s{i % 7}" if i % 3 else None) for i in range(6_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
