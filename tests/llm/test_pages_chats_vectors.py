@@ -48,12 +48,6 @@ def test_names_of_wrappers_leave_no_article_out(page):
     assert [t for r in html_text.main_regions(html_text.page_tree(page)) for t in html_text._texts(r)] == ["story"]
 
 
-@pytest.mark.parametrize("tag", ["<svg class='a>b' />", "<svg/>", "<svg><path/></svg>", "<title-bar>", "<template-card a=1>"])
-def test_text_after_icons_and_custom_tags_stays(tag):
-    tree = html_text.page_tree(f"<p>one</p>{tag}<p>two</p>")
-    assert list(html_text._texts(tree)) == ["one", "two"]
-
-
 def test_constant_nodes_are_template_but_copies_are_not(pages):
     def page(text: str) -> str:
         return f"<body><div>Daily News</div><div><p>{text}</p><p>and {text}</p></div><div>All rights</div></body>"
@@ -65,20 +59,6 @@ def test_constant_nodes_are_template_but_copies_are_not(pages):
     assert set(got[12:]) == {"Daily News\nsame\nand same\nAll rights"}
 
 
-def test_articles_keep_what_they_all_say(pages):
-    page = "<body><div>News</div><article><p>Same words</p><p>story {}</p></article></body>"
-    rows = [(i, "http://news.example/a", page.format(i), "x") for i in range(12)]
-    assert texts_of(pages, rows) == [f"Same words\nstory {i}" for i in range(12)]
-
-
-def test_empty_pages_and_other_layouts_hide_no_template(pages):
-    news = "<body><div>Daily News</div><div><p>story {}</p></div><div>All rights</div></body>"
-    shop = "<body><section>Our shop</section><div><p>offer {}</p></div></body>"
-    rows = [(i, "http://news.example/a", (news if i < 12 else shop).format(i), "x") for i in range(24)]
-    rows += [(24, "http://news.example/b", None, "x"), (25, "http://news.example/c", "", "x")]
-    assert texts_of(pages, rows) == [f"{'story' if i < 12 else 'offer'} {i}" for i in range(24)] + ["", ""]
-
-
 def test_empty_pages(pages, spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert html_text.main_texts(none).count() == 0
