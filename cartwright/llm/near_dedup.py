@@ -60,7 +60,7 @@ _rng = np.random.default_rng(20_011)
 _FLIP = _rng.integers(0, 1 << 63, SKETCH, dtype=np.uint64)
 _SPREAD = _rng.integers(0, 1 << 63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-_SETS = "doc_id long, n_shingles long, set_key binary, sketch binary"
+_SETS = "doc_id long, said long, n_shingles long, set_key binary, sketch binary"
 
 
 def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
@@ -86,9 +86,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(shingles))
             keys.append(set_key(shingles) if len(shingles) else None)
             sketches.append(minwise_tokens(shingles).tobytes() if len(shingles) else None)
-        columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys), pa.array(sketches)]
-        columns[2:] = [c.cast(pa.binary()) for c in columns[2:]]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "sketch"])
+        columns = [batch.column("doc_id"), batch.column("said"), pa.array(sizes, pa.int64())]
+        columns += [pa.array(c, pa.binary()) for c in (keys, sketches)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "said", "n_shingles", "set_key", "sketch"])
 
 
 def _tokens(sketches: pa.Array) -> np.ndarray:
@@ -344,52 +344,65 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """``doc_id``, ``said`` (hash of the text) and ``n_shingles`` of every row, and ``first``: the least of its group.
 
-    ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own
-    included; texts link when their shingle sets are alike by ``percent``. Texts without words, and rows without ``doc_id``, are linked with
-    nothing. Repeated rows get equal results; rows that share a ``doc_id`` but
-    not the text are grouped by their own texts.
+    ``first`` holds ``doc_id`` and ``said``; it is null for rows that are linked with nothing by rule.
     """
     texts = docs.select("doc_id", "text")
-    rows = cut(texts.mapInArrow(_describe, _SETS))
+    rows = cut(texts.withColumn("said", F.xxhash64("text")).mapInArrow(_describe, _SETS))
     known = rows.where("doc_id is not null and set_key is not null")
-    sets = cut(known.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.min("sketch").alias("sketch")))
+    sets = known.groupBy("set_key").agg(F.min(F.struct("doc_id", "said")).alias("first"), F.min("sketch").alias("sketch"))
+    sets = cut(sets.withColumn("id", F.monotonically_increasing_id()))
+    keys = sets.select("id", "set_key", F.col("first.doc_id").alias("holder"))
 
-    sketches = sets.select("id", "sketch").groupBy("id").agg(F.min("sketch").alias("sketch"))
+    sketches = sets.select("id", "sketch")
     nodes, dense = tree_nodes(sketches, percent)
     dense = cut(dense)
     if not dense.isEmpty():
-        wanted = broadcast_if_small(cut(dense.join(sets.select("id", "set_key"), "id")), row_bytes=64)
-        alike = texts.join(wanted, texts["doc_id"] == wanted["id"]).select("id", "set_key", "text")
+        wanted = broadcast_if_small(cut(dense.join(keys, "id")), row_bytes=64)
+        alike = texts.join(wanted, texts["doc_id"] == wanted["holder"]).select("id", "set_key", "text")
         listed = alike.mapInArrow(partial(_listed, percent=percent), _LISTED)
         nodes = nodes.unionByName(dense_nodes(listed.dropDuplicates(["id"])))
     met = nodes.join(sketches, "id").repartition("node").sortWithinPartitions("node")
     groups = cut(met.mapInArrow(partial(_likely_groups, percent=percent), "group long, id long").distinct())
-    wanted = broadcast_if_small(cut(groups.join(sets.select("id", "set_key"), "id")), row_bytes=64)
-    full = texts.join(wanted, texts["doc_id"] == wanted["id"]).select("group", "id", "set_key", "text")
+    wanted = broadcast_if_small(cut(groups.join(keys, "id")), row_bytes=64)
+    full = texts.join(wanted, texts["doc_id"] == wanted["holder"]).select("group", "id", "set_key", "text")
     full = full.repartition("group").sortWithinPartitions("group", "id")
     links = full.mapInArrow(partial(_confirmed, percent=percent), "a long, b long")
     roots = connected_components(links).withColumnRenamed("node", "id")
 
-    named = sets.join(roots, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
-    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return rows.join(named, "set_key", "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    placed = sets.join(roots, "id", "left").select("set_key", "first", F.coalesce("component", "id").alias("component"))
+    least = placed.groupBy("component").agg(F.min("first").alias("first"))
+    named = placed.drop("first").join(least, "component").select("set_key", "first")
+    first = F.when(F.col("doc_id").isNotNull(), F.col("first")).alias("first")
+    return rows.join(named, "set_key", "left").select("doc_id", "said", "n_shingles", first)
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
+
+    ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own
+    included. Texts link when their shingle sets are alike by ``percent``; texts
+    without words, and rows without ``doc_id``, are linked with nothing. Repeated
+    rows get equal results; rows that share a ``doc_id`` but not the text are
+    grouped by their own texts.
+    """
+    component = F.coalesce("first.doc_id", "doc_id").alias("component_id")
+    return _grouped(docs, percent).select("doc_id", "n_shingles", component)
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    All columns stay as they are. Of rows that share a ``doc_id`` one stays; rows
-    without ``doc_id`` all stay.
+    All columns stay as they are. Of rows that share ``doc_id`` and text one stays;
+    rows without ``doc_id`` all stay.
     """
-    groups = near_duplicate_groups(docs, percent).where("component_id < doc_id")
-    groups = groups.select(F.col("doc_id").alias("gone")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("row"))
-    kept = rows.join(groups, rows["row.doc_id"] == groups["gone"], "left_anti")
-    same = Window.partitionBy("row.doc_id", F.when(F.col("row.doc_id").isNull(), F.xxhash64("row.text")))
-    place = F.row_number().over(same.orderBy(F.xxhash64("row.text")))
+    groups = _grouped(docs, percent).where("first.doc_id != doc_id or first.said != said")
+    groups = groups.select(F.col("doc_id").alias("gone"), "said").distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row")).withColumn("text_hash", F.xxhash64("row.text"))
+    kept = rows.join(groups, (rows["row.doc_id"] == groups["gone"]) & (rows["text_hash"] == groups["said"]), "left_anti")
+    place = F.row_number().over(Window.partitionBy("row.doc_id", "text_hash").orderBy("text_hash"))
     return kept.withColumn("place", place).where("place = 1 or row.doc_id is null").select("row.*")
 
 

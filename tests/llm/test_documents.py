@@ -156,6 +156,16 @@ def test_one_of_each_group_stays(docs, rows):
     assert ids.count(None) == 2
 
 
+def test_texts_that_share_an_id_are_grouped_each_by_itself(spark):
+    a, b = words(11, 100), words(12, 100)
+    texts = [(1, a), (2, b), (5, a + " end"), (5, b + " end"), (5, words(13, 100)), (7, words(14, 90)), (7, words(15, 90))]
+    data = spark.createDataFrame(texts, "doc_id long, text string")
+    got = near_dedup.near_duplicate_groups(data).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in got) == [(1, 1), (2, 2), (5, 1), (5, 2), (5, 5), (7, 7), (7, 7)]
+    kept = near_dedup.without_near_duplicates(data).collect()
+    assert sorted(map(tuple, kept)) == sorted(texts[k] for k in (0, 1, 4, 5, 6))
+
+
 def test_corpus_keeps_one_of_texts_alike_by_four_fifths(spark):
     base = words(8, 200).split()
     # 16 of 196 shingles differ: alike by 0.849.
