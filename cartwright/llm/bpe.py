@@ -17,6 +17,7 @@ the gadgets that made it from the latest back.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
@@ -37,8 +38,10 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CUT = re.compile(f" (?=[^{_SPACE}])")
 _INNER_SPACE = re.compile(f" (?:[{_SPACE}]|$)")
 _FOREVER = 1 << 40
-#: Entries that each cache of a Python worker holds before it starts afresh.
-_REMEMBERED = 500_000
+#: Bytes that each generation of a cache may take in a Python worker, about.
+_REMEMBERED_BYTES = 32 << 20
+#: What an entry takes besides its text and its tokens: the slot and the objects' heads.
+_ENTRY_BYTES = 250
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -86,7 +89,7 @@ class _Arcs(dict):
         self.follows = follows
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
-        if len(self) >= _REMEMBERED:
+        if len(self) * _ENTRY_BYTES >= _REMEMBERED_BYTES:
             self.clear()
         found = self[pair] = self.follows(*pair)
         return found
@@ -102,6 +105,7 @@ class _Chunks(dict):
         super().__init__()
         self.automaton, self.lead = automaton, lead
         self.old: dict[str, tuple[int, ...]] = {}
+        self.held = 0
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
         ids = self.old.get(piece)
@@ -109,9 +113,11 @@ class _Chunks(dict):
             words = self.automaton.words.findall(self.lead + piece)
             ids = tuple(chain.from_iterable(self.automaton.encode_word(w.encode()) for w in words))
         if len(piece) <= 64:
-            if len(self) >= _REMEMBERED // 2:
+            if self.held >= _REMEMBERED_BYTES:
                 self.old = dict(self)
                 self.clear()
+                self.held = 0
+            self.held += _ENTRY_BYTES + 4 * len(piece) + 8 * len(ids)
             self[piece] = ids
         return ids
 
@@ -226,28 +232,50 @@ class TokenAutomaton:
         return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", errors="replace")
 
 
-def tokenizer(spark: SparkSession, path: str) -> Callable[[Column], Column]:
-    """A column function text -> ``token_ids`` and ``decoded_text``, read back from the ids, for one vocabulary file.
+_TOKENS = "token_ids array<int>, decoded_text string"
+_DIGESTS = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
-    The driver reads the file; executors get the compiled automaton. A null text
-    is read as the empty one.
+
+def _token_columns(automaton: TokenAutomaton, texts: pa.Array) -> pa.StructArray:
+    """Token ids and the texts read back from them."""
+    rows, decoded = [], []
+    for text in texts:
+        ids = automaton.encode(text.as_py() or "")
+        rows.append(np.array(ids, np.int32))
+        decoded.append(automaton.decode(ids))
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    values = np.concatenate(rows) if rows else np.empty(0, np.int32)
+    ids_column = pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int32()))
+    return pa.StructArray.from_arrays([ids_column, pa.array(decoded, pa.string())], ["token_ids", "decoded_text"])
+
+
+def _digest_columns(automaton: TokenAutomaton, texts: pa.Array) -> pa.StructArray:
+    """Number of tokens and digests; holds one text's tokens at a time."""
+    counts, of_ids, of_texts = [], [], []
+    for text in texts:
+        ids = automaton.encode(text.as_py() or "")
+        counts.append(len(ids))
+        of_ids.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+        of_texts.append(hashlib.sha256(automaton.decode(ids).encode()).hexdigest())
+    columns = [pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())]
+    return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+
+def tokenizer(
+    spark: SparkSession, path: str, columns: Callable[[TokenAutomaton, pa.Array], pa.StructArray], kind: str
+) -> Callable[[Column], Column]:
+    """A column function text -> struct of type ``kind``, built from each batch of texts by ``columns``.
+
+    The driver reads the vocabulary file; executors get the compiled automaton.
+    A null text is read as the empty one.
     """
     shared = spark.sparkContext.broadcast(TokenAutomaton.from_file(path))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = shared.value
         for texts in batches:
-            rows, decoded = [], []
-            for text in texts:
-                ids = automaton.encode(text.as_py() or "")
-                rows.append(np.array(ids, np.int32))
-                decoded.append(automaton.decode(ids))
-            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            values = np.concatenate(rows) if rows else np.empty(0, np.int32)
-            ids_column = pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int32()))
-            yield pa.StructArray.from_arrays([ids_column, pa.array(decoded, pa.string())], ["token_ids", "decoded_text"])
+            yield columns(shared.value, texts)
 
-    return F.arrow_udf(encode, "token_ids array<int>, decoded_text string")
+    return F.arrow_udf(encode, kind)
 
 
 def default_vocabulary() -> str:
@@ -255,24 +283,29 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _with(docs: DataFrame, made: Column, names: list[str]) -> DataFrame:
+    """``docs`` with the fields of ``made``, which replace columns of the same names."""
+    kept = [docs[f"`{c}`"] for c in docs.columns if c not in names]
+    return docs.select(*kept, made.alias("__read")).select(*(f"`{c}`" for c in docs.columns if c not in names), "__read.*")
+
+
 def with_tokens(docs: DataFrame, text: Column, vocabulary: str | None = None) -> DataFrame:
-    """``docs`` with ``token_ids`` of ``text`` and ``decoded_text``, the text read back from them."""
-    read = tokenizer(docs.sparkSession, vocabulary or default_vocabulary())
-    return docs.select(*docs.columns, read(text).alias("__read")).select(*docs.columns, "__read.*")
+    """``docs`` with ``token_ids`` of ``text`` and ``decoded_text``, the text read back from them.
+
+    Columns of these two names that ``docs`` has already are replaced.
+    """
+    read = tokenizer(docs.sparkSession, vocabulary or default_vocabulary(), _token_columns, _TOKENS)
+    return _with(docs, read(text), ["token_ids", "decoded_text"])
 
 
 def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): number of tokens, digest of the ids and of the decoded text.
 
-    Rows repeat as they do in ``docs``; an empty table gives an empty one.
+    Tokens and decoded texts never leave the Python workers. Rows repeat as they
+    do in ``docs``; an empty table gives an empty one.
     """
-    tokens = with_tokens(docs.select("doc_id", "text"), F.col("text"), vocabulary)
-    return tokens.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded_text", 256).alias("decoded_sha256"),
-    )
+    read = tokenizer(docs.sparkSession, vocabulary or default_vocabulary(), _digest_columns, _DIGESTS)
+    return docs.select("doc_id", read(F.col("text")).alias("read")).select("doc_id", "read.*")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
