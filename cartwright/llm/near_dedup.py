@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -200,25 +200,31 @@ def _listed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "size", "open", "shingles"])
 
 
-def _without_rare(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Split off the shingles that are not in ``frequent``; ``kind`` tells sets with different rests apart."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rare, rests, kinds, still = [], [], [], []
-            for shingles, left in zip(batch.column("shingles"), batch.column("open").to_pylist()):
-                values = shingles.values.to_numpy()
-                known = np.isin(values, frequent)
-                rare.append(values[~known][:left])
-                still.append(left - int((~known).sum()))
-                rests.append(values[known] if still[-1] > 0 else values[:0])
-                kinds.append(set_key(rests[-1]))
-            lists = [pa.array(x, pa.list_(pa.int64())) for x in (rests, rare)]
-            columns = [batch.column("id"), batch.column("size"), pa.array(still, pa.int64()), lists[0]]
-            columns += [batch.column("target"), lists[1], pa.array(kinds, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "open", "shingles", "target", "rare", "kind"])
-
-    return split
+def _without_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split off the shingles that are not ``frequent``; ``kind`` tells sets with different rests apart."""
+    for batch in batches:
+        rare, rests, kinds, still = [], [], [], []
+        common = batch.column("frequent")
+        for i, (shingles, left) in enumerate(zip(batch.column("shingles"), batch.column("open").to_pylist())):
+            values = shingles.values.to_numpy()
+            known = np.isin(values, common[i].values.to_numpy()) if common[i].is_valid else np.zeros(len(values), bool)
+            rare.append(values[~known][:left])
+            still.append(left - int((~known).sum()))
+            rests.append(values[known] if still[-1] > 0 else values[:0])
+            kinds.append(set_key(rests[-1]))
+        lists = [pa.array(x, pa.list_(pa.int64())) for x in (rests, rare)]
+        columns = [batch.column("id"), batch.column("size"), pa.array(still, pa.int64()), lists[0]]
+        columns += [batch.column("target"), lists[1], pa.array(kinds, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "size", "open", "shingles", "target", "rare", "kind"])
+
+
+def _with_frequent(sets: DataFrame, most: int) -> DataFrame:
+    """``sets`` with those of their shingles that more than ``most`` targets have, as ``frequent``; null without any."""
+    held = sets.select("id", "target", F.explode("shingles").alias("shingle"))
+    counts = held.where("target").groupBy("shingle").count().where(F.col("count") > most).select("shingle")
+    # Dealt out anew, so that the join shuffles both sides and can split a shingle that most sets have.
+    found = held.select("id", "shingle").join(counts.hint("rebalance"), "shingle")
+    return sets.join(found.groupBy("id").agg(F.collect_list("shingle").alias("frequent")), "id", "left")
 
 
 def dense_nodes(sets: DataFrame) -> DataFrame:
@@ -240,9 +246,8 @@ def dense_nodes(sets: DataFrame) -> DataFrame:
             counts = F.lit(sets.count()).alias("n"), F.lit(n_targets).alias("targets")
             found.append(_blocks(sets.select(F.lit(most).cast("long").alias("node"), "id", "target", *counts)))
             return _union(found).distinct()
-        counts = targets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
-        frequent = np.array([r[0] for r in counts.where(F.col("count") > most).select("shingle").collect()], np.int64)
-        parted = cut(sets.mapInArrow(_without_rare(frequent), f"{_LISTED}, target boolean, rare array<long>, kind binary"))
+        marked = _with_frequent(sets, most)
+        parted = cut(marked.mapInArrow(_without_rare, f"{_LISTED}, target boolean, rare array<long>, kind binary"))
         held = parted.select(F.explode("rare").alias("node"), "id", "target")
         sizes = held.groupBy("node").agg(
             F.count("*").alias("n"), F.count_if("target").alias("targets"), F.bit_xor(F.xxhash64("id")).alias("members")
