@@ -88,7 +88,7 @@ def _propagate(
         own = F.col("now")[F.col("shard")]
         gain = F.when(F.col("best") > own, F.col("best.votes") - own["votes"])
         wish = F.when(gain.isNotNull(), F.struct(gain.alias("gain"), "link", F.col("best.shard").alias("target")))
-        wishes = placed.join(votes, "link").withColumn("wish", wish).groupBy("id")
+        wishes = placed.join(votes.hint("rebalance"), "link").withColumn("wish", wish).groupBy("id")
         wishes = cut(wishes.agg(F.first("size").alias("size"), F.first("shard").alias("shard"), F.max("wish").alias("wish")))
         # Rows of one link stand together, so that a quota splits few groups.
         parts = min(16, cells)
@@ -145,7 +145,8 @@ def balanced_shards(rows: DataFrame, shards: int, slack: float = 0.01, rounds: i
     small = rows.where(F.col("size") <= capacity / LARGE)
     members = small.select("id", "size", F.explode(F.array_distinct("links")).alias("link")).where("link is not null")
     shared = members.groupBy("link").agg(F.count("*").alias("n")).where("n > 1").select("link")
-    members = cut(members.join(shared, "link"))
+    # Dealt out anew, so that the join shuffles both sides and can split a key that very many rows share.
+    members = cut(members.join(shared.hint("rebalance"), "link"))
     linked = members.groupBy("id", "size").agg(F.min(F.xxhash64("link")).alias("link"))
     # Shard after shard is filled but for a little room to move, so that large groups need few.
     ends = np.maximum(capacity * 0.97 - base, 0).cumsum()
