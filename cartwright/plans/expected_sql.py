@@ -501,3 +501,16 @@ SELECT order_id, customer_id, order_date, status, total_amount, discount_pct, ar
        lead(arrived_at) OVER o AS valid_to, lead(arrived_at) OVER o IS NULL AS is_current
 FROM states WINDOW o AS (PARTITION BY order_id ORDER BY arrived_at)""",
 )
+
+RETURN_ORDER_STATES_SQL = _with_feed(
+    """, returned AS (SELECT row_number() OVER () AS n, * FROM clean_returns),
+states AS (
+    SELECT r.n, v.* EXCLUDE (order_id) FROM returned r
+    JOIN feed_versions v ON v.order_id = r.order_id
+     AND CAST(CAST(v.arrived_at AT TIME ZONE 'UTC' AS DATE) AS VARCHAR) <= r.return_date
+    QUALIFY row_number() OVER (PARTITION BY r.n ORDER BY v.arrived_at DESC, v.line_number DESC, v.file_name DESC) = 1
+)
+SELECT r.return_id, r.order_id, r.return_date, r.refund_amount, s.status, s.total_amount, s.discount_pct, s.arrived_at
+FROM returned r LEFT JOIN states s USING (n)""",
+    clean=True,
+)

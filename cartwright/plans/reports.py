@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.dates import normalize_date, year_month
 from cartwright.functions.money import net_amount as net_amount_of
-from cartwright.operators import analytics, cleaning, enrichment, feed, products, quality, returns
+from cartwright.operators import analytics, as_of, cleaning, enrichment, feed, products, quality, returns
 from cartwright.plans import batch_job, feed_jobs
 from cartwright.plans.layer import CommerceLayer
 from cartwright.sources import sinks
@@ -409,6 +409,12 @@ def order_feed_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/orders").select(*CLEAN_ORDER_COLUMNS)
 
 
+def return_order_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean return with the state its order was in on that day."""
+    layer = CommerceLayer(spark, data_dir)
+    return as_of.return_order_states(layer.clean_returns, feed.versions(layer.raw_feed))
+
+
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history of all landed orders as a table of its own; return it read back."""
     path = f"{new_folder(spark, 'order-history')}/order_history"

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -107,6 +108,18 @@ ORDER_FEED = TableSpec(
     ),
 )
 
+EVENTS = TableSpec(
+    name="events",
+    schema=_schema(
+        ("event_id", LongType()),
+        ("ts", TimestampType()),
+        ("user_id", LongType()),
+        ("event_type", StringType()),
+        ("value", DoubleType()),
+        ("props", StringType()),
+    ),
+)
+
 # The four tables of the batch job, in the order the job reports them.
 SOURCE_TABLES: tuple[TableSpec, ...] = (ORDERS, ORDER_ITEMS, CUSTOMERS, RETURNS)
 

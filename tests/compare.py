@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-SOURCE_TABLES = ("shop_orders", "order_items", "customers", "order_returns", "order_feed")
+SOURCE_TABLES = ("shop_orders", "order_items", "customers", "order_returns", "order_feed", "events")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

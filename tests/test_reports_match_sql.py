@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwright.plans import expected_sql, reports
+from cartwright.plans import event_reports, expected_event_sql, expected_sql, reports
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CHECKED = [
@@ -25,7 +25,9 @@ CHECKED = [
     "commerce_batch_job", "enriched_partition_refresh", "enrich_tables", "feed_arrival_lag",
     "customer_tier_conflicts", "returns_after_window", "customer_retention", "product_net_revenue",
     "frequent_product_pairs", "order_line_balance", "over_refunded_orders", "order_version_history",
+    "return_order_states",
 ]
+EVENT_REPORTS = ["user_sessions", "peak_concurrent_visits", "purchase_funnel"]
 
 # Reports whose expected statement has another name.
 SQL_NAME = {"enrich_tables": "ENRICHED_ORDERS_SQL"}
@@ -49,3 +51,10 @@ def test_report_matches_expected_sql(spark, data_dir, con, name):
     sql = getattr(expected_sql, SQL_NAME.get(name, f"{name.upper()}_SQL"))
     columns = df.columns
     assert_same_rows(rows_of_spark(df), rows_of_duck(con, sql, columns), columns)
+
+
+@pytest.mark.parametrize("name", EVENT_REPORTS)
+def test_event_report_matches_expected_sql(spark, data_dir, con, name):
+    df = getattr(event_reports, name)(spark, data_dir)
+    sql = getattr(expected_event_sql, f"{name.upper()}_SQL")
+    assert_same_rows(rows_of_spark(df), rows_of_duck(con, sql, df.columns), df.columns)
