@@ -53,3 +53,8 @@ steps AS (
     UNION ALL SELECT 3, 'purchase', count(*), count(DISTINCT user_id) FROM journeys WHERE purchase IS NOT NULL
 )
 SELECT *, journeys / nullif((SELECT count(*) FROM journeys), 0) AS share FROM steps"""
+
+STREAM_SIGNUP_PURCHASES_SQL = """WITH seen AS (SELECT DISTINCT * FROM events)
+SELECT s.user_id, s.event_id AS signup_id, s.ts AS signup_at, p.event_id AS purchase_id, p.ts AS purchase_at, p.value
+FROM seen s JOIN seen p ON s.user_id = p.user_id AND p.ts >= s.ts AND p.ts <= s.ts + INTERVAL 24 HOUR
+WHERE s.event_type = 'signup' AND p.event_type = 'purchase'"""

@@ -514,3 +514,25 @@ SELECT r.return_id, r.order_id, r.return_date, r.refund_amount, s.status, s.tota
 FROM returned r LEFT JOIN states s USING (n)""",
     clean=True,
 )
+
+STREAM_DAILY_SALES_CLOSE_SQL = _with_feed(
+    f""", dated AS (
+    SELECT v.* EXCLUDE (order_date), {_iso('order_date')} AS order_date, CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS landed
+    FROM feed_versions v
+),
+judged AS (SELECT *, coalesce(landed - CAST(order_date AS DATE) >= 20, true) AS late FROM dated),
+latest AS (
+    SELECT * FROM judged WHERE NOT late QUALIFY row_number() OVER (
+        PARTITION BY order_date, order_id ORDER BY arrived_at DESC, line_number DESC, file_name DESC) = 1
+),
+booked AS (
+    SELECT order_date, count(*) AS orders, {_exact_sum('total_amount * (1 - discount_pct / 100)')} AS net_total
+    FROM latest GROUP BY order_date
+),
+lates AS (SELECT order_date, count(*) AS late_versions FROM judged WHERE late GROUP BY order_date),
+dates AS (SELECT DISTINCT order_date FROM judged)
+SELECT d.order_date, coalesce(b.orders, 0) AS orders, b.net_total, coalesce(l.late_versions, 0) AS late_versions
+FROM dates d LEFT JOIN booked b USING (order_date) LEFT JOIN lates l ON l.order_date IS NOT DISTINCT FROM d.order_date
+WHERE d.order_date IS NULL
+   OR CAST(d.order_date AS DATE) + 20 <= (SELECT max(CAST(arrived_at AT TIME ZONE 'UTC' AS DATE)) FROM order_feed)"""
+)
