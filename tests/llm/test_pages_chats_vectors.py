@@ -48,6 +48,30 @@ def test_names_of_wrappers_leave_no_article_out(page):
     assert [t for r in html_text.main_regions(html_text.page_tree(page)) for t in html_text._texts(r)] == ["story"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><h2 id='social-history'>story</h2></article>",
+        "<article><p class='share-price'>story</p></article>",
+        "<div class='site menu-open'><p>story</p></div>",
+        "<header><p>Site name</p></header><p>story</p>",
+        "<article><header><h1>story</h1></header></article>",
+        "<div>" * 10_000 + "story" + "</div>" * 10_000,
+        "<div>" * 90 + "<div class=menu>more</div>" + "<div>" * 9_000 + "story",
+    ],
+)
+def test_names_count_for_containers_only_and_depth_does_not_matter(page):
+    root = html_text.page_tree(page)
+    assert [t for r in html_text.main_regions(root) for t in html_text._texts(r)] == ["story"]
+    assert html_text.align(html_text.skeleton(root), html_text.skeleton(root))[0] > 1
+
+
+def test_a_story_may_say_what_the_template_says(pages):
+    page = "<body><div>Daily News</div><div><p>{}</p><p>story {}</p></div><div>All rights</div></body>"
+    rows = [(i, "http://n.example/a", page.format("Daily News" if i == 3 else f"lead {i}", i), "x") for i in range(12)]
+    assert texts_of(pages, rows)[2:4] == ["lead 2\nstory 2", "Daily News\nstory 3"]
+
+
 @pytest.mark.parametrize("tag", ["<svg class='a>b' />", "<svg/>", "<svg><path/></svg>", "<title-bar>", "<template-card a=1>"])
 def test_text_after_icons_and_custom_tags_stays(tag):
     tree = html_text.page_tree(f"<p>one</p>{tag}<p>two</p>")
@@ -85,9 +109,9 @@ def test_empty_pages(pages, spark):
 
 
 def test_alignment_finds_the_largest_match():
-    leaf = lambda said: ["", said, []]
+    leaf = lambda said: ["", said, said]
     page = ["b", 0, [["p", 0, [leaf(1)]], ["x", 0, []], ["p", 0, [leaf(2)]]]]
-    assert html_text.align(page, ["b", 0, [["p", 0, [leaf(7)]], ["p", 0, [leaf(8)]]]]) == (5, [(".0.0", 1), (".1.0", 2)])
+    assert html_text.align(page, ["b", 0, [["p", 0, [leaf(7)]], ["p", 0, [leaf(8)]]]]) == (5, [(".0.0", 1, 1), (".1.0", 2, 2)])
 
 
 marks = st.sampled_from(["\\", "###", "</turn>", "\n", "### assistant: ", "a", " ", "é", "\n</turn>\n"])
