@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from cartwright.functions.money import exact, exact_sum, to_double
 
 
+def _shares(items: DataFrame, column: str) -> DataFrame:
+    """The part of each order's net amount that falls to each value of ``column``, as ``_part``."""
+    value = F.col("quantity") * F.col("unit_price")
+    lines = items.groupBy("order_id", column).agg(
+        F.coalesce(F.sum(F.when(value > 0, exact(value))), F.lit(0)).alias("_value"), F.count(F.lit(1)).alias("_lines")
+    )
+    order = Window.partitionBy("order_id")
+    all_value, all_lines = F.sum("_value").over(order), F.sum("_lines").over(order)
+    part = F.when(all_value > 0, to_double("_value") / to_double(all_value)).otherwise(F.col("_lines") / all_lines)
+    return lines.withColumn("_part", part)
+
+
 def product_net_revenue(order_grain: DataFrame, items: DataFrame) -> DataFrame:
     """Net revenue per product, each order's net amount shared out over its lines by line value.
 
@@ -17,15 +29,8 @@ def product_net_revenue(order_grain: DataFrame, items: DataFrame) -> DataFrame:
     total is taken.
     """
     nets = order_grain.groupBy("order_id").agg(exact_sum("net_amount").alias("_net"))
-    value = F.col("quantity") * F.col("unit_price")
-    lines = items.groupBy("order_id", "product_id").agg(
-        F.coalesce(F.sum(F.when(value > 0, exact(value))), F.lit(0)).alias("_value"), F.count(F.lit(1)).alias("_lines")
-    )
-    order = Window.partitionBy("order_id")
-    all_value, all_lines = F.sum("_value").over(order), F.sum("_lines").over(order)
-    part = F.when(all_value > 0, to_double("_value") / to_double(all_value)).otherwise(F.col("_lines") / all_lines)
     return (
-        lines.withColumn("_part", part)
+        _shares(items, "product_id")
         .join(nets, "order_id")
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("orders"), exact_sum(to_double("_net") * F.col("_part")).alias("_revenue"))
@@ -64,3 +69,18 @@ def frequent_product_pairs(items: DataFrame, order_ids: DataFrame, min_orders: i
         .withColumn("lift", together.cast("double") * all_baskets / (F.col("orders_a").cast("double") * F.col("orders_b")))
         .select("product_a", "product_b", "orders_together", "orders_a", "orders_b", "lift")
     )
+
+
+def revenue_subtotals(order_grain: DataFrame, items: DataFrame) -> DataFrame:
+    """Net revenue and orders by country, customer tier and category, with every subtotal and the grand total.
+
+    Revenue is shared out over lines as in :func:`product_net_revenue`.  One
+    aggregate over rows per order and category gives all eight groupings;
+    ``by_*`` tells a subtotal from a group of NULL values.
+    """
+    keys = ["country", "customer_tier", "category"]
+    nets = order_grain.groupBy("order_id", "country", "customer_tier").agg(exact_sum("net_amount").alias("_net"))
+    shares = _shares(items, "category").join(nets, "order_id").withColumn("_share", to_double("_net") * F.col("_part"))
+    by = [(F.grouping(k) == 0).alias(f"by_{name}") for k, name in zip(keys, ("country", "tier", "category"))]
+    totals = shares.cube(*keys).agg(*by, F.count_distinct("order_id").alias("orders"), exact_sum("_share").alias("_revenue"))
+    return totals.select(*keys, "by_country", "by_tier", "by_category", "orders", to_double("_revenue").alias("net_revenue"))

@@ -439,6 +439,19 @@ SELECT product_id, count(DISTINCT order_id) AS orders, sum(net_amount * part) AS
 FROM parts JOIN (SELECT order_id, net_amount FROM order_grain) USING (order_id) GROUP BY product_id""",
 )
 
+REVENUE_SUBTOTALS_SQL = _with(
+    """, lines AS (
+    SELECT order_id, category, CASE WHEN quantity * unit_price > 0 THEN quantity * unit_price ELSE 0 END AS v FROM clean_items
+),
+parts AS (
+    SELECT order_id, category, CASE WHEN sum(v) OVER o > 0 THEN v / sum(v) OVER o ELSE 1 / count(*) OVER o END AS part
+    FROM lines WINDOW o AS (PARTITION BY order_id)
+)
+SELECT country, customer_tier, category, grouping(country) = 0 AS by_country, grouping(customer_tier) = 0 AS by_tier,
+       grouping(category) = 0 AS by_category, count(DISTINCT order_id) AS orders, sum(net_amount * part) AS net_revenue
+FROM parts JOIN order_grain USING (order_id) GROUP BY CUBE (country, customer_tier, category)""",
+)
+
 FREQUENT_PRODUCT_PAIRS_SQL = _with(
     """, baskets AS (
     SELECT DISTINCT order_id, product_id FROM clean_items

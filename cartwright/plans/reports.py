@@ -241,6 +241,12 @@ def product_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_net_revenue(layer.order_grain, layer.clean_items)
 
 
+def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue by country, customer tier and category, with all subtotals."""
+    layer = CommerceLayer(spark, data_dir)
+    return products.revenue_subtotals(layer.order_grain, layer.clean_items)
+
+
 def frequent_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     layer = CommerceLayer(spark, data_dir)
     return products.frequent_product_pairs(layer.clean_items, layer.order_keys)

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cartwright.operators import as_of, visits
+from cartwright.operators import as_of, audience, visits
 from cartwright.streaming import event_stream, feed_stream, sales_close
 from cartwright.tables import EVENTS, ORDER_FEED
 from tests.fixtures import feed_rows
@@ -144,3 +144,32 @@ def test_days_close_once_and_late_lines_are_set_apart(spark):
     assert published[0] == {None: (0, None, 1)}
     assert published[1] == {None: (0, None, 1), "2024-01-01": (2, 50.0, 1), "2023-11-01": (0, None, 1)}
     assert published[2] == published[1] | {"2024-01-01": (2, 50.0, 2), "2024-01-15": (1, 7.0, 1)}
+
+
+def test_active_users_come_from_stored_days(spark, events):
+    rows = [(u, at(1_440 * day), "view") for day in (0, 1, 9, 40) for u in range(day * 200, day * 200 + 1_000)]
+    path = f"{tempfile.mkdtemp()}/users"
+    table = events(rows)
+    audience.store_daily_users(table, path)
+    first = sorted(map(tuple, audience.trailing_active_users(spark, path).collect()))
+    audience.store_daily_users(table.where(F.col("ts") < F.lit(at(2_000))), path)  # two days again
+    assert sorted(map(tuple, audience.trailing_active_users(spark, path).collect())) == first
+    assert len(first) == 41
+
+    def users(day: int, span: int) -> int:
+        return len({u for u, t, _ in rows if day - span < (t - START).days <= day})
+
+    for day, row in enumerate(first):
+        assert row[1:] == pytest.approx([users(day, n) for n in (1, 7, 30)], rel=0.05)
+
+
+def test_properties_of_events_are_profiled(spark):
+    texts = ['{"a": 1, "b": null}', '{"a": "1", "c": {"a": []}}', '{"\\u0061": [], "b": false}', "{}", "[1]", "nope", "", None, '{"a": 1} x', '{"a": 2.5}', '{"a": 1}]', '{"a": 1}}']
+    table = spark.createDataFrame([(i, None, None, None, None, t) for i, t in enumerate(texts * 2)], EVENTS.schema)
+    got = {r["property"]: tuple(r)[1:] for r in audience.event_props_profile(table).collect()}
+    assert got == {
+        "a": (8, 8, ["array", "number", "string"], 8 / 24),
+        "b": (4, 2, ["boolean", "null"], 2 / 24),
+        "c": (2, 2, ["object"], 2 / 24),
+        None: (12, 0, [], 0.0),
+    }
