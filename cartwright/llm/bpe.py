@@ -39,7 +39,7 @@ _CUT = re.compile(f" (?=[^{_SPACE}])")
 _INNER_SPACE = re.compile(f" (?:[{_SPACE}]|$)")
 _FOREVER = 1 << 40
 #: Bytes that each generation of a cache may take in a Python worker, about.
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 96 << 20
 #: What an entry takes besides its text and its tokens: the slot and the objects' heads.
 _ENTRY_BYTES = 250
 
@@ -89,7 +89,7 @@ class _Arcs(dict):
         self.follows = follows
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
-        if len(self) * _ENTRY_BYTES >= _REMEMBERED_BYTES:
+        if len(self) * _ENTRY_BYTES >= _REMEMBERED_BYTES // 2:
             self.clear()
         found = self[pair] = self.follows(*pair)
         return found
@@ -141,6 +141,7 @@ class TokenAutomaton:
             if not (self.labels[u] in self.ids and self.labels[v] in self.ids and self.follows(u, v, k)):
                 del self.ids[self.labels[w]]  # no text ever leads to this merge
         self.sizes = _token_sizes(self.ids)
+        self.numerals = {i: str(i) for i in self.labels}
         self.words = re.compile(self.pattern)
         marked = sorted(self.special, key=len, reverse=True)
         self.marks = re.compile("(" + "|".join(map(re.escape, marked)) + ")") if marked else None
@@ -255,7 +256,7 @@ def _digest_columns(automaton: TokenAutomaton, texts: pa.Array) -> pa.StructArra
     for text in texts:
         ids = automaton.encode(text.as_py() or "")
         counts.append(len(ids))
-        of_ids.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+        of_ids.append(hashlib.sha256(",".join(map(automaton.numerals.__getitem__, ids)).encode()).hexdigest())
         of_texts.append(hashlib.sha256(automaton.decode(ids).encode()).hexdigest())
     columns = [pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())]
     return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
