@@ -5,7 +5,7 @@
 * :func:`write_order_history` — write every state of the landed orders with its
   time span to a history table.
 * :func:`upsert_orders_into` — merge the latest landed version of each order
-  into a bucketed orders table in place, writing only those versions
+  into an orders table in place, writing only those versions
   (:func:`upsert_orders` writes the merged table to a new location instead).
 * :func:`refresh_enriched` — after an upsert, rewrite only the year/month
   partitions of the enriched dataset that hold a changed order, before or
@@ -14,15 +14,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.operators import enrichment, feed
+from cartwright.plans import order_table
 from cartwright.plans.batch_job import with_calendar_partitions
 from cartwright.sources import sinks
-from cartwright.sources import buckets as bk
 from cartwright.sources.scratch import Materialized
-from cartwright.tables import CLEAN_ORDER_COLUMNS, VERSION_COLUMNS, VERSIONED_ORDER_SCHEMA
+from cartwright.tables import CLEAN_ORDER_COLUMNS
 
 
 def ingest_feed(feed_lines: DataFrame, orders_path: str, quarantine_path: str) -> None:
@@ -42,23 +44,15 @@ def upsert_orders(target: DataFrame, feed_lines: DataFrame, path: str) -> None:
     sinks.write_table(feed.upsert(target, latest).select(*CLEAN_ORDER_COLUMNS), path)
 
 
-def upsert_orders_into(spark: SparkSession, target_path: str, feed_lines: DataFrame) -> list[int]:
-    """Merge the latest landed version of each order into the bucketed orders table in place.
+def upsert_orders_into(target_path: str, feed_lines: DataFrame) -> None:
+    """Merge the latest landed version of each order into the orders table in place.
 
-    The table at ``target_path`` is an order-id-bucketed orders table (see
-    :func:`cartwright.streaming.feed_stream.init_target`).  Every row of an
-    order id with a landed version is replaced by that version, new order ids
-    are inserted, and only the landed versions are written.  The table
-    keeps each row's landed version, so running it again with the same or an
-    older feed changes nothing.  Returns the touched buckets.
+    The table at ``target_path`` is one of :mod:`cartwright.plans.order_table`.
+    Every row of an order id with a landed version is replaced by that version
+    and new order ids are inserted.  Running it again with the same or an older
+    feed changes nothing.
     """
-    buckets = bk.recorded_bucket_count(spark, target_path)
-    if buckets is None:
-        raise ValueError(f"{target_path} is not a bucketed orders table")
-    latest = feed.latest_versions(feed.versions(feed_lines)).select(*VERSIONED_ORDER_SCHEMA.fieldNames())
-    return bk.upsert_latest(
-        spark, target_path, VERSIONED_ORDER_SCHEMA, "order_id", VERSION_COLUMNS, bk.with_bucket(latest, "order_id", buckets)
-    )
+    order_table.append_versions(feed.latest_versions(feed.versions(feed_lines)), target_path)
 
 
 def _partition_key(year: F.Column, month: F.Column) -> F.Column:
@@ -73,43 +67,53 @@ def _key_of(year, month) -> int:
 def refresh_enriched(
     spark: SparkSession,
     dataset_path: str,
-    new_enriched: DataFrame,
-    changed_order_ids: DataFrame,
+    orders: DataFrame,
+    enriched_for: Callable[[DataFrame], DataFrame],
+    changed_order_ids: DataFrame | None = None,
 ) -> list[tuple]:
     """Rewrite the partitions of ``dataset_path`` in which a changed order's rows differ.
 
-    ``changed_order_ids`` names the orders that may have changed, and
-    ``new_enriched`` holds their enriched rows after the change; rows of other
-    orders are not needed.  Both are compared by count and sum of hashes with
-    what the dataset holds, so a rerun finds no difference and writes nothing.
-    A partition with a difference gets the new rows and keeps those of all other
-    orders; one left with no rows holds an empty file.  A refresh that an earlier
-    run left half way is finished first.  Only partition keys, at most one per
-    calendar month, are gathered on the driver.  Returns the touched keys.
+    ``orders`` are all orders after the change, and ``enriched_for`` gives the
+    enriched rows of some of them.  The rows of ``changed_order_ids`` are compared
+    by count and sum of hashes with what the dataset holds, so a rerun finds no
+    difference and writes nothing.  A partition with a difference is built anew
+    from its orders; one left with no rows holds an empty file.
+
+    Without ``changed_order_ids`` all orders are compared.  That costs a full
+    enrichment, and repairs a dataset whose last refresh stopped while partitions
+    were being swapped.  Only partition keys, at most one per calendar month, are
+    gathered on the driver.  Returns the touched keys.
     """
-    data_schema = new_enriched.select(*enrichment.ENRICHED_COLUMNS).schema
     row_hash = F.xxhash64(*enrichment.ENRICHED_COLUMNS).cast("decimal(38,0)")
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         return rows.select("order_id", "year", "month", F.lit(sign).alias("n"), (row_hash * F.lit(sign)).alias("h"))
 
-    sinks.finish_replacements(spark, dataset_path, data_schema)
-    old_rows = sinks.read_partitioned(spark, dataset_path, data_schema)
-    with Materialized(changed_order_ids.select("order_id").dropDuplicates(), "changed-orders") as ids:
-        own = new_enriched.join(ids, "order_id", "left_semi").select(*enrichment.ENRICHED_COLUMNS)
-        with Materialized(with_calendar_partitions(own), "changed-rows") as new_rows:
-            differing = (
-                signed(old_rows.join(ids, "order_id", "left_semi"), -1)
-                .unionByName(signed(new_rows, 1))
-                .groupBy("year", "month", "order_id")
-                .agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
-                .where((F.col("n") != 0) | (F.col("h") != 0))
-            )
-            touched = [(r["year"], r["month"]) for r in differing.select("year", "month").distinct().collect()]
-            touched.sort(key=lambda k: (k[0] is None, k))
-            if touched:
-                in_touched = _partition_key(F.col("year"), F.col("month")).isin([_key_of(y, m) for y, m in touched])
-                others = old_rows.where(in_touched).join(ids, "order_id", "left_anti")
-                rows = others.unionByName(new_rows.where(in_touched))
-                sinks.replace_partitions(rows, dataset_path, data_schema, touched)
+    with Materialized(orders.select(*CLEAN_ORDER_COLUMNS), "orders") as orders:
+        compared = orders
+        data_schema = enriched_for(orders).select(*enrichment.ENRICHED_COLUMNS).schema
+        old_rows = sinks.read_partitioned(spark, dataset_path, data_schema)
+        if changed_order_ids is not None:
+            compared = orders.join(changed_order_ids.select("order_id"), "order_id", "left_semi")
+            old_rows = old_rows.join(changed_order_ids.select("order_id"), "order_id", "left_semi")
+        differing = (
+            signed(old_rows, -1)
+            .unionByName(signed(with_calendar_partitions(enriched_for(compared)), 1))
+            .groupBy("year", "month", "order_id")
+            .agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
+            .where((F.col("n") != 0) | (F.col("h") != 0))
+        )
+        touched = [(r["year"], r["month"]) for r in differing.select("year", "month").distinct().collect()]
+        touched.sort(key=lambda k: (k[0] is None, k))
+        if not touched:
+            return []
+        key = _partition_key(F.col("year"), F.col("month"))
+        theirs = with_calendar_partitions(orders).where(key.isin([_key_of(*k) for k in touched]))
+        rows = with_calendar_partitions(enriched_for(theirs.drop("year", "month")).select(*enrichment.ENRICHED_COLUMNS))
+        written = Observation()
+        counts = [F.count_if(key == F.lit(_key_of(*k))).alias(str(_key_of(*k))) for k in touched]
+        sinks.overwrite_partitions(rows.observe(written, *counts), dataset_path)
+        for year, month in touched:
+            if not written.get[str(_key_of(year, month))]:
+                sinks.empty_partition(spark, dataset_path, data_schema, {"year": year, "month": month})
     return touched

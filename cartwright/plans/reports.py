@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from cartwright.functions.dates import normalize_date, year_month
 from cartwright.functions.money import net_amount as net_amount_of
 from cartwright.operators import analytics, as_of, cleaning, enrichment, feed, products, quality, returns
-from cartwright.plans import batch_job, feed_jobs
+from cartwright.plans import batch_job, feed_jobs, order_table
 from cartwright.plans.layer import CommerceLayer
 from cartwright.sources import sinks
 from cartwright.sources.loading import load_counts
 from cartwright.sources.scratch import new_folder
-from cartwright.streaming import feed_stream
 from cartwright.tables import CLEAN_ORDER_COLUMNS, CUSTOMERS, ORDERS, RETURNS, SOURCE_TABLES
 from cartwright.operators.enrichment import ORPHAN_COLUMNS
 
@@ -429,18 +428,18 @@ def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean orders as a bucketed table, merge the feed into it in place, read it back."""
+    """Write the clean orders as a table, merge the feed into it in place, read it back."""
     layer = CommerceLayer(spark, data_dir)
     path = f"{new_folder(spark, 'orders-upsert')}/orders"
-    feed_stream.init_target(layer.clean_orders, path)
-    feed_jobs.upsert_orders_into(spark, path, layer.raw_feed)
-    return feed_stream.read_orders_table(spark, path)
+    order_table.create_orders(layer.clean_orders, path)
+    feed_jobs.upsert_orders_into(path, layer.raw_feed)
+    return order_table.read_orders(spark, path)
 
 
 def enriched_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched dataset, upsert the feed, refresh touched months; read it back."""
     layer = CommerceLayer(spark, data_dir)
     path, enriched = _written_enriched(spark, data_dir)
-    feed_jobs.refresh_enriched(spark, path, layer.enriched_for(layer.feed_latest), layer.feed_latest)
+    feed_jobs.refresh_enriched(spark, path, layer.upserted_orders, layer.enriched_for, layer.feed_latest)
     return sinks.read_partitioned(spark, path, enriched.schema)
 

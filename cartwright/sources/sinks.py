@@ -2,32 +2,22 @@
 
 * Partitioned Parquet: the enriched table by ``year``/``month``.  A full
   write replaces the whole dataset (static overwrite); a refresh replaces
-  only the partitions it is given, from a full copy of their new rows that
-  is kept until they are in place.
+  only the partitions it is given rows for (dynamic overwrite).
 * Single-file CSV: a small report, one headed file.
 * Plain Parquet table: side outputs such as orphaned lines.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from cartwright.sources.scratch import hadoop_fs, path_exists, read_text, write_text
-
 #: Keep spaces at the ends of values, and double the quotes inside them instead of using backslashes.
 CSV_AS_WRITTEN = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quote": '"', "escape": '"'}
 
 PARTITION_COLUMNS = ("year", "month")
 
-# Inside a dataset, hidden from readers: new rows of partitions that are being replaced.
-_PENDING = "_pending"
-_KEYS, _APPLIED = "_keys", "_applied"
-
 
 def with_partition_schema(schema: StructType, columns=PARTITION_COLUMNS) -> StructType:
     return StructType(list(schema.fields) + [StructField(c, IntegerType(), True) for c in columns])
@@ -75,45 +65,6 @@ def empty_partition(spark: SparkSession, path: str, data_schema: StructType, val
     )
 
 
-def replace_partitions(df: DataFrame, path: str, data_schema: StructType, keys: list[tuple]) -> None:
-    """Make each partition in ``keys`` hold exactly the rows that ``df`` has for it.
-
-    ``df`` may read the dataset itself: its rows are written aside in full, then
-    put in place.  If that stops half way, :func:`finish_replacements` repeats it
-    from the rows written aside.
-    """
-    spark = df.sparkSession
-    staged = f"{path.rstrip('/')}/{_PENDING}/{uuid.uuid4().hex}"
-    df.hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(staged)
-    write_text(spark, f"{staged}/{_KEYS}", json.dumps(keys))
-    _put_in_place(spark, staged, path, data_schema)
-    fs, own = hadoop_fs(spark, staged)
-    fs.delete(own, True)
-
-
-def finish_replacements(spark: SparkSession, path: str, data_schema: StructType) -> None:
-    """Repeat the partition replacements that an earlier run wrote aside but did not finish."""
-    folder = f"{path.rstrip('/')}/{_PENDING}"
-    if not path_exists(spark, folder):
-        return
-    fs, hpath = hadoop_fs(spark, folder)
-    for status in sorted(fs.listStatus(hpath), key=lambda st: st.getModificationTime()):
-        staged = f"{folder}/{status.getPath().getName()}"
-        if path_exists(spark, f"{staged}/{_KEYS}") and not path_exists(spark, f"{staged}/{_APPLIED}"):
-            _put_in_place(spark, staged, path, data_schema)
-
-
-def _put_in_place(spark: SparkSession, staged: str, path: str, data_schema: StructType) -> None:
-    rows = read_partitioned(spark, staged, data_schema)
-    held = {tuple(r) for r in rows.select(*PARTITION_COLUMNS).distinct().collect()}
-    if held:
-        overwrite_partitions(rows, path)
-    for key in map(tuple, json.loads(read_text(spark, f"{staged}/{_KEYS}"))):
-        if key not in held:
-            empty_partition(spark, path, data_schema, dict(zip(PARTITION_COLUMNS, key)))
-    write_text(spark, f"{staged}/{_APPLIED}", "")
-
-
 def read_partitioned(spark: SparkSession, path: str, data_schema: StructType, columns=PARTITION_COLUMNS) -> DataFrame:
     """Read a partitioned dataset with its partition columns typed as INT."""
     return spark.read.schema(with_partition_schema(data_schema, columns)).parquet(path)

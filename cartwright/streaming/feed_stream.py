@@ -10,7 +10,7 @@ on where micro-batch boundaries fall.
 * :func:`start_ingest` — quarantine table and deduplicated, cleaned orders
   table, both append-only file sinks (exactly once through the sink log).
 * :func:`start_upsert` — merges the latest version of each landed order into
-  a bucketed orders table.
+  an orders table (:mod:`cartwright.plans.order_table`).
 * :func:`start_order_state` — keeps the latest version of every landed order
   and, from it, monthly order totals and per-customer rolling order counts.
 
@@ -23,9 +23,6 @@ store provider.
 
 from __future__ import annotations
 
-import re
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,24 +33,13 @@ from cartwright.functions.money import EXACT, exact, net_amount
 from cartwright.operators import feed
 from cartwright.operators.analytics import rolling_order_counts
 from cartwright.operators.cleaning import flag_negative_amount, require_keys
-from cartwright.sources.scratch import hadoop_fs, path_exists
-from cartwright.sources import buckets as bk
-from cartwright.tables import (
-    CLEAN_ORDER_COLUMNS,
-    ORDER_FEED,
-    ORDERS,
-    VERSION_COLUMNS,
-    VERSIONED_ORDER_SCHEMA,
-)
+from cartwright.plans import order_table
+from cartwright.sources.scratch import path_exists
+from cartwright.tables import CLEAN_ORDER_COLUMNS, ORDER_FEED, ORDERS, VERSIONED_ORDER_SCHEMA
 
 LOOKBACK_DAYS = 7
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """Key buckets of the merged tables: the session's shuffle partition count."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of landed lines from Parquet files appearing under ``landing_dir``."""
     reader = spark.readStream.schema(ORDER_FEED.schema)
@@ -106,43 +92,18 @@ def _latest_stream(lines: DataFrame) -> DataFrame:
 
 # upsert -----------------------------------------------------------------------
 
-def init_target(orders: DataFrame, target_path: str, buckets: int | None = None) -> None:
-    """Write the initial orders table (for example the clean orders) in order-id buckets.
-
-    Rows start without a landed version; any landed version replaces them.
-    """
-    buckets = buckets or default_buckets(orders.sparkSession)
-    unversioned = orders.select(
-        *CLEAN_ORDER_COLUMNS,
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in VERSIONED_ORDER_SCHEMA.fields[len(CLEAN_ORDER_COLUMNS):]],
-    )
-    bk.write_bucketed(unversioned, target_path, "order_id", buckets)
-
-
 def start_upsert(
-    lines: DataFrame,
-    target_path: str,
-    checkpoint_path: str,
-    buckets: int | None = None,
-    available_now: bool = False,
+    lines: DataFrame, target_path: str, checkpoint_path: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Merge each micro-batch's changed orders into the bucketed orders table.
+    """Merge each micro-batch's changed orders into the orders table at ``target_path``.
 
     Every target row of a changed order id is replaced by its latest version
     unless the table already holds a later one; new order ids are inserted;
-    other rows stay.
+    other rows stay.  A micro-batch repeated after a stop changes nothing.
     """
-    spark = lines.sparkSession
-    buckets = buckets or default_buckets(spark)
-    bk.pin_bucket_count(spark, target_path, buckets)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*VERSIONED_ORDER_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            changed = bk.with_bucket(batch, "order_id", buckets)
-            bk.upsert_latest(spark, target_path, VERSIONED_ORDER_SCHEMA, "order_id", VERSION_COLUMNS, changed)
-        finally:
-            batch.unpersist()
+        order_table.append_versions(batch, target_path)
 
     writer = (
         _latest_stream(lines)
@@ -153,17 +114,11 @@ def start_upsert(
     return _start(writer, available_now)
 
 
-def read_orders_table(spark: SparkSession, target_path: str) -> DataFrame:
-    return _latest_orders(spark, target_path).select(*CLEAN_ORDER_COLUMNS)
-
-
-def _latest_orders(spark: SparkSession, path: str, touched: list[int] | None = None) -> DataFrame:
-    return bk.read_latest(spark, path, VERSIONED_ORDER_SCHEMA, "order_id", VERSION_COLUMNS, touched)
-
-
 # order state: monthly totals and rolling counts ----------------------------------
 
-MONTHLY_STATE = StructType(
+VERSIONS, MONTHS, COUNTS = "versions", "months", "counts"
+
+MONTH_CHANGES = StructType(
     [
         StructField("year_month", StringType(), True),
         StructField("orders", LongType(), True),
@@ -171,18 +126,15 @@ MONTHLY_STATE = StructType(
         StructField("net_count", LongType(), True),
     ]
 )
-CUSTOMER_ORDERS = StructType(
-    [
-        StructField("order_id", StringType(), True),
-        StructField("customer_id", StringType(), True),
-        StructField("order_date", StringType(), True),
-    ]
+CUSTOMER_ORDERS = ["order_id", "customer_id", "order_date"]
+ROLLING = StructType(
+    [StructField(c, StringType(), True) for c in CUSTOMER_ORDERS]
+    + [StructField("rolling_7d_order_count", LongType(), True)]
 )
-ROLLING = StructType(list(CUSTOMER_ORDERS.fields) + [StructField("rolling_7d_order_count", LongType(), True)])
-_SNAPSHOT = re.compile(r"^v=(\d+)$")
+_SCHEMAS = {VERSIONS: VERSIONED_ORDER_SCHEMA, MONTHS: MONTH_CHANGES, COUNTS: ROLLING}
 
 
-def _month_deltas(rows: DataFrame, sign: int) -> DataFrame:
+def _month_changes(rows: DataFrame, sign: int) -> DataFrame:
     """Each order's contribution to its month, with ``sign`` +1 (add) or -1 (retract)."""
     net = exact(net_amount())
     return rows.select(
@@ -193,113 +145,77 @@ def _month_deltas(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _newest_snapshot(spark: SparkSession, root: str) -> int | None:
-    """Highest batch id with a completed monthly snapshot under ``root``."""
-    if not path_exists(spark, root):
-        return None
-    fs, hpath = hadoop_fs(spark, root)
-    done = []
-    for status in fs.listStatus(hpath):
-        m = _SNAPSHOT.match(status.getPath().getName())
-        if m and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(m.group(1)))
-    return max(done) if done else None
+def _summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("year_month").agg(
+        F.sum("orders").alias("orders"), F.sum("net_sum").cast(EXACT).alias("net_sum"), F.sum("net_count").alias("net_count")
+    )
+
+
+def _newest_counts(counts: DataFrame) -> DataFrame:
+    """Each order's count from the last micro-batch that counted it."""
+    newest = F.max_by(F.struct("customer_id", "order_date", "rolling_7d_order_count"), "batch").alias("v")
+    return counts.groupBy("order_id").agg(newest).select("order_id", "v.*")
 
 
-def _snapshot(spark: SparkSession, root: str, version: int | None) -> DataFrame:
-    if version is None:
-        return spark.createDataFrame([], MONTHLY_STATE)
-    return spark.read.schema(MONTHLY_STATE).parquet(f"{root}/v={version}")
+def _batches(spark: SparkSession, state_path: str, table: str) -> DataFrame:
+    """Rows of one state table with the ``batch`` that wrote them; none before the first batch."""
+    schema = StructType([*_SCHEMAS[table].fields, StructField("batch", LongType(), True)])
+    path = f"{state_path}/{table}"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def start_order_state(
     lines: DataFrame,
     state_path: str,
     checkpoint_path: str,
-    buckets: int | None = None,
     lookback_days: int = LOOKBACK_DAYS,
     monthly: bool = True,
     rolling: bool = True,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Keep latest versions, monthly totals and rolling counts under ``state_path``.
+    """Keep order versions, monthly totals and rolling counts under ``state_path``.
 
     ``monthly`` and ``rolling`` choose which derived tables are maintained;
-    the latest versions always are.
-
-    Layout: ``latest/`` (latest version per order, order-id buckets),
-    ``monthly/v=<batch>/`` (monthly totals after each batch),
-    ``by_customer/`` and ``rolling/`` (customer-id buckets).  Each
-    micro-batch, in order:
-
-    1. retracts the old versions of its changed orders from their months and
-       adds the new versions (exact decimal deltas), writing a new snapshot
-       unless one for this batch is already complete;
-    2. moves changed orders between customer buckets and recomputes the
-       rolling counts of the touched customer buckets only;
-    3. merges the new versions into ``latest/``.
-
-    Steps 1 and 2 read ``latest/`` before step 3 changes it, so a batch
-    replayed after a stop at any point gives the same tables.
-
-    The state belongs to its checkpoint, whose batch numbers it records: a new
-    checkpoint over kept state is refused, since its batches would be skipped.
+    the versions always are.  Each micro-batch writes one Parquet folder per
+    table, named for its number:
+
+    * ``versions``: the new latest version of every order that changed;
+    * ``months``: what these changes add to and take from each month, as exact
+      decimals, so a month's total is the sum over all batches;
+    * ``counts``: the rolling counts of all orders of the customers concerned.
+
+    A batch repeated after a stop reads only earlier batches and writes its own
+    folders anew, so every line counts once.  For the same reason the state
+    belongs to its checkpoint: a new checkpoint over kept state is refused.
+    :func:`rewrite_order_state` merges old batches.
     """
-    spark = lines.sparkSession
-    if not path_exists(spark, f"{checkpoint_path}/metadata") and bk.bucket_versions(spark, f"{state_path}/latest"):
+    if not path_exists(lines.sparkSession, f"{checkpoint_path}/metadata") and path_exists(
+        lines.sparkSession, f"{state_path}/{VERSIONS}"
+    ):
         raise ValueError(f"{state_path} holds the state of another checkpoint than {checkpoint_path}")
-    buckets = buckets or default_buckets(spark)
-    latest_path, monthly_path = f"{state_path}/latest", f"{state_path}/monthly"
-    by_customer_path, rolling_path = f"{state_path}/by_customer", f"{state_path}/rolling"
-    for table in (latest_path, by_customer_path, rolling_path) if rolling else (latest_path,):
-        bk.pin_bucket_count(spark, table, buckets)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*VERSIONED_ORDER_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
-        held = [batch]
-        try:
-            new = bk.with_bucket(batch, "order_id", buckets)
-            touched = bk.touched_buckets(new)
-            if not touched:
-                return
-            old = (
-                _latest_orders(spark, latest_path, touched)
-                .join(new.select("order_id"), "order_id", "left_semi")
-                .persist(StorageLevel.MEMORY_AND_DISK)
+        spark = batch.sparkSession
+
+        def write(rows: DataFrame, table: str) -> None:
+            rows.select(*_SCHEMAS[table].fieldNames()).hint("rebalance").write.mode("overwrite").parquet(
+                f"{state_path}/{table}/batch={batch_id}"
             )
-            held.append(old)
-
-            last = _newest_snapshot(spark, monthly_path) if monthly else None
-            if monthly and (last is None or last < batch_id):
-                totals = (
-                    _snapshot(spark, monthly_path, last)
-                    .unionByName(_month_deltas(old, -1))
-                    .unionByName(_month_deltas(new, 1))
-                    .groupBy("year_month")
-                    .agg(
-                        F.sum("orders").alias("orders"),
-                        F.sum("net_sum").cast(EXACT).alias("net_sum"),
-                        F.sum("net_count").alias("net_count"),
-                    )
-                    .where(F.col("orders") != F.lit(0))
-                )
-                totals.coalesce(1).write.mode("overwrite").parquet(f"{monthly_path}/v={batch_id}")
-
-            if rolling:
-                moved_out = bk.with_bucket(old.select(*CUSTOMER_ORDERS.fieldNames()), "customer_id", buckets)
-                moved_in = bk.with_bucket(new.select(*CUSTOMER_ORDERS.fieldNames()), "customer_id", buckets)
-                customer_buckets = bk.touched_buckets(moved_out, moved_in)
-                bk.merge(spark, by_customer_path, CUSTOMER_ORDERS, "order_id", moved_in, moved_in, customer_buckets)
-                orders = bk.read_bucketed(spark, by_customer_path, CUSTOMER_ORDERS, customer_buckets).drop(bk.BUCKET)
-                counted = rolling_order_counts(orders, lookback_days, keep=CUSTOMER_ORDERS.fieldNames())
-                bk.replace_buckets(
-                    spark, rolling_path, ROLLING, bk.with_bucket(counted, "customer_id", buckets), customer_buckets
-                )
-
-            bk.upsert_latest(spark, latest_path, VERSIONED_ORDER_SCHEMA, "order_id", VERSION_COLUMNS, new)
-        finally:
-            for df in held:
-                df.unpersist()
+
+        write(batch, VERSIONS)
+        versions = _batches(spark, state_path, VERSIONS).where(F.col("batch") <= batch_id)
+        new = versions.where(F.col("batch") == batch_id)
+        changed = versions.join(new.select("order_id"), "order_id", "left_semi")
+        if monthly:
+            before = feed.latest_versions(changed.where(F.col("batch") < batch_id))
+            write(_summed(_month_changes(before, -1).unionByName(_month_changes(new, 1))), MONTHS)
+        if rolling:
+            # Customers that have or ever had a changed order, and all orders that were ever theirs.
+            customers = changed.select("customer_id").distinct()
+            theirs = versions.join(customers, "customer_id", "left_semi").select("order_id").distinct()
+            orders = feed.latest_versions(versions.join(theirs, "order_id", "left_semi"))
+            orders = orders.join(customers, "customer_id", "left_semi").select(*CUSTOMER_ORDERS)
+            write(rolling_order_counts(orders, lookback_days, keep=CUSTOMER_ORDERS), COUNTS)
 
     writer = (
         _latest_stream(lines)
@@ -310,19 +226,35 @@ def start_order_state(
     return _start(writer, available_now)
 
 
+def rewrite_order_state(spark: SparkSession, state_path: str, new_path: str) -> None:
+    """Write the state of a stopped stream to ``new_path``, with all batches but the last merged into one.
+
+    The stream then goes on there with its old checkpoint.  The last batch stays
+    apart, because a restart may repeat it.
+    """
+    last = _batches(spark, state_path, VERSIONS).agg(F.max("batch")).first()[0]
+    merged = {VERSIONS: feed.latest_versions, MONTHS: _summed, COUNTS: _newest_counts}
+    for table, merge in merged.items():
+        rows = _batches(spark, state_path, table)
+        old = merge(rows.where(F.col("batch") < last)).withColumn("batch", F.lit(-1).cast("long"))
+        both = old.select(*rows.columns).unionByName(rows.where(F.col("batch") == last))
+        both.hint("rebalance", "batch").write.partitionBy("batch").parquet(f"{new_path}/{table}")
+
+
 def read_monthly_totals(spark: SparkSession, state_path: str) -> DataFrame:
-    """Monthly order count and net total (NULL when every net is NULL), newest snapshot."""
-    root = f"{state_path}/monthly"
-    return _snapshot(spark, root, _newest_snapshot(spark, root)).select(
+    """Monthly order count and net total (NULL when every net is NULL) of the latest versions."""
+    totals = _summed(_batches(spark, state_path, MONTHS)).where(F.col("orders") != F.lit(0))
+    return totals.select(
         "year_month",
-        F.col("orders").cast("long").alias("orders"),
+        "orders",
         F.when(F.col("net_count") > F.lit(0), F.col("net_sum").cast("double")).alias("net_total"),
     )
 
 
 def read_rolling_counts(spark: SparkSession, state_path: str) -> DataFrame:
-    return bk.read_bucketed(spark, f"{state_path}/rolling", ROLLING).select(*ROLLING.fieldNames())
+    return _newest_counts(_batches(spark, state_path, COUNTS)).select(*ROLLING.fieldNames())
 
 
 def read_latest(spark: SparkSession, state_path: str) -> DataFrame:
-    return _latest_orders(spark, f"{state_path}/latest").select(*CLEAN_ORDER_COLUMNS)
+    """The latest version of every landed order."""
+    return feed.latest_versions(_batches(spark, state_path, VERSIONS)).select(*CLEAN_ORDER_COLUMNS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwright.operators import quality
 from cartwright.operators.enrichment import ENRICHED_COLUMNS
-from cartwright.plans import batch_job, feed_jobs, reports
+from cartwright.plans import batch_job, feed_jobs, order_table, reports
 from cartwright.plans.layer import CommerceLayer
 from cartwright.sources import sinks
 from tests.fixtures import feed_rows, write_tables
@@ -82,7 +82,7 @@ def test_refresh_rewrites_only_touched_months(spark, tiny):
     sinks.write_partitioned(batch_job.with_calendar_partitions(layer.enriched), path)
     untouched = _files(f"{path}/year=__HIVE_DEFAULT_PARTITION__")
     new_enriched = reports.enrichment.enriched_orders(layer.with_customers_for(layer.upserted_orders), layer.clean_items)
-    touched = feed_jobs.refresh_enriched(spark, path, new_enriched, layer.feed_latest)
+    touched = feed_jobs.refresh_enriched(spark, path, layer.upserted_orders, layer.enriched_for, layer.feed_latest)
     assert touched == [(2023, 1), (2023, 2)]
     assert _files(f"{path}/year=__HIVE_DEFAULT_PARTITION__") == untouched
     schema = layer.enriched.select(*ENRICHED_COLUMNS).schema
@@ -91,7 +91,7 @@ def test_refresh_rewrites_only_touched_months(spark, tiny):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     moved = got.where(F.col("order_id") == "O2").select("month").distinct().collect()
     assert [r["month"] for r in moved] == [2]
-    again = feed_jobs.refresh_enriched(spark, path, new_enriched, layer.feed_latest)
+    again = feed_jobs.refresh_enriched(spark, path, layer.upserted_orders, layer.enriched_for, layer.feed_latest)
     assert again == []
     assert sorted(map(tuple, sinks.read_partitioned(spark, path, schema).collect()), key=str) == sorted(
         map(tuple, expected.collect()), key=str
@@ -139,24 +139,25 @@ def test_full_write_replaces_the_whole_dataset(spark):
 
 def test_batch_upsert_in_place_and_rerun(spark, tiny):
     from cartwright.operators import feed
-    from cartwright.streaming import feed_stream
     from cartwright.tables import CLEAN_ORDER_COLUMNS
 
     layer = CommerceLayer(spark, tiny)
     path = f"{tempfile.mkdtemp(prefix='cartwright-upsert-')}/orders"
-    feed_stream.init_target(layer.clean_orders, path, buckets=4)
+    order_table.create_orders(layer.clean_orders, path)
     untouched_before = _files(path)
-    touched = feed_jobs.upsert_orders_into(spark, path, layer.raw_feed)
+    feed_jobs.upsert_orders_into(path, layer.raw_feed)
     expected = sorted(map(tuple, feed.upsert(layer.clean_orders, layer.feed_latest).select(*CLEAN_ORDER_COLUMNS).collect()), key=str)
-    got = sorted(map(tuple, feed_stream.read_orders_table(spark, path).collect()), key=str)
+    got = sorted(map(tuple, order_table.read_orders(spark, path).collect()), key=str)
     assert got == expected
     after = _files(path)
     for name, mtime in untouched_before.items():
         assert after.get(name) == mtime
-    written = {int(name.split("bucket=")[1].split("/")[0]) for name in after if name not in untouched_before}
-    assert written == set(touched)
-    feed_jobs.upsert_orders_into(spark, path, layer.raw_feed)
-    assert sorted(map(tuple, feed_stream.read_orders_table(spark, path).collect()), key=str) == expected
+    feed_jobs.upsert_orders_into(path, layer.raw_feed)
+    assert sorted(map(tuple, order_table.read_orders(spark, path).collect()), key=str) == expected
+    order_table.rewrite_orders(spark, path, f"{path}-2")
+    assert spark.read.parquet(f"{path}-2").count() == len(expected)
+    feed_jobs.upsert_orders_into(f"{path}-2", layer.raw_feed)
+    assert sorted(map(tuple, order_table.read_orders(spark, f"{path}-2").collect()), key=str) == expected
 
 
 def test_batch_ingest_writes_quarantine_and_orders(spark, tiny):
@@ -174,14 +175,13 @@ def test_batch_ingest_writes_quarantine_and_orders(spark, tiny):
 
 
 def test_batch_upsert_never_applies_an_older_version(spark, tiny):
-    from cartwright.streaming import feed_stream
     from cartwright.tables import ORDER_FEED
 
     layer = CommerceLayer(spark, tiny)
     path = f"{tempfile.mkdtemp(prefix='cartwright-upsert-old-')}/orders"
-    feed_stream.init_target(layer.clean_orders, path, buckets=4)
-    feed_jobs.upsert_orders_into(spark, path, layer.raw_feed)
-    newer = sorted(map(tuple, feed_stream.read_orders_table(spark, path).collect()), key=str)
+    order_table.create_orders(layer.clean_orders, path)
+    feed_jobs.upsert_orders_into(path, layer.raw_feed)
+    newer = sorted(map(tuple, order_table.read_orders(spark, path).collect()), key=str)
     # Made-up older landed file: versions of O2 and O7 that arrived before the ones applied.
     older = spark.createDataFrame(
         feed_rows(
@@ -190,8 +190,8 @@ def test_batch_upsert_never_applies_an_older_version(spark, tiny):
         ),
         ORDER_FEED.schema,
     )
-    feed_jobs.upsert_orders_into(spark, path, older)
-    assert sorted(map(tuple, feed_stream.read_orders_table(spark, path).collect()), key=str) == newer
+    feed_jobs.upsert_orders_into(path, older)
+    assert sorted(map(tuple, order_table.read_orders(spark, path).collect()), key=str) == newer
 
 
 def test_arrival_lag_buckets(spark, tiny):
@@ -199,28 +199,6 @@ def test_arrival_lag_buckets(spark, tiny):
     assert [tuple(r) for r in rows] == [("2023-02", 3, 0, 2, 1, 0, 29)]
 
 
-def test_interrupted_merge_loses_nothing(spark, tiny, monkeypatch):
-    from cartwright.sources import buckets
-    from cartwright.streaming import feed_stream
-
-    layer = CommerceLayer(spark, tiny)
-    path = f"{tempfile.mkdtemp(prefix='cartwright-stop-')}/orders"
-    feed_stream.init_target(layer.clean_orders, path, buckets=4)
-    before = sorted(map(str, feed_stream.read_orders_table(spark, path).collect()))
-
-    def stop(*args):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(buckets, "_publish", stop)
-        feed_jobs.upsert_orders_into(spark, path, layer.raw_feed)
-    assert sorted(map(str, feed_stream.read_orders_table(spark, path).collect())) == before
-    feed_jobs.upsert_orders_into(spark, path, layer.raw_feed)
-    assert sorted(map(str, feed_stream.read_orders_table(spark, path).collect())) == sorted(
-        map(str, layer.upserted_orders.select(*feed_stream.CLEAN_ORDER_COLUMNS).collect())
-    )
-
-
 def test_job_from_csv_files_stores_rejects_and_orphans(spark, tiny):
     from cartwright.sources.sinks import CSV_AS_WRITTEN
     from cartwright.tables import SOURCE_TABLES
@@ -250,11 +228,10 @@ def test_loading_logs_rejects(spark, tiny, caplog):
     assert any("shop_orders: 1 of" in m for m in caplog.messages) and len(caplog.messages) == 4
 
 
-def test_interrupted_refresh_is_finished_by_the_next(spark, tiny, monkeypatch):
+def test_full_comparison_repairs_a_stopped_refresh(spark, tiny, monkeypatch):
     layer = CommerceLayer(spark, tiny)
     path = f"{tempfile.mkdtemp(prefix='cartwright-half-')}/enriched"
     sinks.write_partitioned(batch_job.with_calendar_partitions(layer.enriched), path)
-    changed = layer.enriched_for(layer.feed_latest)
 
     def lose_months(df, target, *args):
         """Stop after the old files of the touched months are gone, as a crash inside a commit can."""
@@ -264,30 +241,24 @@ def test_interrupted_refresh_is_finished_by_the_next(spark, tiny, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(sinks, "overwrite_partitions", lose_months)
-        feed_jobs.refresh_enriched(spark, path, changed, layer.feed_latest)
-    assert feed_jobs.refresh_enriched(spark, path, changed, layer.feed_latest) == []
+        feed_jobs.refresh_enriched(spark, path, layer.upserted_orders, layer.enriched_for, layer.feed_latest)
+    assert feed_jobs.refresh_enriched(spark, path, layer.upserted_orders, layer.enriched_for)
+    assert feed_jobs.refresh_enriched(spark, path, layer.upserted_orders, layer.enriched_for) == []
     expected = reports.enriched_partition_refresh(spark, tiny)
     got = sinks.read_partitioned(spark, path, layer.enriched.schema)
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
 
 
-def test_merges_write_their_own_rows_and_compact_later(spark, monkeypatch):
-    from cartwright.sources import buckets
-
-    monkeypatch.setattr(buckets, "MOST_PARTS", 2)
-    path = f"{tempfile.mkdtemp(prefix='cartwright-parts-')}/t"
-    schema = spark.createDataFrame([], "id long, value string, landed int").schema
-    start = spark.createDataFrame([(i, "start", None) for i in range(100)], schema)
-    buckets.write_bucketed(start.unionByName(start.where("id = 7")), path, "id", 2)
-    expected, written = {i: "start" for i in range(100)}, []
-    for version in range(1, 8):
-        before = set(Path(path).rglob("*.parquet"))
-        rows = spark.createDataFrame([(i, f"v{version}", version) for i in (version, 50)], schema)
-        buckets.upsert_latest(spark, path, schema, "id", ["landed"], buckets.with_bucket(rows, "id", 2))
-        expected |= {version: f"v{version}", 50: f"v{version}"}
-        written.append(spark.read.parquet(*map(str, set(Path(path).rglob("*.parquet")) - before)).count())
-        got = buckets.read_latest(spark, path, schema, "id", ["landed"]).collect()
-        assert {r["id"]: r["value"] for r in got} == expected
-        assert len(got) == (101 if version < 7 else 100)  # copies of an unversioned row stay until a version comes
-    assert written[0] == 2 and max(written) > 2
-    assert max(len(v) for v in buckets.bucket_versions(spark, path).values()) <= 3
+def test_refresh_empties_a_month_that_lost_its_orders(spark, tiny):
+    layer = CommerceLayer(spark, tiny)
+    path = f"{tempfile.mkdtemp(prefix='cartwright-lost-')}/enriched"
+    sinks.write_partitioned(batch_job.with_calendar_partitions(layer.enriched), path)
+    month = F.substring("order_date", 1, 7)
+    lost = layer.enriched.where(month.isNotNull()).select(month).first()[0]
+    fewer = layer.clean_orders.where(month.isNull() | (month != lost))
+    touched = feed_jobs.refresh_enriched(spark, path, fewer, layer.enriched_for, layer.clean_orders)
+    assert touched == [(int(lost[:4]), int(lost[5:]))]
+    got = sinks.read_partitioned(spark, path, layer.enriched.schema)
+    assert sorted(map(str, got.collect())) == sorted(
+        map(str, batch_job.with_calendar_partitions(layer.enriched_for(fewer)).collect())
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.money import exact_sum, net_amount
 from cartwright.operators import analytics, feed
+from cartwright.plans import order_table
 from cartwright.streaming import feed_stream
 from cartwright.tables import CLEAN_ORDER_COLUMNS, ORDER_FEED, ORDERS
 from tests.fixtures import feed_rows
@@ -106,26 +107,38 @@ def test_stream_upsert_equals_batch_upsert(spark):
 
     def start(lines, root):
         if "init" not in holder:
-            feed_stream.init_target(target, f"{root}/orders", buckets=4)
+            order_table.create_orders(target, f"{root}/orders")
             holder["init"] = True
-        return [feed_stream.start_upsert(lines, f"{root}/orders", f"{root}/checkpoint", buckets=4, available_now=True)]
+        return [feed_stream.start_upsert(lines, f"{root}/orders", f"{root}/checkpoint", available_now=True)]
 
     root = _run_twice(spark, start)
     expected = feed.upsert(target, feed.latest_versions(feed.versions(_all_lines(spark))))
-    got = feed_stream.read_orders_table(spark, f"{root}/orders")
+    got = order_table.read_orders(spark, f"{root}/orders")
     assert _rows(got, CLEAN_ORDER_COLUMNS) == _rows(expected, CLEAN_ORDER_COLUMNS)
     k1 = got.where(F.col("order_id") == "K1").collect()
     assert [r["status"] for r in k1] == ["shipped"]
 
 
-@pytest.fixture(scope="module")
-def order_state(spark):
-    return _run_twice(
-        spark,
-        lambda lines, root: [
-            feed_stream.start_order_state(lines, f"{root}/state", f"{root}/checkpoint", buckets=4, available_now=True)
-        ],
-    )
+@pytest.fixture(scope="module", params=["kept", "merged"])
+def order_state(spark, request):
+    """Folder of the state after both runs; ``merged`` rewrites it between them."""
+    place = []
+
+    def start(lines, root):
+        if place and request.param == "merged":
+            feed_stream.rewrite_order_state(spark, place[-1], f"{root}/state-2")
+            place.append(f"{root}/state-2")
+        place.append(place[-1] if place else f"{root}/state")
+        return [feed_stream.start_order_state(lines, place[-1], f"{root}/checkpoint", available_now=True)]
+
+    _run_twice(spark, start)
+    return place[-1]
+
+
+def test_state_refuses_another_checkpoint(spark, order_state):
+    lines = feed_stream.landing_stream(spark, tempfile.mkdtemp(prefix="cartwright-landing-"))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        feed_stream.start_order_state(lines, order_state, tempfile.mkdtemp(prefix="cartwright-checkpoint-"))
 
 
 def test_stream_monthly_totals_equal_batch(spark, order_state):
@@ -134,14 +147,14 @@ def test_stream_monthly_totals_equal_batch(spark, order_state):
         F.count(F.lit(1)).alias("orders"), exact_sum(net_amount()).cast("double").alias("net_total")
     )
     cols = ["year_month", "orders", "net_total"]
-    assert _rows(feed_stream.read_monthly_totals(spark, f"{order_state}/state"), cols) == _rows(expected, cols)
+    assert _rows(feed_stream.read_monthly_totals(spark, order_state), cols) == _rows(expected, cols)
 
 
 def test_stream_rolling_counts_equal_batch(spark, order_state):
     latest = feed.latest_versions(feed.versions(_all_lines(spark)))
     cols = ["order_id", "customer_id", "order_date", "rolling_7d_order_count"]
     expected = analytics.rolling_order_counts(latest, keep=cols[:3])
-    assert _rows(feed_stream.read_rolling_counts(spark, f"{order_state}/state"), cols) == _rows(expected, cols)
+    assert _rows(feed_stream.read_rolling_counts(spark, order_state), cols) == _rows(expected, cols)
 
 
 def test_schema_of_clean_orders_is_declared():
