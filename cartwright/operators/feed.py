@@ -129,6 +129,34 @@ def upsert(target: DataFrame, latest: DataFrame) -> DataFrame:
     return kept.unionByName(latest.select(*CLEAN_ORDER_COLUMNS))
 
 
+def order_changes(target: DataFrame, latest: DataFrame) -> DataFrame:
+    """The orders that :func:`upsert` inserts or changes, with the columns that differ.
+
+    An order is unchanged only if all its target rows equal its latest version;
+    orders without a landed version never appear.  The values are those after the merge.
+    """
+    values = ORDER_FIELDS[1:]
+    before = target.select("order_id", F.struct(*values).alias("_old"))
+    differs = [F.bool_or(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}"))).alias(c) for c in values]
+    compared = (
+        latest.select("order_id", F.struct(*values).alias("_new"))
+        .join(before, "order_id", "left")
+        .groupBy("order_id")
+        .agg(F.any_value("_new").alias("_new"), F.count("_old").alias("_rows"), F.struct(*differs).alias("_differs"))
+    )
+    is_new = F.col("_rows") == 0
+    changed = F.array_compact(F.array(*[F.when(is_new | F.col(f"_differs.{c}"), F.lit(c)) for c in values]))
+    return (
+        compared.select(
+            "order_id",
+            F.when(is_new, F.lit("insert")).otherwise(F.lit("update")).alias("change"),
+            changed.alias("changed_columns"),
+            "_new.*",
+        )
+        .where(F.size("changed_columns") > 0)
+    )
+
+
 def _count_between(col: str, low: int, high: int) -> F.Column:
     return F.count_if((F.col(col) >= F.lit(low)) & (F.col(col) <= F.lit(high)))
 

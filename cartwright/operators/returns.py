@@ -122,21 +122,26 @@ def unmatched_returns(returns: DataFrame, enriched: DataFrame) -> DataFrame:
     return returns.join(enriched.select("order_id"), "order_id", "left_anti").select(*RETURN_COLUMNS)
 
 
-def over_refunded_orders(clean_returns: DataFrame, clean_orders: DataFrame) -> DataFrame:
-    """Orders whose returns together refund more than the order's net amount.
+def order_nets(clean_orders: DataFrame) -> DataFrame:
+    """``order_id`` and ``_net``, the order's net amount as an exact decimal.
 
-    A return listed again with the same refund counts once.  Net amounts are
-    rounded half away from zero to cents; of an order's differing rows the
-    largest counts.  The arithmetic is in decimals, so equal amounts are never
-    an excess.  Totals of 1e12 or more have no room for that and take the
-    rounded double.
+    Net amounts are rounded half away from zero to cents; of an order's differing
+    rows the largest counts.  The arithmetic is in decimals; totals of 1e12 or
+    more have no room for that and take the rounded double.
     """
     total, discount = F.col("total_amount"), F.col("discount_pct")
     kept = F.lit(100).cast("decimal(16,8)") - discount.try_cast("decimal(16,8)")
     in_decimals = F.round(total.try_cast("decimal(20,8)") * kept / F.lit(100), 2)
     net = F.coalesce(in_decimals.cast(EXACT), exact(F.round(net_amount(), 2)))
-    nets = clean_orders.groupBy("order_id").agg(F.max(net).alias("_net"))
-    refunds = (
+    return clean_orders.groupBy("order_id").agg(F.max(net).alias("_net"))
+
+
+def order_refunds(clean_returns: DataFrame) -> DataFrame:
+    """``order_id``, the number of its refunded ``returns`` and their exact sum ``_refund``.
+
+    A return listed again with the same refund counts once.
+    """
+    return (
         clean_returns.where(F.col("refund_amount").isNotNull() & F.col("order_id").isNotNull())
         .select("order_id", "return_id", "refund_amount")
         .dropDuplicates()
@@ -145,8 +150,13 @@ def over_refunded_orders(clean_returns: DataFrame, clean_orders: DataFrame) -> D
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("returns"), F.sum("_refund").alias("_refund"))
     )
+
+
+def over_refunded_orders(clean_returns: DataFrame, clean_orders: DataFrame) -> DataFrame:
+    """Orders whose returns together refund more than the order's net amount."""
     return (
-        refunds.join(nets, "order_id")
+        order_refunds(clean_returns)
+        .join(order_nets(clean_orders), "order_id")
         .where(F.col("_refund") > F.col("_net"))
         .select("order_id", "returns", to_double("_refund").alias("refund_total"), to_double("_net").alias("net_amount"))
     )

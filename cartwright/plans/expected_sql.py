@@ -371,6 +371,25 @@ SELECT *, CAST(year(CAST(order_date AS DATE)) AS INTEGER) AS year,
     clean=True,
 ).replace("\nupserted AS (", ",\nupserted AS (", 1)
 
+ORDER_CHANGE_FEED_SQL = _with_feed(
+    """, before AS (SELECT order_id, {'a': customer_id, 'b': order_date, 'c': status, 'd': total_amount, 'e': discount_pct} AS r
+    FROM clean_orders),
+compared AS (
+    SELECT l.*, count(b.r) AS n, list_filter([
+        CASE WHEN count(b.r) = 0 OR bool_or(b.r.a IS DISTINCT FROM l.customer_id) THEN 'customer_id' END,
+        CASE WHEN count(b.r) = 0 OR bool_or(b.r.b IS DISTINCT FROM l.order_date) THEN 'order_date' END,
+        CASE WHEN count(b.r) = 0 OR bool_or(b.r.c IS DISTINCT FROM l.status) THEN 'status' END,
+        CASE WHEN count(b.r) = 0 OR bool_or(b.r.d IS DISTINCT FROM l.total_amount) THEN 'total_amount' END,
+        CASE WHEN count(b.r) = 0 OR bool_or(b.r.e IS DISTINCT FROM l.discount_pct) THEN 'discount_pct' END
+    ], lambda c: c IS NOT NULL) AS changed_columns
+    FROM feed_latest l LEFT JOIN before b ON b.order_id = l.order_id GROUP BY ALL
+)
+SELECT order_id, CASE WHEN n = 0 THEN 'insert' ELSE 'update' END AS change, changed_columns,
+       customer_id, order_date, status, total_amount, discount_pct
+FROM compared WHERE len(changed_columns) > 0""",
+    clean=True,
+)
+
 FEED_ARRIVAL_LAG_SQL = _with_feed(
     f"""SELECT year_month, count(*) AS versions,
        count(*) FILTER (WHERE lag BETWEEN 0 AND 4) AS lag_0_4, count(*) FILTER (WHERE lag BETWEEN 5 AND 19) AS lag_5_19,
@@ -481,8 +500,7 @@ FROM (VALUES ('rejected'), ('duplicate'), ('orphaned'), ('unknown_customer'), ('
 LEFT JOIN fates f USING (fate) GROUP BY fate""",
 )
 
-OVER_REFUNDED_ORDERS_SQL = _with(
-    """, nets AS (
+_NETS_AND_REFUNDS = """, nets AS (
     SELECT order_id, max(round(CAST(total_amount AS DECIMAL(20, 6)) * (100 - CAST(discount_pct AS DECIMAL(12, 6)))
                                * CAST(0.01 AS DECIMAL(2, 2)), 2)) AS net
     FROM clean_orders GROUP BY order_id
@@ -491,11 +509,47 @@ refunds AS (
     SELECT order_id, count(DISTINCT return_id) AS returns, sum(CAST(refund_amount AS DECIMAL(18, 6))) AS refund
     FROM (SELECT DISTINCT order_id, return_id, refund_amount FROM clean_returns WHERE refund_amount IS NOT NULL)
     GROUP BY order_id
-)
+)"""
+OVER_REFUNDED_ORDERS_SQL = _with(
+    f"""{_NETS_AND_REFUNDS}
 SELECT order_id, returns, CAST(refund AS DOUBLE) AS refund_total, CAST(net AS DOUBLE) AS net_amount
 FROM refunds JOIN nets USING (order_id) WHERE refund > net""",
 )
 
+CUSTOMER_PROFILE_SQL = _with(
+    f"""{_NETS_AND_REFUNDS},
+ids AS (SELECT customer_id FROM clean_customers UNION SELECT customer_id FROM clean_orders),
+known AS (SELECT customer_id, min(country) AS country, min(customer_tier) AS customer_tier FROM clean_customers GROUP BY ALL),
+dates AS (SELECT customer_id, min(order_date) AS first_order, max(order_date) AS last_order FROM clean_orders GROUP BY ALL),
+bought AS (
+    SELECT o.customer_id, count(*) AS orders, CAST(sum(net) AS DOUBLE) AS net_spend, CAST(sum(refund) AS DOUBLE) AS refund_total,
+           count(*) FILTER (o.order_id IN (SELECT order_id FROM clean_returns WHERE order_id IS NOT NULL)) AS returned_orders
+    FROM (SELECT DISTINCT customer_id, order_id FROM clean_orders) o
+    JOIN nets USING (order_id) LEFT JOIN refunds USING (order_id) GROUP BY o.customer_id
+)
+SELECT customer_id, country, customer_tier, coalesce(orders, 0) AS orders, first_order, last_order, net_spend,
+       coalesce(returned_orders, 0) AS returned_orders, refund_total
+FROM ids LEFT JOIN known USING (customer_id) LEFT JOIN dates USING (customer_id) LEFT JOIN bought USING (customer_id)""",
+)
+
+SUSPECTED_DOUBLE_ORDERS_SQL = _with(
+    """, totals AS (
+    SELECT order_id, product_id, sum(quantity) AS quantity, count(*) FILTER (product_id IS NULL OR quantity IS NULL) AS unknown
+    FROM clean_items WHERE order_id IS NOT NULL GROUP BY ALL
+),
+baskets AS (
+    SELECT order_id, string_agg(product_id || ':' || quantity, '|' ORDER BY product_id) AS basket
+    FROM totals GROUP BY order_id HAVING sum(unknown) = 0
+),
+placed AS (
+    SELECT DISTINCT order_id, customer_id, basket, CAST(order_date AS DATE) AS day
+    FROM clean_orders JOIN baskets USING (order_id) WHERE order_date IS NOT NULL
+)
+SELECT a.customer_id, a.order_id AS order_a, b.order_id AS order_b, CAST(min(abs(a.day - b.day)) AS INTEGER) AS days_apart
+FROM placed a JOIN placed b ON a.customer_id = b.customer_id AND a.basket = b.basket AND a.order_id < b.order_id
+WHERE abs(a.day - b.day) <= 1 GROUP BY ALL""",
+)
+
 ORDER_VERSION_HISTORY_SQL = _with_feed(
     f""", landed AS (
     SELECT order_id, customer_id, {_iso('order_date')} AS order_date, status, total_amount, discount_pct, arrived_at

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.dates import normalize_date, year_month
 from cartwright.functions.money import net_amount as net_amount_of
-from cartwright.operators import analytics, as_of, cleaning, enrichment, feed, products, quality, returns
+from cartwright.operators import analytics, as_of, cleaning, customers, enrichment, feed, products, quality, returns
 from cartwright.plans import batch_job, feed_jobs, order_table
 from cartwright.plans.layer import CommerceLayer
 from cartwright.sources import sinks
@@ -306,6 +306,20 @@ def over_refunded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.over_refunded_orders(layer.clean_returns, layer.clean_orders)
 
 
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one row per customer with orders, spend and refunds as a table; return it read back."""
+    layer = CommerceLayer(spark, data_dir)
+    path = f"{new_folder(spark, 'customer-profile')}/customer_profile"
+    sinks.write_table(customers.customer_profile(layer.clean_customers, layer.clean_orders, layer.clean_returns), path)
+    return spark.read.parquet(path)
+
+
+def suspected_double_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that a customer probably placed twice by mistake."""
+    layer = CommerceLayer(spark, data_dir)
+    return customers.suspected_double_orders(layer.clean_orders, layer.clean_items)
+
+
 def customer_tier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.customer_conflicts(CommerceLayer(spark, data_dir).clean_customers)
 
@@ -436,6 +450,14 @@ def order_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_table.read_orders(spark, path)
 
 
+def order_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write what merging the feed inserts or changes as a table for other systems; return it read back."""
+    layer = CommerceLayer(spark, data_dir)
+    path = f"{new_folder(spark, 'order-changes')}/order_changes"
+    sinks.write_table(feed.order_changes(layer.clean_orders, layer.feed_latest), path)
+    return spark.read.parquet(path)
+
+
 def enriched_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched dataset, upsert the feed, refresh touched months; read it back."""
     layer = CommerceLayer(spark, data_dir)

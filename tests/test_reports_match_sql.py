@@ -25,7 +25,7 @@ CHECKED = [
     "commerce_batch_job", "enriched_partition_refresh", "enrich_tables", "feed_arrival_lag",
     "customer_tier_conflicts", "returns_after_window", "customer_retention", "product_net_revenue",
     "frequent_product_pairs", "order_line_balance", "over_refunded_orders", "order_version_history",
-    "return_order_states", "revenue_subtotals",
+    "return_order_states", "revenue_subtotals", "customer_profile", "suspected_double_orders", "order_change_feed",
 ]
 EVENT_REPORTS = ["user_sessions", "peak_concurrent_visits", "purchase_funnel"]
 
