@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 
 from cartwright.llm.common import WORD, cut, presence_key, read_columns
 
-#: Slices of one size class of one source; each is numbered by one task.
+#: Least number of slices of one size class of one source; each is numbered by one task.
 SLICES = 16
 
+#: With more documents than this per slice there are more slices, so no task numbers more than about this many.
+SLICE_DOCUMENTS = 1_000_000
+
 WEIGHTS = (5, 2, 1)
 
 _CELL = ["__source", "__class", "__slice"]
@@ -79,12 +82,13 @@ def with_copies(
     Reruns over the same rows agree; ``ties`` orders rows equal in ``doc_id``
     and ``size`` if they differ in more than that.
     """
+    slices = max(SLICES, docs.count() // SLICE_DOCUMENTS)
     spread = F.xxhash64(F.lit(seed), F.col("doc_id"))
     order = [spread, F.col("doc_id"), F.col("size"), *ties]
     placed = (
         docs.withColumn("__source", presence_key(F.col("source")))
         .withColumn("__class", F.floor(F.log2(F.col("size") + 1) * 16).cast("int"))
-        .withColumn("__slice", F.pmod(spread, F.lit(SLICES)).cast("int"))
+        .withColumn("__slice", F.pmod(spread, F.lit(slices)).cast("int"))
     )
     cells = cut(placed.groupBy(*_CELL).agg(F.count("*").alias("__n"), F.sum("size").alias("__words")))
     targets = source_targets(cells.groupBy("__source").agg(F.sum("__words").alias("__words")), share, most, weights)

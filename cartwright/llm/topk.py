@@ -13,15 +13,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.llm.common import read_columns, sorted_groups
 
-#: Vectors per shard and queries per tile.
+#: Most vectors per shard and queries per tile.
 SHARD_ROWS = 16_384
 TILE_QUERIES = 1_024
 
+#: Shards are made smaller than the most, down to this, as long as cores are left without one.
+LEAST_SHARD_ROWS = 1_024
+
 #: Products of whole numbers are exact in doubles below this.
 _EXACT = float(1 << 53)
 
@@ -50,6 +54,12 @@ def _matrix(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return ids[first], vectors[first]
 
 
+def _by_length(group: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """:func:`_matrix` of the group's vectors of each length."""
+    lengths = pc.list_value_length(group.column("vector")).to_numpy()
+    return {int(n): _matrix(group.filter(pa.array(lengths == n))) for n in np.unique(lengths)}
+
+
 def _tile(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Inner products as 64-bit whole numbers."""
     if np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * vectors.shape[1] < _EXACT:
@@ -70,13 +80,15 @@ def _best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 def top_matches(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """The ``k`` candidates with the highest inner product for each query.
 
-    Both sides have ``vec_id`` and ``vector``, whole numbers of one length in
-    doubles, without nulls. A query never matches rows of its own id; a repeated
-    id counts once, with its smallest vector. Returns ``query_id``, ``rank``
+    Both sides have ``vec_id`` and ``vector``, whole numbers in doubles, without
+    nulls. Only vectors of the same length match. A query never matches rows of
+    its own id; a repeated id counts once, with its smallest vector (as a
+    candidate, once per length). Returns ``query_id``, ``rank``
     from 1, ``vec_id`` and ``score``; ties go to the smaller id. Fewer than
     ``k`` candidates are all returned, and an empty side gives an empty result.
     """
-    shards = max(1, -(-candidates.count() // SHARD_ROWS))
+    n, cores = candidates.count(), candidates.sparkSession.sparkContext.defaultParallelism
+    shards = max(1, -(-n // SHARD_ROWS), min(cores, n // LEAST_SHARD_ROWS))
     blocks = max(1, -(-queries.count() // TILE_QUERIES))
     mark = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
     ranked = candidates.select(mark.alias("shard"), F.lit(-1).alias("block"), "vec_id", "vector")
@@ -88,13 +100,16 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, ids, vectors = None, np.empty(0, np.int64), np.empty((0, 0))
+        shard, held = None, {}
         for group in sorted_groups(batches, "part"):
             at, block = group.column("shard")[0].as_py(), group.column("block")[0].as_py()
             if block < 0:
-                shard, (ids, vectors) = at, _matrix(group)
-            elif shard == at:
-                names, tile = _matrix(group)
+                shard, held = at, _by_length(group)
+                continue
+            for length, (names, tile) in _by_length(group).items() if shard == at else ():
+                if length not in held:
+                    continue
+                ids, vectors = held[length]
                 scores = _tile(tile, vectors)
                 own = np.searchsorted(ids, names)
                 hit = np.flatnonzero((own < len(ids)) & (ids[np.minimum(own, len(ids) - 1)] == names))
@@ -108,7 +123,7 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     part = (F.col("shard").cast("long") * (blocks + 1) + F.col("block") + 1).alias("part")
     tiles = ranked.unionByName(asked).select(part, "shard", "block", "vec_id", "vector")
-    tiles = tiles.repartition(shards, "shard").sortWithinPartitions("part")
+    tiles = tiles.repartitionById(shards, "shard").sortWithinPartitions("part")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     merged = tiles.mapInArrow(search, _TOP).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return merged.select("query_id", "rank", "vec_id", "score")

@@ -177,7 +177,9 @@ def test_corpus_keeps_one_of_texts_alike_by_four_fifths(spark):
     assert near_dedup.tree_count(80) > near_dedup.tree_count(85)
 
 
-def test_mix_meets_targets(spark):
+@pytest.mark.parametrize("slice_documents", [mixing.SLICE_DOCUMENTS, 100])
+def test_mix_meets_targets(spark, monkeypatch, slice_documents):
+    monkeypatch.setattr(mixing, "SLICE_DOCUMENTS", slice_documents)
     rows = [(i, "w " * (1 + i % 40), f"s{i % 7}" if i % 3 else None) for i in range(6_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))

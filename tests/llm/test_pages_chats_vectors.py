@@ -153,3 +153,17 @@ def test_search_equals_brute_force(spark, monkeypatch):
         expected |= {(q, k + 1, i, int(scores[i])) for k, i in enumerate(best)}
     assert {tuple(r) for r in got.collect()} == expected
     assert topk.top_matches(usable.limit(0), usable.limit(0), 5).count() == 0
+
+
+def test_top_matches_over_shards_and_lengths(spark, monkeypatch):
+    monkeypatch.setattr(topk, "LEAST_SHARD_ROWS", 20)
+    monkeypatch.setattr(topk, "TILE_QUERIES", 7)
+    rng = np.random.default_rng(5)
+    rows = {i: rng.integers(-9, 9, 3 if i % 10 else 2).astype(float).tolist() for i in range(200)}
+    vectors = spark.createDataFrame(list(rows.items()), "vec_id long, vector array<double>")
+    found = topk.top_matches(vectors.where("vec_id % 5 = 0"), vectors, 4)
+    expected = []
+    for q in range(0, 200, 5):
+        scores = [(-int(np.dot(rows[q], v)), i) for i, v in rows.items() if i != q and len(v) == len(rows[q])]
+        expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:4], 1)]
+    assert sorted(map(tuple, found.collect())) == expected
