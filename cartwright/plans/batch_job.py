@@ -49,7 +49,8 @@ def run_batch_job(spark: SparkSession, data_dir: str, output_dir: str, strict: b
                   source_format: str = "parquet") -> dict[str, int]:
     """Run the job; returns its summary metrics.
 
-    Reads ``<data_dir>/<table>.parquet``, or ``.csv`` with ``source_format="csv"``.
+    Reads ``<data_dir>/<table>.parquet``, or ``.csv`` with ``source_format="csv"`` (``"csv_lines"`` if no value
+    holds a line break, so that large files are split).
 
     ``strict`` makes a negative ``net_amount`` fail the run instead of
     warning.  Raises :class:`~cartwright.operators.quality.QualityGateError`

@@ -25,25 +25,30 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(spec.schema).parquet(f"{data_dir.rstrip('/')}/{spec.name}.parquet")
 
 
-def read_csv_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, spec: TableSpec, line_breaks: bool = True) -> DataFrame:
     """Permissive CSV scan under the declared schema.
 
     Fields bind by position after the header line; an uncastable field
     becomes NULL and the row stays.  Values keep their spaces, quotes and line
     breaks, and an empty field is NULL.  Because a value may hold a line break,
-    one file is read by one task: deliver a large table as many files.
+    one file is read by one task.  With ``line_breaks=False`` every line is a row,
+    and a large file is split over many tasks.
     """
-    return spark.read.options(multiLine=True, **CSV_AS_WRITTEN).csv(
+    return spark.read.options(multiLine=line_breaks, **CSV_AS_WRITTEN).csv(
         path, schema=spec.schema, header=True, mode="PERMISSIVE", enforceSchema=True
     )
 
 
 def read_source(spark: SparkSession, data_dir: str, spec: TableSpec, source_format: str = "parquet") -> DataFrame:
-    """The source table ``<data_dir>/<name>.<source_format>``, Parquet or CSV."""
-    if source_format == "csv":
-        return read_csv_table(spark, f"{data_dir.rstrip('/')}/{spec.name}.csv", spec)
+    """The source table ``<data_dir>/<name>``, from ``.parquet`` or ``.csv``.
+
+    ``source_format`` is ``parquet``, ``csv`` or, for CSV files in which no value
+    holds a line break, ``csv_lines``.
+    """
+    if source_format in ("csv", "csv_lines"):
+        return read_csv_table(spark, f"{data_dir.rstrip('/')}/{spec.name}.csv", spec, source_format == "csv")
     if source_format != "parquet":
-        raise ValueError(f"source format {source_format!r} is neither 'parquet' nor 'csv'")
+        raise ValueError(f"source format {source_format!r} is not 'parquet', 'csv' or 'csv_lines'")
     return read_table(spark, data_dir, spec)
 
 

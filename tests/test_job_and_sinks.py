@@ -214,6 +214,24 @@ def test_job_from_csv_files_stores_rejects_and_orphans(spark, tiny):
     assert spark.read.parquet(f"{out}/enriched_orders").count() == metrics["enriched_rows"]
 
 
+def test_csv_file_without_line_breaks_is_split(spark):
+    from cartwright.sources.loading import read_source
+    from cartwright.tables import ORDERS
+
+    folder = tempfile.mkdtemp(prefix="cartwright-split-")
+    # Made-up orders, one of them with a quoted comma.
+    lines = [f'O{i},C1,2023-01-01,"done, {i}",{i}.5,0' for i in range(5_000)]
+    Path(f"{folder}/shop_orders.csv").write_text("\n".join([",".join(ORDERS.columns), *lines]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        whole, split = (read_source(spark, folder, ORDERS, f) for f in ("csv", "csv_lines"))
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 4
+        assert sorted(split.collect()) == sorted(whole.collect()) and split.count() == 5_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_csv_file_keeps_spaces_and_quotes(spark):
     path = f"{tempfile.mkdtemp(prefix='cartwright-spaces-')}/t"
     rows = [(" C1 ", 1.5), ('a "b", \\c', 2.0), ("two\nlines", None)]
