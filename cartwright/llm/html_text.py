@@ -5,9 +5,9 @@ its reference. Every other page's tree is aligned with the reference by simple
 tree matching. A node that says the same on all pages of the host is template; a
 node whose text varies is a content slot. That alone would keep what varies but
 is no article, such as rotating adverts, so named parts of the page (navigation,
-footers, adverts, comments, ...) are left out too, and an ``article`` or ``main``
-element bounds the text where a page has one. Within such an element nothing counts
-as template, so only pages without one are aligned.
+footers, adverts, comments, ...) are left out too. An ``article`` or ``main``
+element is a slot as a whole: if anything in it varies, it is text to the last word,
+and if it is the same on all pages, it is a notice beside the text.
 
 Alignment works on structure and text hashes. Whether a node is constant follows
 from the least and greatest hash of its text over the host, so a host with any
@@ -41,6 +41,7 @@ _BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _CONTAINERS = frozenset("html body div section center header table".split())
+_ARTICLES = ("article", "main")
 _LEFT_OUT = frozenset("nav footer aside form menu button select dialog head".split())
 #: Blocks whose names may tell that they are no article text. A heading or paragraph is named for what it says.
 _NAMED = frozenset("div section header details table ul ol dl center fieldset".split())
@@ -106,7 +107,7 @@ def page_tree(page: str | None) -> Node:
             path.pop()
         names = " ".join(filter(None, (x for m in _NAMES.finditer(token[4]) for x in m.groups())))
         named = tag in _NAMED and bool(names and _LEFT_OUT_NAMES.search(names))
-        page_header = tag == "header" and all(x.tag not in ("article", "main") for x in path)
+        page_header = tag == "header" and all(x.tag not in _ARTICLES for x in path)
         node = Node(tag, left_out=tag in _LEFT_OUT or named or page_header)
         # An article within an article is a comment on it.
         if tag == "main" or tag == "article" and all(x.tag != "article" for x in path):
@@ -121,19 +122,23 @@ def page_tree(page: str | None) -> Node:
     return root
 
 
-def _texts(node: Node) -> Iterator[str]:
+def _text_nodes(node: Node) -> Iterator[Node]:
     if node.left_out:
         return
     if not node.tag:
-        yield node.text
+        yield node
     for child in node.children:
-        yield from _texts(child)
+        yield from _text_nodes(child)
+
+
+def _texts(node: Node) -> Iterator[str]:
+    return (text.text for text in _text_nodes(node))
 
 
 def _regions(node: Node) -> Iterator[Node]:
     if node.left_out:
         return
-    if node.tag in ("article", "main"):
+    if node.tag in _ARTICLES:
         yield node
         return
     for child in node.children:
@@ -161,12 +166,17 @@ def skeleton(root: Node) -> list:
     return part(root)
 
 
-def layout(tree: list) -> int:
-    """Hash of the containers, in order, into which a skeleton first splits; never 0."""
+def layouts(root: Node, tree: list) -> list[int]:
+    """The groups of like pages to which a page belongs: a wide and a narrow one.
+
+    The wide group is all pages of the host with an article or main element, or all
+    without. Pages of a narrow group also first split into the same containers.
+    """
+    kind = "page" if main_regions(root)[0] is root else "article"
     while True:
         parts = [c for c in tree[2] if c[0] in _CONTAINERS]
         if len(parts) != 1 or len(tree[2]) != 1:
-            return text_hash(" ".join([tree[0], *(c[0] for c in parts)])) or 1
+            return [text_hash(kind), text_hash(" ".join([kind, tree[0], *(c[0] for c in parts)]))]
         tree = parts[0]
 
 
@@ -180,17 +190,22 @@ def align(page: list, reference: list, place: str = "") -> tuple[int, list[tuple
         return 0, []
     if not page[0]:
         return 1, [(place, page[1], page[2])]
-    rows = [(0, [])] * (len(reference[2]) + 1)
+    rows = [(0, None)] * (len(reference[2]) + 1)
     for child in page[2]:
-        above, rows = rows, [(0, [])]
+        above, rows = rows, [(0, None)]
         for j, other in enumerate(reference[2]):
-            best = max(above[j + 1], rows[j], key=lambda x: x[0])
+            best = above[j + 1] if above[j + 1][0] >= rows[j][0] else rows[j]
             if child[0] == other[0]:
                 size, found = align(child, other, f"{place}.{j}")
                 if above[j][0] + size > best[0]:
-                    best = (above[j][0] + size, above[j][1] + found)
+                    best = (above[j][0] + size, (above[j][1], found))
             rows.append(best)
-    return rows[-1][0] + 1, rows[-1][1]
+    size, last = rows[-1]
+    parts = []
+    while last:
+        last, found = last
+        parts.append(found)
+    return size + 1, [match for found in reversed(parts) for match in found]
 
 
 def host(url: Column) -> Column:
@@ -199,21 +214,18 @@ def host(url: Column) -> Column:
 
 
 def _outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Skeleton of each page without an article or main element, its layout and a hash of its whole text.
-
-    All are null for other pages and those without text.
-    """
+    """Skeleton of each page, its layouts and a hash of its main text; all null for pages without text."""
     for pages in batches:
-        trees, layouts, contents = [], [], []
+        trees, kinds, contents = [], [], []
         for page in pages.to_pylist():
             root = page_tree(page)
-            text = "\n".join(_texts(root)) if main_regions(root)[0] is root else ""
+            text = "\n".join(t for r in main_regions(root) for t in _texts(r))
             tree = skeleton(root) if text else None
             trees.append(json.dumps(tree, separators=(",", ":")) if text else None)
-            layouts.append(layout(tree) if text else None)
+            kinds.append(layouts(root, tree) if text else None)
             contents.append(text_hash(text) if text else None)
-        columns = [pa.array(trees, pa.string()), pa.array(layouts, pa.int64()), pa.array(contents, pa.int64())]
-        yield pa.StructArray.from_arrays(columns, ["tree", "layout", "content"])
+        columns = [pa.array(trees, pa.string()), pa.array(kinds, pa.list_(pa.int64())), pa.array(contents, pa.int64())]
+        yield pa.StructArray.from_arrays(columns, ["tree", "layouts", "content"])
 
 
 def _aligned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -228,13 +240,13 @@ def _aligned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
 def host_templates(pages: DataFrame) -> DataFrame:
     """``host`` and ``template``: by layout, a reference tree and its places where all such pages say the same.
 
-    Read from ``host`` and ``html``; the template is JSON text. Layout 0 stands for all pages of the host. Pages without text, or with an
-    article or main element, do not count. A template needs at least
-    :data:`LEAST_PAGES` different main texts, so copies of one page are not taken for one.
+    Read from ``host`` and ``html``; the template is JSON text. Pages without text do not
+    count. A template needs at least :data:`LEAST_PAGES` different main texts, so copies
+    of one page are not taken for one.
     """
-    outline = F.arrow_udf(_outline, "tree string, layout long, content long")
+    outline = F.arrow_udf(_outline, "tree string, layouts array<long>, content long")
     trees = cut(pages.select("host", outline("html").alias("o")).select("host", "o.*").where("tree is not null"))
-    trees = trees.withColumn("layout", F.explode(F.array(F.lit(0).cast("long"), "layout")))
+    trees = trees.select("host", "tree", "content", F.explode("layouts").alias("layout"))
     hosts = trees.groupBy("host", "layout").agg(
         F.min(F.struct(F.length("tree").alias("size"), "tree")).alias("least"),
         F.count("*").alias("pages"),
@@ -259,15 +271,29 @@ def _template(text: str) -> dict[int, tuple[list, frozenset[str]]]:
     return {t["layout"]: (json.loads(t["reference"]), frozenset(t["places"])) for t in json.loads(text)}
 
 
-def without_template(root: Node, template: str) -> list[str]:
-    """The texts of a page but for those that stand where all pages of its host say the same."""
+def _template_texts(root: Node, template: str) -> set[int]:
+    """Numbers of the page's texts that stand where all pages of its host say the same."""
     tree, by_layout = skeleton(root), _template(template)
-    constant = set()
-    for kind in (0, layout(tree)):
-        if kind in by_layout:
-            reference, places = by_layout[kind]
-            constant.update(number for place, _, number in align(tree, reference)[1] if place in places)
-    return [text for number, text in enumerate(_texts(root)) if number not in constant]
+    found = [by_layout[kind] for kind in layouts(root, tree) if kind in by_layout]
+    if len(found) == 2 and found[0][0] == found[1][0]:
+        found = [(found[0][0], found[0][1] | found[1][1])]
+    return {number for reference, places in found for place, _, number in align(tree, reference)[1] if place in places}
+
+
+def without_template(root: Node, template: str) -> list[str]:
+    """The texts in the content slots of a page.
+
+    Of its article and main elements, those count in which something varies over the
+    host, or all if none does. Without any such element, every text that varies counts.
+    """
+    constant = _template_texts(root, template)
+    numbered = {id(node): number for number, node in enumerate(_text_nodes(root))}
+    articles = main_regions(root)
+    regions = [[(numbered[id(node)], node.text) for node in _text_nodes(r)] for r in articles]
+    if articles[0] is root:
+        return [text for n, text in regions[0] if n not in constant]
+    varying = [r for r in regions if any(n not in constant for n, _ in r)]
+    return [text for r in varying or regions for _, text in r]
 
 
 def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -275,11 +301,9 @@ def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
         out = []
         for page, template in zip(pages.to_pylist(), templates.to_pylist()):
             root = page_tree(page)
-            regions = main_regions(root)
-            if template and regions[0] is root:
-                out.append("\n".join(without_template(root, template)))
-            else:
-                out.append("\n".join(t for r in regions for t in _texts(r)))
+            # Hosts with few pages have no template; their pages are read by names and elements alone.
+            texts = without_template(root, template) if template else (t for r in main_regions(root) for t in _texts(r))
+            out.append("\n".join(texts))
         yield pa.array(out, pa.string())
 
 

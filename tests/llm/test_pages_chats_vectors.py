@@ -95,6 +95,13 @@ def test_articles_keep_what_they_all_say(pages):
     assert texts_of(pages, rows) == [f"Same words\nstory {i}" for i in range(12)]
 
 
+def test_pages_with_articles_are_aligned_too(pages):
+    page = "<body><article><p>Get our app</p></article><article><p>Same words</p><p>story {}</p></article></body>"
+    rows = [(i, "http://news.example/a", page.format(i), "x") for i in range(12)]
+    rows += [(100 + i, "http://copy.example/a", f"<div>offer {i}</div><article>same</article>", "x") for i in range(12)]
+    assert texts_of(pages, rows) == [f"Same words\nstory {i}" for i in range(12)] + ["same"] * 12
+
+
 def test_empty_pages_and_other_layouts_hide_no_template(pages):
     news = "<body><div>Daily News</div><div><p>story {}</p></div><div>All rights</div></body>"
     shop = "<body><section>Our shop</section><div><p>offer {}</p></div></body>"
