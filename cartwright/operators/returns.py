@@ -7,7 +7,7 @@ order-grain table it counts once per order row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.money import EXACT, exact, exact_sum, net_amount, to_double
@@ -83,13 +83,15 @@ def return_rate(enriched: DataFrame, returns: DataFrame) -> DataFrame:
     """Share of distinct (order, category, tier) triples that were returned.
 
     Groups without returns get 0.  The returned-order set is distinct order
-    ids, joined (not collected) to the triples.
+    ids, joined (not collected) to the lines.  Triples are told apart by a sort
+    within orders, which holds less in memory than hash tables of all triples.
     """
-    triples = enriched.select("order_id", "category", "customer_tier").dropDuplicates()
     returned = returns.where(F.col("order_id").isNotNull()).select("order_id").dropDuplicates().withColumn("_r", F.lit(1))
-    marked = triples.join(returned, "order_id", "left")
+    lines = enriched.select("order_id", "category", "customer_tier").join(returned, "order_id", "left")
+    in_order = Window.partitionBy("order_id", "category", "customer_tier").orderBy("order_id")
+    triples = lines.withColumn("_line", F.row_number().over(in_order)).where(F.col("_line") == 1)
     return (
-        marked.groupBy("category", "customer_tier")
+        triples.groupBy("category", "customer_tier")
         .agg(F.count(F.lit(1)).alias("orders"), F.count("_r").alias("returned_orders"))
         .withColumn("return_rate", F.col("returned_orders").cast("double") / F.col("orders").cast("double"))
     )

@@ -49,6 +49,11 @@ def test_no_python_evaluation_in_reports(spark, small_dir):
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
 
 
+def test_return_rate_keeps_no_hash_table_of_all_orders(spark, small_dir):
+    above_returns = _plan(reports.return_rate(spark, small_dir)).split("LeftOuter")[0]
+    assert "Window" in above_returns and "HashAggregate(keys=[order_id" not in above_returns
+
+
 def test_distinct_buyer_estimates_within_five_percent(spark, odd_dir):
     layer = CommerceLayer(spark, odd_dir)
     exact = {
