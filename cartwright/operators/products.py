@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,10 +80,29 @@ def revenue_subtotals(order_grain: DataFrame, items: DataFrame) -> DataFrame:
     Revenue is shared out over lines as in :func:`product_net_revenue`.  One
     aggregate over rows per order and category gives all eight groupings;
     ``by_*`` tells a subtotal from a group of NULL values.
+
+    Orders are counted by their first row in each group.  Those rows are found
+    where an order's rows already lie together, so that order ids, eight for
+    every row, need not be shuffled to count the distinct ones.
     """
     keys = ["country", "customer_tier", "category"]
     nets = order_grain.groupBy("order_id", "country", "customer_tier").agg(exact_sum("net_amount").alias("_net"))
     shares = _shares(items, "category").join(nets, "order_id").withColumn("_share", to_double("_net") * F.col("_part"))
+    # Each set of keys starts one of the three rotations, whose windows share a sort.
+    firsts = {frozenset(keys): F.lit(1)}
+    for turn in range(len(keys)):
+        turned = keys[turn:] + keys[:turn]
+        for n in range(min(turn, 1), len(keys)):
+            window = Window.partitionBy("order_id", *turned[:n]).orderBy(*turned[n:])
+            name = "_first_" + "_".join(turned[:n])
+            shares = shares.withColumn(name, (F.row_number().over(window) == 1).cast("int"))
+            firsts[frozenset(turned[:n])] = F.col(name)
     by = [(F.grouping(k) == 0).alias(f"by_{name}") for k, name in zip(keys, ("country", "tier", "category"))]
-    totals = shares.cube(*keys).agg(*by, F.count_distinct("order_id").alias("orders"), exact_sum("_share").alias("_revenue"))
-    return totals.select(*keys, "by_country", "by_tier", "by_category", "orders", to_double("_revenue").alias("net_revenue"))
+    counts = {kept: F.sum(first).alias(f"_orders_{i}") for i, (kept, first) in enumerate(firsts.items())}
+    totals = shares.cube(*keys).agg(*by, *counts.values(), exact_sum("_share").alias("_revenue"))
+    orders = F.coalesce(*[
+        F.when(reduce(and_, [F.col(b) == (k in kept) for k, b in zip(keys, ("by_country", "by_tier", "by_category"))]), F.col(f"_orders_{i}"))
+        for i, kept in enumerate(firsts)
+    ])
+    revenue = to_double("_revenue").alias("net_revenue")
+    return totals.select(*keys, "by_country", "by_tier", "by_category", orders.alias("orders"), revenue)

@@ -49,6 +49,11 @@ def test_no_python_evaluation_in_reports(spark, small_dir):
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
 
 
+def test_subtotals_shuffle_no_order_ids_for_every_grouping(spark, small_dir):
+    above_groupings = _plan(reports.revenue_subtotals(spark, small_dir)).split("Expand")[0]
+    assert "Exchange" in above_groupings and "order_id" not in above_groupings
+
+
 def test_return_rate_keeps_no_hash_table_of_all_orders(spark, small_dir):
     above_returns = _plan(reports.return_rate(spark, small_dir)).split("LeftOuter")[0]
     assert "Window" in above_returns and "HashAggregate(keys=[order_id" not in above_returns
