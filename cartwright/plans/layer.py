@@ -130,7 +130,9 @@ class CommerceLayer:
 
     @cached_property
     def orphans(self) -> DataFrame:
-        return enrichment.orphaned_items(self.clean_items, self.order_keys)
+        """Orphaned clean lines. Copies are removed last, when only the orphans are left to be shuffled for it."""
+        orphans = cleaning.clean_order_items(enrichment.orphaned_items(self.raw_items, self.order_keys))
+        return orphans.select(*enrichment.ORPHAN_COLUMNS)
 
     # returns ----------------------------------------------------------
     @cached_property

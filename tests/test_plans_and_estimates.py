@@ -59,6 +59,11 @@ def test_return_rate_keeps_no_hash_table_of_all_orders(spark, small_dir):
     assert "Window" in above_returns and "HashAggregate(keys=[order_id" not in above_returns
 
 
+def test_copies_are_removed_among_orphaned_lines_only(spark, small_dir):
+    plan = _plan(CommerceLayer(spark, small_dir).orphans)
+    assert "HashAggregate" in plan.split("LeftAnti")[0]
+
+
 def test_distinct_buyer_estimates_within_five_percent(spark, odd_dir):
     layer = CommerceLayer(spark, odd_dir)
     exact = {
