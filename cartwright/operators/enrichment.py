@@ -76,8 +76,12 @@ def order_grain_enriched(with_customers: DataFrame, items: DataFrame) -> DataFra
 
 
 def orphaned_items(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Lines whose ``order_id`` is NULL or matches no clean order."""
-    return items.join(orders.select("order_id"), "order_id", "left_anti").select(*ORPHAN_COLUMNS)
+    """Lines whose ``order_id`` is NULL or matches no clean order.
+
+    Lines without an order id pass by the join, where they would all meet in one task.
+    """
+    unknown = items.where(F.col("order_id").isNotNull()).join(orders.select("order_id"), "order_id", "left_anti")
+    return unknown.unionByName(items.where(F.col("order_id").isNull())).select(*ORPHAN_COLUMNS)
 
 
 LINE_KIND = "line_kind"

@@ -64,6 +64,10 @@ def test_copies_are_removed_among_orphaned_lines_only(spark, small_dir):
     assert "HashAggregate" in plan.split("LeftAnti")[0]
 
 
+def test_lines_without_an_order_id_pass_by_the_join_with_orders(spark, small_dir):
+    assert "Union" in _plan(reports.orphaned_items(spark, small_dir)).split("LeftAnti")[0]
+
+
 def test_distinct_buyer_estimates_within_five_percent(spark, odd_dir):
     layer = CommerceLayer(spark, odd_dir)
     exact = {
