@@ -64,6 +64,14 @@ def clean_order_items(raw_items: DataFrame) -> DataFrame:
     return clean_by_spec(raw_items, ORDER_ITEMS)
 
 
+def clean_lines_by_order(raw_items: DataFrame) -> DataFrame:
+    """The clean order lines that have an order id, with the lines of an order in one partition.
+
+    Copies are removed within these partitions, so a join on ``order_id`` shuffles the lines no second time.
+    """
+    return clean_by_spec(raw_items.where(F.col("order_id").isNotNull()).repartition("order_id"), ORDER_ITEMS)
+
+
 def clean_customers(raw_customers: DataFrame) -> DataFrame:
     """Drop rejected rows and duplicates, ISO signup dates, lower-case tiers."""
     return clean_by_spec(raw_customers, CUSTOMERS)

@@ -15,11 +15,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.operators import enrichment, feed
+from cartwright.operators import enrichment, feed, key_marks
 from cartwright.plans import order_table
 from cartwright.plans.batch_job import with_calendar_partitions
 from cartwright.sources import sinks
@@ -74,31 +75,39 @@ def refresh_enriched(
     """Rewrite the partitions of ``dataset_path`` in which a changed order's rows differ.
 
     ``orders`` are all orders after the change, and ``enriched_for`` gives the
-    enriched rows of some of them.  The rows of ``changed_order_ids`` are compared
-    by count and sum of hashes with what the dataset holds, so a rerun finds no
-    difference and writes nothing.  A partition with a difference is built anew
-    from its orders; one left with no rows holds an empty file.
-
-    Without ``changed_order_ids`` all orders are compared.  That costs a full
-    enrichment, and repairs a dataset whose last refresh stopped while partitions
-    were being swapped.  Only partition keys, at most one per calendar month, are
-    gathered on the driver.  Returns the touched keys.
+    enriched rows of some of them.  The rows of ``changed_order_ids`` are built
+    anew and compared by count and sum of hashes with what the dataset holds, so
+    a rerun finds no difference and writes nothing.  A partition with a difference
+    is written again from the new rows and the dataset's rows of all other orders,
+    which are copied file by file without a shuffle; one left with no rows holds an
+    empty file.  Each refresh adds a file with the new rows to such a partition.
+
+    Without ``changed_order_ids`` all orders are built anew and compared.  That
+    costs a full enrichment, and repairs a dataset whose last refresh stopped while
+    partitions were being swapped.  Only partition keys, at most one per calendar
+    month, are gathered on the driver.  Returns the touched keys.
     """
     row_hash = F.xxhash64(*enrichment.ENRICHED_COLUMNS).cast("decimal(38,0)")
+    key = _partition_key(F.col("year"), F.col("month"))
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         return rows.select("order_id", "year", "month", F.lit(sign).alias("n"), (row_hash * F.lit(sign)).alias("h"))
 
-    with Materialized(orders.select(*CLEAN_ORDER_COLUMNS), "orders") as orders:
-        compared = orders
-        data_schema = enriched_for(orders).select(*enrichment.ENRICHED_COLUMNS).schema
-        old_rows = sinks.read_partitioned(spark, dataset_path, data_schema)
+    with ExitStack() as stack:
+        orders = orders.select(*CLEAN_ORDER_COLUMNS)
         if changed_order_ids is not None:
-            compared = orders.join(changed_order_ids.select("order_id"), "order_id", "left_semi")
-            old_rows = old_rows.join(changed_order_ids.select("order_id"), "order_id", "left_semi")
+            changed = key_marks.mark_keys(changed_order_ids, "order_id")
+            marks = stack.enter_context(Materialized(changed, "changed-orders"))
+            orders = key_marks.marked(orders, marks, "order_id")
+        orders = stack.enter_context(Materialized(orders, "orders"))
+        new_rows = with_calendar_partitions(enriched_for(orders).select(*enrichment.ENRICHED_COLUMNS))
+        data_schema = new_rows.drop(*sinks.PARTITION_COLUMNS).schema
+        new_rows = stack.enter_context(Materialized(new_rows, "new-rows"))
+        stored = sinks.read_partitioned(spark, dataset_path, data_schema)
+        old_rows = stored if changed_order_ids is None else key_marks.marked(stored, marks, "order_id")
         differing = (
             signed(old_rows, -1)
-            .unionByName(signed(with_calendar_partitions(enriched_for(compared)), 1))
+            .unionByName(signed(new_rows, 1))
             .groupBy("year", "month", "order_id")
             .agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
             .where((F.col("n") != 0) | (F.col("h") != 0))
@@ -107,12 +116,14 @@ def refresh_enriched(
         touched.sort(key=lambda k: (k[0] is None, k))
         if not touched:
             return []
-        key = _partition_key(F.col("year"), F.col("month"))
-        theirs = with_calendar_partitions(orders).where(key.isin([_key_of(*k) for k in touched]))
-        rows = with_calendar_partitions(enriched_for(theirs.drop("year", "month")).select(*enrichment.ENRICHED_COLUMNS))
+        in_touched = key.isin([_key_of(*k) for k in touched])
+        rows = new_rows.where(in_touched).hint("rebalance", *sinks.PARTITION_COLUMNS)
+        if changed_order_ids is not None:
+            rows = key_marks.unmarked(stored.where(in_touched), marks, "order_id").unionByName(rows)
         written = Observation()
         counts = [F.count_if(key == F.lit(_key_of(*k))).alias(str(_key_of(*k))) for k in touched]
-        sinks.overwrite_partitions(rows.observe(written, *counts), dataset_path)
+        with sinks.small_splits(spark):
+            sinks.overwrite_partitions(rows.observe(written, *counts), dataset_path)
         for year, month in touched:
             if not written.get[str(_key_of(year, month))]:
                 sinks.empty_partition(spark, dataset_path, data_schema, {"year": year, "month": month})

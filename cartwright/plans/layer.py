@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.operators import cleaning, enrichment, feed, returns
+from cartwright.operators import cleaning, enrichment, feed, key_marks, returns
 from cartwright.sources.loading import read_feed, read_source, split_rejects
 from cartwright.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, RETURNS
 
@@ -66,6 +66,11 @@ class CommerceLayer:
     def clean_items(self) -> DataFrame:
         return cleaning.clean_order_items(self.raw_items)
 
+    @cached_property
+    def lines_by_order(self) -> DataFrame:
+        """Clean lines with an order id, dealt out for joins on it."""
+        return cleaning.clean_lines_by_order(self.raw_items)
+
     @cached_property
     def clean_customers(self) -> DataFrame:
         return cleaning.clean_customers(self.raw_customers)
@@ -117,12 +122,12 @@ class CommerceLayer:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrichment.enriched_orders(self.orders_with_customers, self.clean_items)
+        return enrichment.enriched_orders(self.orders_with_customers, self.lines_by_order)
 
     def enriched_for(self, orders: DataFrame) -> DataFrame:
-        """Enriched rows of the given clean orders alone; lines of other orders drop out before cleaning."""
-        lines = self.raw_items.join(orders.select("order_id"), "order_id", "left_semi")
-        return enrichment.enriched_orders(self.with_customers_for(orders), cleaning.clean_order_items(lines))
+        """Enriched rows of the given clean orders alone; most lines of other orders drop out before any shuffle."""
+        lines = key_marks.marked(self.raw_items, key_marks.mark_keys(orders, "order_id"), "order_id")
+        return enrichment.enriched_orders(self.with_customers_for(orders), cleaning.clean_lines_by_order(lines))
 
     @cached_property
     def order_grain(self) -> DataFrame:
@@ -146,4 +151,5 @@ class CommerceLayer:
 
     @cached_property
     def upserted_orders(self) -> DataFrame:
-        return feed.upsert(self.clean_orders, self.feed_latest)
+        """Clean orders with the landed versions merged in, dealt out by order id once for both steps."""
+        return feed.upsert(cleaning.clean_orders(self.raw_orders.repartition("order_id")), self.feed_latest)

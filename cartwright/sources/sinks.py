@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -18,6 +20,9 @@ CSV_AS_WRITTEN = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace":
 
 PARTITION_COLUMNS = ("year", "month")
 
+#: Codec of the partitioned datasets; their files are a quarter smaller than with Snappy.
+COMPRESSION = "zstd"
+
 
 def with_partition_schema(schema: StructType, columns=PARTITION_COLUMNS) -> StructType:
     return StructType(list(schema.fields) + [StructField(c, IntegerType(), True) for c in columns])
@@ -33,23 +38,38 @@ def write_partitioned(df: DataFrame, path: str, columns=PARTITION_COLUMNS) -> No
     (
         df.hint("rebalance", *columns)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .options(partitionOverwriteMode="static", compression=COMPRESSION)
         .partitionBy(*columns)
         .parquet(path)
     )
 
 
 def overwrite_partitions(df: DataFrame, path: str, columns=PARTITION_COLUMNS) -> None:
-    """Replace only the partitions present in ``df``; others stay untouched."""
+    """Replace only the partitions present in ``df``; others stay untouched.
+
+    Each task writes a file per partition that it has rows of, so ``df`` should come dealt out by partition,
+    as the files of a dataset are.  ``df`` may read the dataset at ``path`` itself.
+    """
     (
-        df.hint("rebalance", *columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        df.write.mode("overwrite")
+        .options(partitionOverwriteMode="dynamic", compression=COMPRESSION)
         .partitionBy(*columns)
         .parquet(path)
     )
 
 
+@contextmanager
+def small_splits(spark: SparkSession):
+    """Let each task read at most 32 MB of files, so that it can sort its rows for a partitioned write in memory."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "32m")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def partition_path(path: str, values: dict) -> str:
     """Directory of one partition, with NULL as the default partition name."""
     parts = [

@@ -280,3 +280,41 @@ def test_refresh_empties_a_month_that_lost_its_orders(spark, tiny):
     assert sorted(map(str, got.collect())) == sorted(
         map(str, batch_job.with_calendar_partitions(layer.enriched_for(fewer)).collect())
     )
+
+
+def test_refresh_builds_only_the_changed_orders_anew(spark, tiny):
+    layer = CommerceLayer(spark, tiny)
+    path = f"{tempfile.mkdtemp(prefix='cartwright-changed-')}/enriched"
+    sinks.write_partitioned(batch_job.with_calendar_partitions(layer.enriched), path)
+    built = []
+
+    def enriched_for(orders):
+        built.extend(r["order_id"] for r in orders.select("order_id").collect())
+        return layer.enriched_for(orders)
+
+    assert feed_jobs.refresh_enriched(spark, path, layer.upserted_orders, enriched_for, layer.feed_latest)
+    assert sorted(built) == ["N1", "O2", "O7"]
+
+
+def test_marks_split_rows_by_key(spark):
+    from cartwright.operators import key_marks
+
+    rows = spark.range(20_000).select(F.concat(F.lit("K"), "id").alias("k"), "id").unionByName(
+        spark.createDataFrame([(None, -1)], "k string, id long")
+    )
+    marks = key_marks.mark_keys(rows.where("id % 4 = 0"), "k")
+    hit, rest = ({r["id"] for r in f(rows, marks, "k").collect()} for f in (key_marks.marked, key_marks.unmarked))
+    assert hit >= set(range(0, 20_000, 4)) and len(hit) < 5_050
+    assert not hit & rest and len(hit) + len(rest) == 20_001
+
+
+def test_order_lines_are_shuffled_once_for_their_join(spark, tiny):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = CommerceLayer(spark, tiny).enriched._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert "SortMergeJoin [order_id" in plan and not [s for s in shuffles if "hashpartitioning(item_id" in s]
+    assert len([s for s in shuffles if "hashpartitioning(order_id" in s and "total_amount" not in s]) == 2
