@@ -123,6 +123,15 @@ def classified_lines(
     )
 
 
+def lines_without_order(items: DataFrame) -> DataFrame:
+    """Lines with a NULL order id as orphaned lines, to be added to :func:`classified_lines` of all others.
+
+    In a join on the order id they would all meet in one task.
+    """
+    orphans = items.where(F.col("order_id").isNull()).select(*ORPHAN_COLUMNS)
+    return orphans.withColumn(LINE_KIND, F.lit(ORPHAN))
+
+
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(enriched, orphaned)`` from :func:`classified_lines` rows."""
     enriched = lines.where(F.col(LINE_KIND) == F.lit(ENRICHED)).drop(LINE_KIND)

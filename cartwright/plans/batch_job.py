@@ -63,8 +63,8 @@ def run_batch_job(spark: SparkSession, data_dir: str, output_dir: str, strict: b
 
     layer = CommerceLayer(spark, data_dir, source_format=source_format)
     lines = enrichment.classified_lines(
-        layer.clean_orders, layer.clean_customers, layer.clean_items, layer.broadcast_rows, layer.customer_row_bound
-    )
+        layer.clean_orders, layer.clean_customers, layer.lines_by_order, layer.broadcast_rows, layer.customer_row_bound
+    ).unionByName(enrichment.lines_without_order(layer.clean_items), allowMissingColumns=True)
     with Materialized(with_calendar_partitions(lines), "batch-lines") as staged:
         enriched, orphans = enrichment.split_lines(staged)
         report = quality.evaluate(enriched, quality.job_rules(strict)).collect()

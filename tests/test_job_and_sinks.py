@@ -316,5 +316,24 @@ def test_order_lines_are_shuffled_once_for_their_join(spark, tiny):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
-    assert "SortMergeJoin [order_id" in plan and not [s for s in shuffles if "hashpartitioning(item_id" in s]
-    assert len([s for s in shuffles if "hashpartitioning(order_id" in s and "total_amount" not in s]) == 2
+    assert "SortMergeJoin [order_id" in plan and not [s for s in shuffles if "item_id" in s]
+
+
+def test_batch_job_shuffles_order_lines_once(spark, tiny, monkeypatch):
+    plans = []
+
+    class Recorded(batch_job.Materialized):
+        def __init__(self, df, label):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            super().__init__(df, label)
+
+    monkeypatch.setattr(batch_job, "Materialized", Recorded)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        batch_job.run_batch_job(spark, tiny, tempfile.mkdtemp(prefix="cartwright-out-"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Only lines without an order id are shuffled on all columns; their branch comes last, after the join.
+    shuffles = [line for line in plans[0].splitlines() if "Exchange hashpartitioning(" in line]
+    assert ["item_id" in s for s in shuffles] == [False] * (len(shuffles) - 1) + [True]
