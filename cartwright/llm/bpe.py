@@ -39,9 +39,11 @@ _CUT = re.compile(f" (?=[^{_SPACE}])")
 _INNER_SPACE = re.compile(f" (?:[{_SPACE}]|$)")
 _FOREVER = 1 << 40
 #: Bytes that each generation of a cache may take in a Python worker, about.
-_REMEMBERED_BYTES = 96 << 20
+_REMEMBERED_BYTES = 24 << 20
 #: What an entry takes besides its text and its tokens: the slot and the objects' heads.
 _ENTRY_BYTES = 250
+#: Cells of the automaton that a Python worker remembers, about 100 bytes each. Texts of many rare words ask for 200,000.
+_MOST_ARCS = 300_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -89,7 +91,7 @@ class _Arcs(dict):
         self.follows = follows
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
-        if len(self) * _ENTRY_BYTES >= _REMEMBERED_BYTES // 2:
+        if len(self) >= _MOST_ARCS:
             self.clear()
         found = self[pair] = self.follows(*pair)
         return found
@@ -110,7 +112,8 @@ class _Chunks(dict):
     def __missing__(self, piece: str) -> tuple[int, ...]:
         ids = self.old.get(piece)
         if ids is None:
-            words = self.automaton.words.findall(self.lead + piece)
+            whole = self.lead + piece
+            words = [whole] if piece.isalpha() else self.automaton.words.findall(whole)
             ids = tuple(chain.from_iterable(self.automaton.encode_word(w.encode()) for w in words))
         if len(piece) <= 64:
             if self.held >= _REMEMBERED_BYTES:
@@ -201,15 +204,15 @@ class TokenAutomaton:
                     token = ids.get(word[at:end])
                     if token is not None and (before < 0 or arcs[before, token]):
                         path.append(token)
-                        untried.append(choices)
+                        untried.append((choices, at))
                         at, before = end, token
                         choices = iter(sizes.get(word[at : at + 4], _SHORT))
                         break
             else:
                 dead.add(at)
-                at -= len(self.labels[path.pop()])
+                path.pop()
                 before = path[-1] if path else -1
-                choices = untried.pop()
+                choices, at = untried.pop()
         return tuple(path)
 
     def encode(self, text: str) -> list[int]:

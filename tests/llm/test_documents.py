@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import sys
 import zlib
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -229,6 +231,16 @@ def test_tokens_equal_the_tokenizers_library(docs, rows):
     assert sorted(map(tuple, bpe.token_digests(docs).collect()), key=str) == sorted(expected, key=str)
 
 
+def test_texts_of_many_rare_words_are_encoded_in_little_memory():
+    path = bpe.default_vocabulary()
+    automaton = bpe.TokenAutomaton.from_file(path)
+    text = " ".join(map("".join, product(["ba", "che", "dil", "fo", "gur", "ham", "ni", "zet"], repeat=6)))
+    assert automaton.encode(text) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    caches = [automaton.first, automaton.first.old, automaton.later, automaton.later.old]
+    held = sum(sys.getsizeof(c) + sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in c.items()) for c in caches)
+    assert held < 40 << 20
+
+
 def test_toxicity_finds_held_out_insults(spark):
     """Insults and texts are made up; only two thirds of the ids may teach."""
     insults = ["moronix", "scumbag", "idiotic"]
