@@ -36,14 +36,23 @@ from cartwright.llm.common import read_columns
 #: White space as Unicode defines it, as ranges of a character class.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CUT = re.compile(f" (?=[^{_SPACE}])")
+_LINE_CUT = re.compile(f"\n(?=[^{_SPACE}])")
 _INNER_SPACE = re.compile(f" (?:[{_SPACE}]|$)")
 _FOREVER = 1 << 40
 #: Bytes that each generation of a cache may take in a Python worker, about.
-_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 48 << 20
 #: What an entry takes besides its text and its tokens: the slot and the objects' heads.
 _ENTRY_BYTES = 250
+#: Marks for pieces met once, one byte each. Two pieces may share a mark; the second is then remembered at once.
+_MET_PIECES = 1 << 22
 #: Cells of the automaton that a Python worker remembers, about 100 bytes each. Texts of many rare words ask for 200,000.
 _MOST_ARCS = 300_000
+#: Endings of words up to so many bytes recur in many words. A worker remembers so many of them, about 200 bytes each.
+_SHORT_ENDING, _MOST_SHORT_ENDINGS = 7, 150_000
+#: Longer endings are remembered mainly within a word, so that none is encoded twice there.
+_MOST_LONG_ENDINGS = 20_000
+#: Longer words, in bytes, are encoded without remembering their endings.
+_LONG_WORD = 64
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -97,9 +106,25 @@ class _Arcs(dict):
         return found
 
 
+class _Endings(dict):
+    """Token ids of endings of words, computed when first asked for."""
+
+    def __init__(self, automaton: TokenAutomaton, most: int):
+        super().__init__()
+        self.automaton, self.most = automaton, most
+
+    def __missing__(self, ending: bytes) -> tuple[int, ...]:
+        ids = self.automaton.encode_word(ending)
+        if len(self) >= self.most:
+            self.clear()
+        self[ending] = ids
+        return ids
+
+
 class _Chunks(dict):
     """Token ids of ``lead`` plus a piece of text, computed when first asked for.
 
+    A piece is remembered from its second time on, so rare ones push nothing out.
     When full, the entries become the old generation; those asked for again return.
     """
 
@@ -108,18 +133,26 @@ class _Chunks(dict):
         self.automaton, self.lead = automaton, lead
         self.old: dict[str, tuple[int, ...]] = {}
         self.held = 0
+        self.met = bytearray(_MET_PIECES)
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
         ids = self.old.get(piece)
         if ids is None:
-            whole = self.lead + piece
-            words = [whole] if piece.isalpha() else self.automaton.words.findall(whole)
-            ids = tuple(chain.from_iterable(self.automaton.encode_word(w.encode()) for w in words))
+            encode_word, whole = self.automaton.encode_word, self.lead + piece
+            if piece.isalpha():
+                ids = encode_word(whole.encode())
+            else:
+                ids = tuple(chain.from_iterable([encode_word(w.encode()) for w in self.automaton.words.findall(whole)]))
+            mark = hash(piece) % _MET_PIECES
+            if not self.met[mark]:
+                self.met[mark] = 1
+                return ids
         if len(piece) <= 64:
             if self.held >= _REMEMBERED_BYTES:
                 self.old = dict(self)
                 self.clear()
                 self.held = 0
+                self.met = bytearray(_MET_PIECES)
             self.held += _ENTRY_BYTES + 4 * len(piece) + 8 * len(ids)
             self[piece] = ids
         return ids
@@ -149,6 +182,7 @@ class TokenAutomaton:
         marked = sorted(self.special, key=len, reverse=True)
         self.marks = re.compile("(" + "|".join(map(re.escape, marked)) + ")") if marked else None
         self.arcs = _Arcs(self.follows)
+        self.short, self.long = _Endings(self, _MOST_SHORT_ENDINGS), _Endings(self, _MOST_LONG_ENDINGS)
         self.first, self.later = _Chunks(self, ""), _Chunks(self, " ")
 
     def __getstate__(self) -> dict:
@@ -185,12 +219,31 @@ class TokenAutomaton:
     def encode_word(self, word: bytes) -> tuple[int, ...]:
         """Labels of the one path that spells ``word``.
 
-        Takes the longest arc first and steps back from a dead end, which is
-        then never entered again, so the work is linear in the word's length.
+        Behind its first arc, a path is the one that spells the rest of the word
+        alone. So the first token is the one with an arc to the rest's path, and
+        endings that many words share are encoded once.
         """
-        whole = self.ids.get(word)
+        ids = self.ids
+        whole = ids.get(word)
         if whole is not None:
             return (whole,)
+        if len(word) > _LONG_WORD:
+            return self._search(word)
+        for size in self.sizes.get(word[:4], _SHORT):
+            token = ids.get(word[:size])
+            if token is not None:
+                ending = word[size:]
+                rest = self.short[ending] if len(ending) <= _SHORT_ENDING else self.long[ending]
+                if self.arcs[token, rest[0]]:
+                    return (token, *rest)
+        raise ValueError(f"the vocabulary cannot spell {word!r}")
+
+    def _search(self, word: bytes) -> tuple[int, ...]:
+        """The path of a long word, from its start.
+
+        Takes the longest arc first and steps back from a dead end, which is
+        then never entered again, so the work is linear in the word's length.
+        """
         n, ids, sizes, arcs = len(word), self.ids, self.sizes, self.arcs
         path: list[int] = []
         untried = []
@@ -219,16 +272,20 @@ class TokenAutomaton:
         """Token ids of a whole text.
 
         A space before a visible sign always starts a new word, so the text is
-        cut there first and each piece is looked up whole.
+        cut there first and each piece is looked up whole. A line break before
+        a visible sign is always a word of its own.
         """
         out: list[int] = []
         for i, part in enumerate(self.marks.split(text) if self.marks else (text,)):
             if i % 2:
                 out.append(self.special[part])
             elif part:
-                pieces = _CUT.split(part) if _INNER_SPACE.search(part) else part.split(" ")
-                out.extend(self.first[pieces[0]])
-                out.extend(chain.from_iterable(map(self.later.__getitem__, pieces[1:])))
+                for k, line in enumerate(_LINE_CUT.split(part)):
+                    if k:
+                        out.extend(self.encode_word(b"\n"))
+                    pieces = _CUT.split(line) if _INNER_SPACE.search(line) else line.split(" ")
+                    out.extend(self.first[pieces[0]])
+                    out.extend(chain.from_iterable(map(self.later.__getitem__, pieces[1:])))
         return out
 
     def decode(self, ids: list[int]) -> str:

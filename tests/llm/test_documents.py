@@ -241,6 +241,30 @@ def test_texts_of_many_rare_words_are_encoded_in_little_memory():
     assert held < 40 << 20
 
 
+def test_words_with_shared_endings_are_encoded_with_few_lookups():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *key):
+            self.asked += 1
+            return super().get(*key)
+
+    path = bpe.default_vocabulary()
+    automaton = bpe.TokenAutomaton.from_file(path)
+    automaton.ids = Counted(automaton.ids)
+    rare = list(map("".join, product(["ba", "che", "dil", "fo", "gur", "ham", "ni", "zet"], repeat=5)))
+    text = " ".join(rare)
+    assert automaton.encode(text) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert automaton.ids.asked < 15 * len(rare)
+
+
+def test_frequent_words_stay_remembered_among_many_rare_ones():
+    automaton = bpe.TokenAutomaton.from_file(bpe.default_vocabulary())
+    automaton.encode("a frequentword\nand a frequentword")
+    automaton.encode(" ".join(map("".join, product(["ba", "che", "dil", "fo", "gur", "ham", "ni", "zet"], repeat=6))))
+    assert "frequentword" in automaton.later
+
+
 def test_toxicity_finds_held_out_insults(spark):
     """Insults and texts are made up; only two thirds of the ids may teach."""
     insults = ["moronix", "scumbag", "idiotic"]
